@@ -1,0 +1,139 @@
+"""Encoding flat records as JSON, and decoding them strictly.
+
+``from_json`` alone forgives too much for a feed that others write to: it ignores text after
+the value, turns numbers into strings and nulls fields of the wrong type. The strict decoders
+return null for all of that, so a caller can tell a damaged message from one with gaps.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tripmill.functions.expressions import ColumnOrName, all_of, as_column
+from tripmill.functions.text import convert_text, reads_as
+from tripmill.functions.times import from_epoch_millis
+
+LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+
+
+@dataclass(frozen=True)
+class FieldKind:
+    """What a field may hold.
+
+    ``parsed_as`` is the type asked of the parser and ``json_types`` a pattern for the variant
+    types that give it. ``accepts`` narrows the parsed values and ``value`` converts them.
+    """
+
+    parsed_as: str
+    json_types: str
+    accepts: Callable[[Column], Column] | None = None
+    value: Callable[[Column], Column] = as_column
+
+
+def _has_json_type(variant: Column, json_types: str) -> Column:
+    return variant.isNull() | F.schema_of_variant(variant).rlike(f"^(VOID|{json_types})")
+
+
+INTEGER = FieldKind("bigint", "BIGINT")
+NUMBER = FieldKind("double", "BIGINT|DECIMAL|DOUBLE")
+TEXT = FieldKind(
+    "variant",
+    "STRING",
+    accepts=lambda parsed: _has_json_type(parsed, "STRING"),
+    value=lambda parsed: parsed.try_cast("string"),
+)
+TIME_TEXT = FieldKind(
+    "string",
+    "STRING",
+    accepts=lambda parsed: reads_as(parsed, "timestamp_ntz"),
+    value=lambda parsed: convert_text(parsed, "timestamp_ntz"),
+)
+EPOCH_MILLIS = FieldKind(
+    "bigint",
+    "BIGINT",
+    accepts=lambda parsed: parsed.between(0, LAST_MILLISECOND_OF_9999),
+    value=from_epoch_millis,
+)
+
+Fields = Mapping[str, FieldKind]
+
+
+def json_encode(fields: Mapping[str, Column]) -> Column:
+    """One JSON object with the given fields. A null is written, never left out."""
+    record = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.to_json(record, {"ignoreNullFields": "false"})
+
+
+def json_decode(text: ColumnOrName, fields: Fields) -> Column:
+    """The fields of a trusted JSON object, just as they are written. Bad input fails the job."""
+    return F.from_json(text, _record_type(fields), {"mode": "FAILFAST"})
+
+
+def decode_object(text: ColumnOrName, fields: Fields) -> Column:
+    """A struct of the converted fields; null unless the text is exactly one well-formed object.
+
+    An object is well-formed if each listed field is absent, null or of its kind. Names are
+    case-sensitive, other fields are ignored, and of repeated names the last counts.
+    """
+    records = decode_array(F.concat(F.lit("["), text, F.lit("]")), fields)
+    return _once(records, lambda decoded: F.when(F.size(decoded) == 1, F.get(decoded, 0)))
+
+
+def decode_array(text: ColumnOrName, fields: Fields) -> Column:
+    """An array of such structs; null unless the text is exactly one array of well-formed objects."""
+    # The text is parsed inside an envelope that ends with the text's own hash. Only text that
+    # is one complete value leaves that seal in place and the envelope with a single entry.
+    seal = F.xxhash64(text)
+    envelope = F.concat(F.lit('{"entries":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+
+    def decode(parsed: Column) -> Column:
+        records = F.get(parsed["entries"], 0)
+        well_formed = (
+            (parsed["seal"] == seal)
+            & (F.size(parsed["entries"]) == 1)
+            & F.forall(records, lambda record: _is_accepted(record, fields))
+            & (parsed["error"].isNull() | _last_values_fit(envelope, fields))
+        )
+        return F.when(well_formed, F.transform(records, lambda record: _converted(record, fields)))
+
+    return _once(_parse_envelope(envelope, _record_type(fields)), decode)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated a single time, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _record_type(fields: Fields, parsed_as: str | None = None) -> str:
+    return f"struct<{', '.join(f'`{name}` {parsed_as or kind.parsed_as}' for name, kind in fields.items())}>"
+
+
+def _parse_envelope(envelope: Column, record_type: str) -> Column:
+    return F.from_json(envelope, f"entries array<array<{record_type}>>, seal bigint, error string", _STANDARD_JSON)
+
+
+def _is_accepted(record: Column, fields: Fields) -> Column:
+    accepted = (record[name].isNull() | kind.accepts(record[name]) for name, kind in fields.items() if kind.accepts)
+    return record.isNotNull() & all_of(accepted)
+
+
+def _converted(record: Column, fields: Fields) -> Column:
+    return F.struct(*(kind.value(record[name]).alias(name) for name, kind in fields.items()))
+
+
+def _last_values_fit(envelope: Column, fields: Fields) -> Column:
+    """A slower second look after a type error, which a repeated name may have put right."""
+
+    def fits(record: Column) -> Column:
+        return all_of(_has_json_type(record[name], kind.json_types) for name, kind in fields.items())
+
+    return _once(
+        _parse_envelope(envelope, _record_type(fields, "variant")),
+        lambda parsed: parsed["error"].isNull() & F.forall(F.get(parsed["entries"], 0), fits),
+    )
