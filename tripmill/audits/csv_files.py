@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.expressions import any_of
 from tripmill.functions.text import PATTERNS, reads_as
-from tripmill.operators.lookups import broadcast_if_small
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.services import SERVICES
 from tripmill.sources.csv_archive import CsvArchive
 from tripmill.sources.csv_rows import column_positions, header_fields, scan_csv_fields
@@ -64,7 +64,7 @@ def contract_problems(archive: CsvArchive) -> DataFrame:
         declared, present = SERVICES[file.service].columns, column_positions(header)
         misnamed += [(file.name, name, "missing", 0) for name in declared if name not in present]
         misnamed += [(file.name, name, "unexpected", 0) for name in present if name not in declared]
-        typed += [(file.name, present[name], name, declared[name]) for name in present if declared.get(name) in PATTERNS]
+        typed += [(file.name, present[name], name, declared[name]) for name in present if name in declared]
 
     types = local_rows(archive.spark, typed, "file_name string, position int, column_name string, data_type string")
     unreadable = any_of((F.col("data_type") == data_type) & ~reads_as("text", data_type) for data_type in PATTERNS)

@@ -58,7 +58,7 @@ def invalid_codes(raw: RawTrips, zone_lookup: DataFrame, payment_types: DataFram
             checks.check_relationships("payment_type", payment_types, "payment_type"),
         ]
         failing = checks.failing_values(cast_columns(rows, dict.fromkeys(ID_COLUMNS, "bigint")), rules)
-        return failing.select(F.lit(service.name).alias("service"), "column_name", "check_name", "bad_value", "row_count")
+        return failing.select(F.lit(service.name).alias("service"), "*")
 
     return union_all(findings(service, rows) for service, rows in raw.items())
 

@@ -10,7 +10,7 @@ from tripmill.ingest.merge_load import hashed_columns, row_hash
 from tripmill.operators.columns import filter_not_null
 from tripmill.operators.components import connected_components
 from tripmill.operators.dedup import duplicate_keys
-from tripmill.operators.lookups import broadcast_if_small
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.plans.trips import TRIP_KEY, all_records
 from tripmill.scratch import stored
 from tripmill.services import Service
@@ -22,7 +22,8 @@ RIDE = ("vendor_id", "pickup_location_id", "dropoff_location_id", "abs_total_amo
 def duplicate_trip_keys(raw: RawTrips) -> DataFrame:
     """The trip keys that several raw rows share, with a ``trip_key``, their rows and their monthly files."""
     records = filter_not_null(all_records(raw), ["vendor_id"])
-    repeated = duplicate_keys(records, TRIP_KEY, F.count_distinct("file_month").alias("file_count"))
+    # A key's set has at most one entry per month, and spares the second shuffle of a distinct count.
+    repeated = duplicate_keys(records, TRIP_KEY, F.size(F.collect_set("file_month")).cast("bigint").alias("file_count"))
     return repeated.select(surrogate_key(TRIP_KEY).alias("trip_key"), "*")
 
 

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.functions.json_records import INTEGER, NUMBER, TEXT, TIME_TEXT
 from tripmill.scratch import cached
 from tripmill.sinks.table import Table
+from tripmill.sources.json_records import INTEGER, NUMBER, TEXT, TIME_TEXT
 from tripmill.sources.pages import page_records, scan_paged_json
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ class ApiLoad:
         """Replace both tables from a page source and return the records. A damaged page gives none."""
         with cached(scan_paged_json(pages, RECORD_FIELDS)) as decoded:
             records = self.records.replace(page_records(decoded))
-            damaged = self.damaged_pages.replace(decoded.where(F.col("records").isNull()).select("page_no"))
+            damaged = self.damaged_pages.replace(decoded.where(~F.col("well_formed")).select("page_no"))
         if count := damaged.count():
             log.warning("%d damaged page(s) gave no records; they are listed in %s", count, self.damaged_pages.path)
         return records

@@ -99,7 +99,8 @@ WITH arrays AS (
     WHERE json_type(page) = 'ARRAY'
 ), records AS (
     SELECT page_no, CAST(generate_subscripts(records, 1) AS INTEGER) AS record_no, unnest(records) AS record
-    FROM arrays WHERE NOT EXISTS (FROM arrays earlier WHERE len(earlier.records) = 0 AND earlier.page_no < arrays.page_no)
+    FROM arrays
+    WHERE NOT EXISTS (FROM arrays earlier WHERE len(earlier.records) = 0 AND earlier.page_no < arrays.page_no)
 )
 SELECT page_no, record_no, {", ".join(f"{json_field('record', *kind)} AS {kind[0]}" for kind in _RECORD_KINDS.items())}
 FROM records QUALIFY bool_and({json_well_formed("record", _RECORD_KINDS)}) OVER (PARTITION BY page_no)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.keys import key_text
 from tripmill.functions.text import plain_text
 from tripmill.ingest.database_load import loaded_columns
+from tripmill.operators.sizing import splittable
 from tripmill.periods import MonthRange
 from tripmill.services import ID_COLUMNS, Service
 from tripmill.sinks.merges import merge_insert_only
@@ -70,8 +70,7 @@ class MergeLoad:
                 F.array_position(file_order, F.col("file_name")).alias("file_no"),
             )
         )
-        batch = _first_deliveries(staged).drop("file_no").withColumn("load_id", F.lit(uuid.uuid4().hex))
-        merge_insert_only(self.target, batch, ["unique_row_id"])
+        merge_insert_only(self.target, _first_deliveries(staged).drop("file_no"), ["unique_row_id"], "load_id")
         return failed
 
     def read(self) -> DataFrame:
@@ -84,7 +83,6 @@ def _first_deliveries(staged: DataFrame) -> DataFrame:
         staged.groupBy(F.col("unique_row_id").alias("redelivered_id"))
         .agg(F.min("file_no").alias("first_file_no"), F.max("file_no").alias("last_file_no"))
         .where(F.col("first_file_no") < F.col("last_file_no"))
-        .hint("rebalance")
     )
     comes_later = (F.col("unique_row_id") == F.col("redelivered_id")) & (F.col("file_no") > F.col("first_file_no"))
-    return staged.join(redelivered, comes_later, "left_anti")
+    return staged.join(splittable(redelivered), comes_later, "left_anti")

@@ -90,7 +90,8 @@ class DailyReport:
         """
         payments = read_lookup(self.spark, source, "payment_lookup")
         self.ingest(source, window, extracted_at, services)
-        landed = self.landing.read().where(window.months().covers("pickup_month"))
+        months = {month.isoformat() for month in window.months()}
+        landed = self.landing.read({partition for partition in self.landing.partitions() if partition[0] in months})
         self.stage(landed, payments, window)
         self.publish(window)
         return check_assets(payments, self.staging.read_window(window), self.report.read_window(window.whole_days()))

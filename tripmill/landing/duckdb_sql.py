@@ -4,7 +4,7 @@ from tripmill.functions.duckdb_sql import integer, month
 from tripmill.plans.duckdb_sql import LANDED, REPORT, staged_of
 
 _IN_WINDOW = "pickup_datetime >= DATE '2022-01-01' AND pickup_datetime < DATE '2022-05-01'"
-_IN_REFRESH = "(pickup_datetime >= TIMESTAMP '2022-02-10 12:00:00' AND pickup_datetime < TIMESTAMP '2022-03-20 06:00:00')"
+_IN_REFRESH = "(pickup_datetime >= TIMESTAMP '2022-02-10 12:00' AND pickup_datetime < TIMESTAMP '2022-03-20 06:00')"
 _STAGED = f"{LANDED}, staged AS ({staged_of(_IN_WINDOW)})"
 
 STAGING_TRIPS = f"WITH {_STAGED} SELECT * FROM staged"
@@ -49,7 +49,7 @@ _FAILURES = {
     "not_null": "SELECT count(*) - count({column}) FROM {rows}",
     "non_negative": "SELECT count(*) FROM {rows} WHERE round({column}, 6) < 0",
     "unique": "SELECT count({column}) - count(DISTINCT {column}) FROM {rows}",
-    "duplicate_trip_ids": "SELECT count(DISTINCT {column}) FROM (FROM {rows} QUALIFY count(*) OVER (PARTITION BY {column}) > 1)",
+    "duplicate_trip_ids": "SELECT count(*) FROM (SELECT 1 FROM {rows} GROUP BY {column} HAVING count(*) > 1)",
 }
 _ROWS = {"payment_lookup": "payment_lookup", "staging_trips": "staged", "daily_trips_report": "report"}
 _CHECKS = [
@@ -104,18 +104,15 @@ WITH {LANDED}, loads AS (
 SELECT source_url, extracted_at, previous_extracted_at, coalesce(kept, 0) AS unchanged_rows,
     row_count - unchanged_rows AS added_rows, previous_row_count - unchanged_rows AS removed_rows
 FROM loads
-LEFT JOIN (SELECT source_url, extracted_at, count(*) AS kept FROM unchanged GROUP BY ALL) USING (source_url, extracted_at)
+LEFT JOIN (SELECT source_url, extracted_at, count(*) AS kept FROM unchanged GROUP BY ALL)
+    USING (source_url, extracted_at)
 WHERE previous_extracted_at IS NOT NULL
 """
 
+_REQUIRED = ("vendorid", "pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid", "payment_type")
+_MEASURES = ("passenger_count", "trip_distance", "fare_amount", "total_amount")
 _BROKEN_RULES = ", ".join(
-    [
-        *(
-            f"CASE WHEN {name} IS NULL THEN '{name}' END"
-            for name in "vendorid pickup_datetime dropoff_datetime pulocationid dolocationid payment_type".split()
-        ),
-        *(f"CASE WHEN {name} < 0 THEN '{name}' END" for name in "passenger_count trip_distance fare_amount total_amount".split()),
-    ]
+    f"CASE WHEN {name} {'IS NULL' if name in _REQUIRED else '< 0'} THEN '{name}' END" for name in _REQUIRED + _MEASURES
 )
 
 QUARANTINED_ROWS = f"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.times import time_literal
 from tripmill.operators.columns import filter_not_null
 from tripmill.operators.dedup import dedup_keep_first
-from tripmill.operators.lookups import broadcast_if_small
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.plans.landing import MEASURES, REQUIRED, landed_trips
 from tripmill.scratch import stored
 from tripmill.sinks.merges import delete_insert, merge_upsert
@@ -80,7 +80,6 @@ def reload_diff(landing: DataFrame) -> DataFrame:
     next one's, so all comparisons share one shuffle, and files loaded only once aren't shuffled.
     """
     history = Window.partitionBy("source_url").orderBy("extracted_at")
-    neighbours = {"previous_load": F.lag("extracted_at").over(history), "next_load": F.lead("extracted_at").over(history)}
 
     def side(old: str, new: str) -> Column:
         is_new = F.lit(new == "extracted_at")
@@ -89,7 +88,8 @@ def reload_diff(landing: DataFrame) -> DataFrame:
     sides = stored(
         landing.select("source_url", "extracted_at")
         .distinct()
-        .withColumns(neighbours)
+        .withColumn("previous_load", F.lag("extracted_at").over(history))
+        .withColumn("next_load", F.lead("extracted_at").over(history))
         .select(
             "source_url",
             "extracted_at",

@@ -23,7 +23,8 @@ def hourly_profiles(raw: DataFrame, service: Service, min_trips: int = 20) -> Da
     """Each zone with enough pickups: its ``trips`` and its ``profile``, their share in each hour of the day."""
     pickups = raw.select(service.code("pulocationid").alias("pickup_location_id"), F.hour(service.pickup).alias("hour"))
     per_hour = filter_not_null(pickups, pickups.columns).groupBy(*pickups.columns).count()
-    shares = (F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0)) / F.sum("count") for hour in range(HOURS))
+    counts = (F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0)) for hour in range(HOURS))
+    shares = (count / F.sum("count") for count in counts)
     return (
         per_hour.groupBy("pickup_location_id")
         .agg(F.sum("count").alias("trips"), F.array(*shares).alias("profile"))

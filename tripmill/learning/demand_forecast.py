@@ -68,11 +68,12 @@ def forecast_demand(raw: DataFrame, service: Service, zone_lookup: DataFrame, st
 
 
 def _zone_hours_of(zone_lookup: DataFrame, start: date, days: int) -> DataFrame:
-    steps = zone_lookup.select(
-        F.col("locationid").alias("location_id"), F.explode(F.sequence(F.lit(0), F.lit(24 * days - 1))).alias("step")
+    return (
+        zone_lookup.select(F.col("locationid").alias("location_id"))
+        .withColumn("day", F.explode(F.lit([start + timedelta(days=later) for later in range(days)])))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .withColumn("weekday", F.weekday("day"))
     )
-    day = F.date_add(F.lit(start), F.floor(F.col("step") / 24).cast("int"))
-    return steps.select("location_id", day.alias("day"), F.weekday(day).alias("weekday"), (F.col("step") % 24).alias("hour"))
 
 
 def _weekday_levels(history: DataFrame) -> DataFrame:

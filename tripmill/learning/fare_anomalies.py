@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import duration_seconds
-from tripmill.learning.trip_duration import MAX_MILES, MAX_SECONDS, MIN_SECONDS
+from tripmill.learning.trip_duration import is_plausible
 from tripmill.operators.columns import union_all
-from tripmill.operators.lookups import broadcast_if_small, join_lookup
+from tripmill.operators.lookups import join_lookup
 from tripmill.operators.running import with_preceding
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.scratch import stored
 from tripmill.services import Service
 from tripmill.sources.tables import RawTrips
@@ -60,12 +61,8 @@ def learn_tariffs(trips: DataFrame) -> DataFrame:
     A segment is a service, rate code and year. Each service also has one of all its trips, which
     stands in for rate codes and years that are too rare to learn.
     """
-    believable = trips.where(
-        (F.col("duration_minutes") * 60).between(MIN_SECONDS, MAX_SECONDS)
-        & (F.col("trip_distance") > 0)
-        & (F.col("trip_distance") < MAX_MILES)
-    ).withColumn("segment", F.explode(F.array(_own_segment(), "service_type")))
-
+    believable = trips.where(is_plausible(F.col("trip_distance"), F.col("duration_minutes") * 60))
+    believable = believable.withColumn("segment", F.explode(F.array(_own_segment(), "service_type")))
     tariffs = stored(_fit(believable, F.lit(True), F.stddev_pop("fare_amount")))
     for _ in range(REFITS):
         judged = believable.join(broadcast_if_small(tariffs), "segment").withColumn(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.expressions import array_literal
-from tripmill.operators.lookups import broadcast_if_small
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.scratch import cached
 from tripmill.services import Service
 

@@ -6,7 +6,7 @@ import math
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import duration_seconds
@@ -21,6 +21,10 @@ FEATURE_COUNT = 1024
 RIDGE_PENALTY = 0.001
 
 
+def is_plausible(miles: Column, seconds: Column) -> Column:
+    return (miles > 0) & (miles < MAX_MILES) & seconds.between(MIN_SECONDS, MAX_SECONDS)
+
+
 def plausible_trips(raw: DataFrame, service: Service) -> DataFrame:
     """The trips of believable length, with their ``actual_seconds``."""
     trips = raw.select(
@@ -30,8 +34,7 @@ def plausible_trips(raw: DataFrame, service: Service) -> DataFrame:
         "trip_distance",
         duration_seconds(service.pickup, service.dropoff).alias("actual_seconds"),
     )
-    distance = F.col("trip_distance")
-    return trips.where(F.col("actual_seconds").between(MIN_SECONDS, MAX_SECONDS) & (distance > 0) & (distance < MAX_MILES))
+    return trips.where(is_plausible(F.col("trip_distance"), F.col("actual_seconds")))
 
 
 def train(trips: DataFrame, model_path: str) -> None:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.sizing import splittable
 from tripmill.scratch import stored
 
 
@@ -29,8 +30,7 @@ def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _least_parents(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    # Rebalancing parts the aggregation from the join that follows, which lets Spark split hubs.
-    return links.groupBy(*scope, "node").agg(F.min("parent").alias("least")).hint("rebalance")
+    return splittable(links.groupBy(*scope, "node").agg(F.min("parent").alias("least")))
 
 
 def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -8,21 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.expressions import ColumnOrName, all_of, as_column
-
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's size estimate: for stored data it follows from the size of the files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Ask for a broadcast join only if ``rows`` is small.
-
-    A larger side is left to a shuffle join, whose hot keys adaptive execution splits.
-    """
-    return F.broadcast(rows) if estimated_bytes(rows) <= limit else rows
+from tripmill.operators.sizing import broadcast_if_small
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

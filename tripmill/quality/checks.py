@@ -135,13 +135,18 @@ def report_failures(results: DataFrame) -> DataFrame:
 
 
 def failing_values(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
-    """One row per check and value that fails it: ``check_name``, ``column_name``, ``bad_value``, ``row_count``."""
+    """One row per check and value that fails it: ``column_name``, ``check_name``, ``bad_value``, ``row_count``."""
     findings = (
         F.when(check.fails, F.struct(*_labels(check), F.col(check.column).cast("string").alias("bad_value")))
         for check in checks
     )
-    found = _prepared(rows, checks).select(F.explode(F.array(*findings)).alias("finding")).where("finding IS NOT NULL")
-    return found.select("finding.*").groupBy("check_name", "column_name", "bad_value").agg(F.count("*").alias("row_count"))
+    return (
+        _prepared(rows, checks)
+        .select(F.inline(F.array(*findings)))
+        .where(F.col("check_name").isNotNull())
+        .groupBy("column_name", "check_name", "bad_value")
+        .agg(F.count("*").alias("row_count"))
+    )
 
 
 def with_failed_columns(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:

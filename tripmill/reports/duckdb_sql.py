@@ -4,9 +4,11 @@ from tripmill.functions.duckdb_sql import integer, month
 from tripmill.plans.duckdb_sql import FACT, RECORDS
 
 _IN_NOVEMBER = f"{month('lpep_pickup_datetime')} = DATE '2025-11-01'"
-_SECONDS = "date_diff('second', date_trunc('second', tpep_pickup_datetime), date_trunc('second', tpep_dropoff_datetime))"
+_SECONDS = "epoch(date_trunc('second', tpep_dropoff_datetime) - date_trunc('second', tpep_pickup_datetime))"
 
-GREEN_SHORT_TRIP_COUNT = f"SELECT count(*) AS short_trips FROM green_tripdata WHERE {_IN_NOVEMBER} AND trip_distance <= 1"
+GREEN_SHORT_TRIP_COUNT = f"""
+SELECT count(*) AS short_trips FROM green_tripdata WHERE {_IN_NOVEMBER} AND trip_distance <= 1
+"""
 
 GREEN_LONGEST_TRIP_DAY = """
 SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date, trip_distance

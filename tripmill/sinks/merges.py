@@ -7,6 +7,7 @@ can be repeated, or restarted after a stop, and ends with the same table. Null k
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from tripmill.functions.times import time_literal
 from tripmill.operators.columns import union_ragged
 from tripmill.operators.dedup import dedup_keep_first
 from tripmill.operators.lookups import join_null_safe
+from tripmill.operators.sizing import splittable
 from tripmill.periods import TimeWindow
 from tripmill.scratch import cached
 from tripmill.sinks.table import Partition, Table
@@ -75,22 +77,24 @@ def merge_best(table: Table, batch: DataFrame, keys: Sequence[str], order: Seque
     )
 
 
-def merge_insert_only(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
+def merge_insert_only(table: Table, batch: DataFrame, keys: Sequence[str], load_column: str | None = None) -> None:
     """Insert the rows whose key isn't stored yet; a new key's repeats are all inserted.
 
-    Stored rows never change. The keys must decide the first partition column only. If they can
-    repeat, partition by a load id as well: a key's rows then become visible together, and a
-    restart can't mistake some of them for all.
+    Stored rows never change, and the keys need only decide the first partition column. If they can
+    repeat, name a further partition column as ``load_column``. Each call fills it with a new id, so
+    a key's rows become visible together and a restart can't mistake some of them for all.
     """
+    if load_column:
+        batch = batch.withColumn(load_column, F.lit(uuid.uuid4().hex))
     table.prepare(batch)
-    write = table.overwrite_partitions if "load_id" in table.partition_by else table.append
-    if not (stored := table.partitions()):
-        write(batch)
-        return
-    touched = {partition[:1] for partition in table.partitions_of(batch)}
-    known = table.read({partition for partition in stored if partition[:1] in touched})
-    # Rebalancing parts the aggregation from the join, which lets Spark split a hot key.
-    write(join_null_safe(batch, known.select(*keys).distinct().hint("rebalance"), keys, "left_anti"))
+    if stored := table.partitions():
+        touched = {partition[:1] for partition in table.partitions_of(batch)}
+        known = table.read({partition for partition in stored if partition[:1] in touched})
+        batch = join_null_safe(batch, splittable(known.select(*keys).distinct()), keys, "left_anti")
+    if load_column:
+        table.overwrite_partitions(batch)
+    else:
+        table.append(batch)
 
 
 def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
@@ -100,7 +104,7 @@ def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
         return
 
     def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        replaced = arrived.select(*keys).distinct().hint("rebalance")
+        replaced = splittable(arrived.select(*keys).distinct())
         return union_ragged([join_null_safe(stored, replaced, keys, "left_anti"), arrived])
 
     _merge(table, batch, combine)

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tripmill import files
 from tripmill.functions.times import DateUnit, truncate_date
+from tripmill.operators.sizing import gather_by
 from tripmill.periods import TimeWindow
 from tripmill.scratch import staging_folder
 from tripmill.sources.tables import local_rows, scan_parquet
@@ -181,7 +182,7 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self.with_partition(rows)
         if self.rebalance and self.partition_columns:
-            rows = rows.hint("rebalance", *self.partition_columns)
+            rows = gather_by(rows, self.partition_columns)
         return self._sorted_writer(rows)
 
     def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -2,7 +2,7 @@
 
 ``from_json`` alone forgives too much for a feed that others write to: it ignores text after
 the value, turns numbers into strings and nulls fields of the wrong type. The strict decoders
-return null for all of that, so a caller can tell a damaged message from one with gaps.
+call all of that malformed, so a caller can tell a damaged message from one with gaps.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.expressions import ColumnOrName, all_of, as_column
 from tripmill.functions.text import convert_text, reads_as
 from tripmill.functions.times import from_epoch_millis
+from tripmill.operators.columns import with_column_once
 
 LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 
@@ -27,7 +28,7 @@ class FieldKind:
     """What a field may hold.
 
     ``parsed_as`` is the type asked of the parser and ``json_types`` a pattern for the variant
-    types that give it. ``accepts`` narrows the parsed values and ``value`` converts them.
+    types that give it. ``accepts`` narrows the parsed values; ``value`` converts them and never fails.
     """
 
     parsed_as: str
@@ -40,6 +41,10 @@ def _has_json_type(variant: Column, json_types: str) -> Column:
     return variant.isNull() | F.schema_of_variant(variant).rlike(f"^(VOID|{json_types})")
 
 
+def _is_plausible_millis(millis: Column) -> Column:
+    return millis.between(0, LAST_MILLISECOND_OF_9999)
+
+
 INTEGER = FieldKind("bigint", "BIGINT")
 NUMBER = FieldKind("double", "BIGINT|DECIMAL|DOUBLE")
 TEXT = FieldKind(
@@ -57,8 +62,8 @@ TIME_TEXT = FieldKind(
 EPOCH_MILLIS = FieldKind(
     "bigint",
     "BIGINT",
-    accepts=lambda parsed: parsed.between(0, LAST_MILLISECOND_OF_9999),
-    value=from_epoch_millis,
+    accepts=_is_plausible_millis,
+    value=lambda parsed: from_epoch_millis(F.when(_is_plausible_millis(parsed), parsed)),
 )
 
 Fields = Mapping[str, FieldKind]
@@ -75,39 +80,42 @@ def json_decode(text: ColumnOrName, fields: Fields) -> Column:
     return F.from_json(text, _record_type(fields), {"mode": "FAILFAST"})
 
 
-def decode_object(text: ColumnOrName, fields: Fields) -> Column:
-    """A struct of the converted fields; null unless the text is exactly one well-formed object.
+def with_json_object(rows: DataFrame, name: str, text: str, fields: Fields) -> DataFrame:
+    """Add ``well_formed``, whether ``text`` is exactly one well-formed object, and a struct of its fields.
 
     An object is well-formed if each listed field is absent, null or of its kind. Names are
     case-sensitive, other fields are ignored, and of repeated names the last counts.
     """
-    records = decode_array(F.concat(F.lit("["), text, F.lit("]")), fields)
-    return _once(records, lambda decoded: F.when(F.size(decoded) == 1, F.get(decoded, 0)))
-
+    parsed, records, intact = _parse_array(rows, F.concat(F.lit("["), text, F.lit("]")), fields)
+    record = F.get(records, 0)
+    well_formed = F.coalesce(intact & (F.size(records) == 1) & _is_accepted(record, fields), F.lit(False))
+    return parsed.withColumns({"well_formed": well_formed, name: _converted(record, fields)}).drop("_parsed")
 
-def decode_array(text: ColumnOrName, fields: Fields) -> Column:
-    """An array of such structs; null unless the text is exactly one array of well-formed objects."""
-    # The text is parsed inside an envelope that ends with the text's own hash. Only text that
-    # is one complete value leaves that seal in place and the envelope with a single entry.
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"entries":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
 
-    def decode(parsed: Column) -> Column:
-        records = F.get(parsed["entries"], 0)
-        well_formed = (
-            (parsed["seal"] == seal)
-            & (F.size(parsed["entries"]) == 1)
-            & F.forall(records, lambda record: _is_accepted(record, fields))
-            & (parsed["error"].isNull() | _last_values_fit(envelope, fields))
-        )
-        return F.when(well_formed, F.transform(records, lambda record: _converted(record, fields)))
+def with_json_array(rows: DataFrame, name: str, text: str, fields: Fields) -> DataFrame:
+    """Add ``well_formed``, whether ``text`` is exactly one array of such objects, and an array of their structs."""
+    parsed, records, intact = _parse_array(rows, F.col(text), fields)
+    well_formed = F.coalesce(intact & F.forall(records, lambda record: _is_accepted(record, fields)), F.lit(False))
+    converted = F.transform(records, lambda record: _converted(record, fields))
+    return parsed.withColumns({"well_formed": well_formed, name: converted}).drop("_parsed")
 
-    return _once(_parse_envelope(envelope, _record_type(fields)), decode)
 
+def _parse_array(rows: DataFrame, text: Column, fields: Fields) -> tuple[DataFrame, Column, Column]:
+    """The rows with the text parsed, its records, and whether the parser had nothing to forgive.
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` evaluated a single time, however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+    The text is parsed inside an envelope that ends with the text's own hash. Only text that is
+    one complete value leaves that seal in place and the envelope with a single entry.
+    """
+    seal = F.xxhash64(text)
+    envelope = F.concat(F.lit('{"entries":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.col("_parsed")
+    intact = (
+        parsed["seal"].eqNullSafe(seal)
+        & (F.size(parsed["entries"]) == 1)
+        & (parsed["error"].isNull() | _last_values_fit(envelope, fields))
+    )
+    with_parsed = with_column_once(rows, "_parsed", _parse_envelope(envelope, _record_type(fields)))
+    return with_parsed, F.get(parsed["entries"], 0), intact
 
 
 def _record_type(fields: Fields, parsed_as: str | None = None) -> str:
@@ -133,7 +141,7 @@ def _last_values_fit(envelope: Column, fields: Fields) -> Column:
     def fits(record: Column) -> Column:
         return all_of(_has_json_type(record[name], kind.json_types) for name, kind in fields.items())
 
-    return _once(
-        _parse_envelope(envelope, _record_type(fields, "variant")),
+    return F.exists(
+        F.array(_parse_envelope(envelope, _record_type(fields, "variant"))),
         lambda parsed: parsed["error"].isNull() & F.forall(F.get(parsed["entries"], 0), fits),
     )

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.functions.json_records import Fields, decode_array
 from tripmill.functions.text import matches
-from tripmill.operators.columns import with_column_once
+from tripmill.operators.sizing import spread
 from tripmill.scratch import session_folder
+from tripmill.sources.json_records import Fields, with_json_array
 from tripmill.sources.tables import SCHEMAS, scan_parquet
 
 PAGE_SCHEMA = SCHEMAS["trip_api_pages"]
@@ -70,14 +70,14 @@ def fetch_pages(spark: SparkSession, fetch: Fetch, connections: int = 16, first_
 
 
 def scan_paged_json(pages: DataFrame, fields: Fields) -> DataFrame:
-    """The pages before the first empty one, as ``page_no`` and ``records``, null if a page is damaged."""
+    """The pages before the first empty one, as ``page_no``, ``well_formed`` and ``records``."""
     numbered = pages.where(F.col("page_no") >= 1)
     end = numbered.where(_is_empty_page()).agg(F.min("page_no")).first()[0]
     current = numbered if end is None else numbered.where(F.col("page_no") < end)
-    return with_column_once(current, "records", decode_array("body", fields)).drop("body")
+    return with_json_array(spread(current, "page_no"), "records", "body", fields).drop("body")
 
 
 def page_records(decoded_pages: DataFrame) -> DataFrame:
-    """One row per record, with its ``page_no`` and its ``record_no`` in that page, from 1."""
-    records = decoded_pages.select("page_no", F.posexplode("records").alias("position", "record"))
+    """One row per record of a well-formed page, with its ``page_no`` and its ``record_no`` in that page, from 1."""
+    records = decoded_pages.where("well_formed").select("page_no", F.posexplode("records").alias("position", "record"))
     return records.select("page_no", (F.col("position") + 1).alias("record_no"), "record.*")

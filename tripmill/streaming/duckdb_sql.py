@@ -92,7 +92,9 @@ FROM (
 ) GROUP BY pulocationid, pauses
 """
 
-HOURLY_TIPS = f"WITH {_TOPICS} SELECT {_HOUR} AS window_start, sum(tip_amount) AS total_tip_amount FROM green GROUP BY 1"
+HOURLY_TIPS = f"""
+WITH {_TOPICS} SELECT {_HOUR} AS window_start, sum(tip_amount) AS total_tip_amount FROM green GROUP BY 1
+"""
 
 LONG_TRIP_COUNTS = f"""
 WITH {_TOPICS}

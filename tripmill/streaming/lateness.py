@@ -59,7 +59,7 @@ def late_ride_audit(rides: Topic, folder: str, delay_ms: int = 5000) -> StreamJo
             fronts = with_preceding(batch, "front_ms", "max", "pickup_ms", "msg_offset")
             fronts = fronts.withColumn("front_ms", F.greatest("front_ms", F.lit(carried).cast("bigint")))
             with cached(hourly_lateness(fronts, delay_ms)) as hours:
-                accumulate(table, table.partitions_of(hours), batch_id, lambda old: _per_hour(old.unionByName(hours)))
+                accumulate(table, table.partitions_of(hours), hours, batch_id, _per_hour)
 
     table.prepare(with_batch_id(hourly_lateness(pickups.withColumn("front_ms", F.col("pickup_ms")), delay_ms), 0))
     return StreamJob(pickups.writeStream.foreachBatch(add), folder, lambda: read_result(table).drop("latest_pickup_ms"))

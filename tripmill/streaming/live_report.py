@@ -19,7 +19,8 @@ def landing_to_report(landing: DataFrame, payments: DataFrame, folder: str) -> S
     afresh, so a restated trip leaves its old group and an emptied group disappears.
     """
     statements = complete_trips(landing).select(*TRIP_KEY, "extracted_at", "payment_type_id")
-    trips = Table(landing.sparkSession, f"{folder}/trips", by_time=TimePartition("pickup_day", "pickup_datetime", "day"))
+    by_day = TimePartition("pickup_day", "pickup_datetime", "day")
+    trips = Table(landing.sparkSession, f"{folder}/trips", by_time=by_day)
     report = result_table(landing, folder, TimePartition("pickup_month", "trip_date", "month"))
 
     def report_of(rows: DataFrame) -> DataFrame:

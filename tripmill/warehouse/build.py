@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.concurrency import together
@@ -151,4 +151,11 @@ class MonthlyRevenue:
 
 def _picked_up_in(raw: DataFrame, pickup: str, months: list[date | None]) -> DataFrame:
     """The rows of some pickup months, chosen by ranges of the raw column so that the scan can skip data."""
-    return raw.where(any_of(TimeWindow.of_month(month).covers(pickup) if month else F.isnull(pickup) for month in months))
+
+    def within(month: date | None) -> Column:
+        if month is None:
+            return F.isnull(pickup)
+        start, end = (F.add_months(F.lit(month), later).cast("timestamp_ntz") for later in (0, 1))
+        return (F.col(pickup) >= start) & (F.col(pickup) < end)
+
+    return raw.where(any_of(map(within, months)))

@@ -34,15 +34,16 @@ def write_repartitioned(raw: DataFrame, path: str, files_per_month: int = 4) ->
     """
     spark = raw.sparkSession
     months_at_once = max(1, shuffle_partitions(spark) // files_per_month)
-    month_slot = F.pmod(12 * F.year("file_month") + F.month("file_month"), months_at_once)
+    month_slot = F.pmod(12 * F.col("file_year") + F.col("month_no"), months_at_once)
     file_no = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), files_per_month)
     dealt = (
-        raw.withColumn("_task", (month_slot * files_per_month + file_no).cast("int"))
+        raw.withColumns({"file_year": F.year("file_month"), "month_no": F.month("file_month")})
+        .withColumn("_task", (month_slot * files_per_month + file_no).cast("int"))
         .repartitionById(months_at_once * files_per_month, "_task")
         .drop("_task")
     )
     table = Table(spark, path, partition_by=("file_year", "month_no"), rebalance=False)
-    table.overwrite_partitions(dealt.withColumns({"file_year": F.year("file_month"), "month_no": F.month("file_month")}))
+    table.overwrite_partitions(dealt)
     return table.read()
 
 
