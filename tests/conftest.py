@@ -1,20 +1,63 @@
-"""The session and the sample tables that the tests share."""
+"""The session and the tables that the tests share."""
 
 import os
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from tripmill.session import local_session
+from tripmill.sources.tables import local_rows
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(8, {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))})
+    """A session in a zone with daylight saving, which no result may depend on."""
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def frame(spark):
+    """Builds a DataFrame from a schema and rows."""
+    return lambda schema, *rows: local_rows(spark, rows, schema)
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import duration_seconds
-from tripmill.learning.trip_duration import is_plausible
+from tripmill.learning.trip_duration import is_plausible_distance, is_plausible_duration
 from tripmill.operators.columns import union_all
 from tripmill.operators.lookups import join_lookup
 from tripmill.operators.running import with_preceding
@@ -61,7 +61,7 @@ def learn_tariffs(trips: DataFrame) -> DataFrame:
     A segment is a service, rate code and year. Each service also has one of all its trips, which
     stands in for rate codes and years that are too rare to learn.
     """
-    believable = trips.where(is_plausible(F.col("trip_distance"), F.col("duration_minutes") * 60))
+    believable = trips.where(_meter_fault().isNull())
     believable = believable.withColumn("segment", F.explode(F.array(_own_segment(), "service_type")))
     tariffs = stored(_fit(believable, F.lit(True), F.stddev_pop("fare_amount")))
     for _ in range(REFITS):
@@ -84,7 +84,10 @@ def score_fares(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
 
 
 def rank_anomalies(scored: DataFrame, min_score: float = FLAGGED_FROM_SCORE) -> DataFrame:
-    """Every trip that scores at least ``min_score``, with its ``anomaly_rank``; equal scores share a rank."""
+    """Every trip that scores at least ``min_score``, with its ``anomaly_rank``; equal scores share a rank.
+
+    The ``finding`` says whether the distance or the duration is beyond belief, or else the fare too high or low.
+    """
     flagged = stored(
         scored.where(F.col("anomaly_score") >= min_score).withColumns(
             {name: F.round(name, 2) for name in ("expected_fare", "anomaly_score")}
@@ -94,10 +97,16 @@ def rank_anomalies(scored: DataFrame, min_score: float = FLAGGED_FROM_SCORE) ->
     ranks = with_preceding(per_score, "higher", "sum", "count", "descending").select(
         "anomaly_score", (F.zeroifnull("higher") + 1).alias("anomaly_rank")
     )
-    finding = F.when(F.col("fare_amount") > F.col("expected_fare"), "overcharged").otherwise("undercharged")
+    is_high = F.col("fare_amount") > F.col("expected_fare")
+    finding = _meter_fault().when(is_high, "overcharged").otherwise("undercharged")
     return flagged.join(ranks, "anomaly_score").select("anomaly_rank", *flagged.columns, finding.alias("finding"))
 
 
+def _meter_fault() -> Column:
+    odd_duration = ~is_plausible_duration(F.col("duration_minutes") * 60)
+    return F.when(~is_plausible_distance(F.col("trip_distance")), "odd_distance").when(odd_duration, "odd_duration")
+
+
 def _own_segment() -> Column:
     rate_code = F.coalesce(F.col("rate_code_id").cast("string"), F.lit("none"))
     return F.concat_ws("/", "service_type", rate_code, F.year(F.col("pickup_datetime").cast("date")))

@@ -21,8 +21,12 @@ FEATURE_COUNT = 1024
 RIDGE_PENALTY = 0.001
 
 
-def is_plausible(miles: Column, seconds: Column) -> Column:
-    return (miles > 0) & (miles < MAX_MILES) & seconds.between(MIN_SECONDS, MAX_SECONDS)
+def is_plausible_distance(miles: Column) -> Column:
+    return (miles > 0) & (miles < MAX_MILES)
+
+
+def is_plausible_duration(seconds: Column) -> Column:
+    return seconds.between(MIN_SECONDS, MAX_SECONDS)
 
 
 def plausible_trips(raw: DataFrame, service: Service) -> DataFrame:
@@ -34,7 +38,7 @@ def plausible_trips(raw: DataFrame, service: Service) -> DataFrame:
         "trip_distance",
         duration_seconds(service.pickup, service.dropoff).alias("actual_seconds"),
     )
-    return trips.where(is_plausible(F.col("trip_distance"), F.col("actual_seconds")))
+    return trips.where(is_plausible_distance(F.col("trip_distance")) & is_plausible_duration(F.col("actual_seconds")))
 
 
 def train(trips: DataFrame, model_path: str) -> None:

@@ -7,6 +7,7 @@ call all of that malformed, so a caller can tell a damaged message from one with
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -17,11 +18,15 @@ from tripmill.functions.expressions import ColumnOrName, all_of, as_column
 from tripmill.functions.text import convert_text, reads_as
 from tripmill.functions.times import from_epoch_millis
 from tripmill.operators.columns import with_column_once
+from tripmill.sources.tables import ddl
 
 LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# A field name that no sender can know, so no text can imitate the envelope that it is parsed in.
+_SEAL = f"seal_{secrets.token_hex(6)}"
+
 
 @dataclass(frozen=True)
 class FieldKind:
@@ -77,7 +82,7 @@ def json_encode(fields: Mapping[str, Column]) -> Column:
 
 def json_decode(text: ColumnOrName, fields: Fields) -> Column:
     """The fields of a trusted JSON object, just as they are written. Bad input fails the job."""
-    return F.from_json(text, _record_type(fields), {"mode": "FAILFAST"})
+    return F.from_json(text, ddl(_parsed_types(fields)), {"mode": "FAILFAST"})
 
 
 def with_json_object(rows: DataFrame, name: str, text: str, fields: Fields) -> DataFrame:
@@ -103,27 +108,27 @@ def with_json_array(rows: DataFrame, name: str, text: str, fields: Fields) -> Da
 def _parse_array(rows: DataFrame, text: Column, fields: Fields) -> tuple[DataFrame, Column, Column]:
     """The rows with the text parsed, its records, and whether the parser had nothing to forgive.
 
-    The text is parsed inside an envelope that ends with the text's own hash. Only text that is
-    one complete value leaves that seal in place and the envelope with a single entry.
+    The text is parsed inside an envelope, as the first of two entries. The second is a seal, which
+    is found in its place only if the text is one complete value.
     """
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"entries":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.col("_parsed")
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',[{{"{_SEAL}":true}}]]}}'))
+    entries = F.col("_parsed")[_SEAL]
     intact = (
-        parsed["seal"].eqNullSafe(seal)
-        & (F.size(parsed["entries"]) == 1)
-        & (parsed["error"].isNull() | _last_values_fit(envelope, fields))
+        (F.size(entries) == 2)
+        & F.get(F.get(entries, 1), 0)[_SEAL]
+        & (F.col("_parsed.error").isNull() | _last_values_fit(envelope, fields))
     )
-    with_parsed = with_column_once(rows, "_parsed", _parse_envelope(envelope, _record_type(fields)))
-    return with_parsed, F.get(parsed["entries"], 0), intact
+    parsed = with_column_once(rows, "_parsed", _parse_envelope(envelope, _parsed_types(fields)))
+    return parsed, F.get(entries, 0), intact
 
 
-def _record_type(fields: Fields, parsed_as: str | None = None) -> str:
-    return f"struct<{', '.join(f'`{name}` {parsed_as or kind.parsed_as}' for name, kind in fields.items())}>"
+def _parsed_types(fields: Fields) -> dict[str, str]:
+    return {name: kind.parsed_as for name, kind in fields.items()}
 
 
-def _parse_envelope(envelope: Column, record_type: str) -> Column:
-    return F.from_json(envelope, f"entries array<array<{record_type}>>, seal bigint, error string", _STANDARD_JSON)
+def _parse_envelope(envelope: Column, types: Mapping[str, str]) -> Column:
+    record = ddl({**types, _SEAL: "boolean"})
+    return F.from_json(envelope, f"{_SEAL} array<array<struct<{record}>>>, error string", _STANDARD_JSON)
 
 
 def _is_accepted(record: Column, fields: Fields) -> Column:
@@ -142,6 +147,6 @@ def _last_values_fit(envelope: Column, fields: Fields) -> Column:
         return all_of(_has_json_type(record[name], kind.json_types) for name, kind in fields.items())
 
     return F.exists(
-        F.array(_parse_envelope(envelope, _record_type(fields, "variant"))),
-        lambda parsed: parsed["error"].isNull() & F.forall(F.get(parsed["entries"], 0), fits),
+        F.array(_parse_envelope(envelope, dict.fromkeys(fields, "variant"))),
+        lambda parsed: parsed["error"].isNull() & F.forall(F.get(parsed[_SEAL], 0), fits),
     )
