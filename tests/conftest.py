@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which no result may depend on."""
     settings = {
         "spark.driver.memory": "4g",
+        # Thousands of tiny queries end before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }

@@ -87,6 +87,14 @@ def test_a_stored_model_scores_unseen_zones_without_their_durations(spark, frame
     assert all(59 < row.predicted_seconds < 10_801 for row in predicted)
 
 
+def test_a_model_without_training_trips_says_so_and_predicts_a_default(spark, odd_dir, tmp_path, caplog):
+    trips = trip_duration.plausible_trips(read_table(spark, odd_dir, YELLOW.table), YELLOW)
+    trip_duration.train(trips.limit(0), str(tmp_path / "model"))
+    assert "no trips to learn from" in caplog.text
+    predicted = trip_duration.predict(trips, str(tmp_path / "model")).first().predicted_seconds
+    assert predicted == pytest.approx(trip_duration.DEFAULT_SECONDS)
+
+
 def test_the_forecast_beats_repeating_the_week_before(spark, sample_dir):
     hourly = "SELECT pulocationid, date_trunc('hour', tpep_pickup_datetime), count(*) FROM yellow_tripdata GROUP BY ALL"
     counts = {(zone, hour): trips for zone, hour, trips in run_sql(hourly, sample_dir)}

@@ -101,8 +101,7 @@ def test_a_hot_key_is_split_when_it_is_joined_to_an_aggregate(skewed):
     assert "skew=true" in physical_plan(checksum)
 
 
-def test_a_hot_partition_is_written_by_many_tasks(spark, skewed, tmp_path, monkeypatch):
-    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
+def test_a_hot_partition_is_written_by_many_tasks(spark, skewed, tmp_path):
     table = Table(spark, str(tmp_path / "table"), partition_by=["hot"])
     table.replace(skewed.withColumn("hot", F.col("key") == 0))
     assert len(data_files(f"{table.path}/hot=true")) >= 4

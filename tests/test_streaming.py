@@ -140,6 +140,14 @@ def test_a_batch_without_usable_messages_gives_an_empty_result(rides, send, fold
     assert job(rides, folder).catch_up().isEmpty()
 
 
+def test_window_state_is_not_split_as_finely_as_a_batch_shuffle(spark, configure, rides, send, folder):
+    configure("spark.sql.shuffle.partitions", "2000")
+    send(rides, ride("2025-11-14 10:30"))
+    windows.hourly_zone_revenue(rides, folder).catch_up()
+    assert len(list(Path(folder).glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_a_running_job_picks_up_new_messages(green_trips, send, folder):
     Path(green_trips.path).mkdir()
     job = windows.long_trip_counter(green_trips, folder)

@@ -48,6 +48,8 @@ def test_a_folder_that_is_not_a_table_is_never_written(table, frame):
     for write in (table.replace, table.append, table.overwrite_partitions):
         with pytest.raises(FileExistsError):
             write(frame(SCHEMA, (1, JAN, "x")))
+    with pytest.raises(FileExistsError):
+        materialize(frame(SCHEMA), "intruder", "table", table.path)
     assert precious.read_text() == "keep"
 
 

@@ -10,7 +10,7 @@ from tripmill.functions.text import PATTERNS, reads_as
 from tripmill.operators.sizing import broadcast_if_small
 from tripmill.services import SERVICES
 from tripmill.sources.csv_archive import CsvArchive
-from tripmill.sources.csv_rows import column_positions, header_fields, scan_csv_fields
+from tripmill.sources.csv_rows import column_positions, header_fields, malformed_lines, scan_csv_fields
 from tripmill.sources.tables import local_rows
 
 INTEGER, FRACTION, TIME, OTHER = 1, 2, 4, 8
@@ -69,7 +69,7 @@ def contract_problems(archive: CsvArchive) -> DataFrame:
     types = local_rows(archive.spark, typed, "file_name string, position int, column_name string, data_type string")
     unreadable = any_of((F.col("data_type") == data_type) & ~reads_as("text", data_type) for data_type in PATTERNS)
     mistyped = (
-        scan_csv_fields(content)
+        scan_csv_fields(malformed_lines(content))
         .join(broadcast_if_small(types), ["file_name", "position"])
         .where(unreadable)
         .groupBy("file_name", "column_name")

@@ -1,6 +1,6 @@
 """What the audits must return, as DuckDB SQL over the raw tables."""
 
-from tripmill.functions.duckdb_sql import integer, month, number, plain_number, time
+from tripmill.functions.duckdb_sql import amount, integer, month, number, plain_number, time
 from tripmill.plans.duckdb_sql import FACT, RECORDS
 from tripmill.services import SERVICES, YELLOW
 from tripmill.sources.duckdb_sql import SPLIT_LINES
@@ -129,6 +129,23 @@ FROM (
 GROUP BY 1, 2, 3
 """
 
+
+def _gap(*own_fees: str) -> str:
+    shared = "fare_amount extra mta_tax tip_amount tolls_amount improvement_surcharge congestion_surcharge".split()
+    return " - ".join([amount("total_amount"), *(f"coalesce({amount(name)}, 0)" for name in (*shared, *own_fees))])
+
+
+TOTAL_MISMATCHES = f"""
+SELECT service, file_month, vendor_id, count(gap) AS checked_rows, count(*) FILTER (gap > 0) AS overstated_rows,
+    count(*) FILTER (gap < 0) AS understated_rows, coalesce(sum(gap), 0) AS unexplained_amount
+FROM (
+    SELECT 'yellow', file_month, vendorid, {_gap("airport_fee", "cbd_congestion_fee")} FROM yellow_tripdata
+    UNION ALL
+    SELECT 'green', file_month, {integer("vendorid")}, {_gap("ehail_fee")} FROM green_tripdata
+) AS gaps (service, file_month, vendor_id, gap)
+GROUP BY 1, 2, 3
+"""
+
 MONTHLY_FILE_AUDIT = f"""
 WITH {_PICKUPS}, calendar AS (
     SELECT service,

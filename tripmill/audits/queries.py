@@ -59,6 +59,11 @@ def measure_sign_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_values.sign_profile(read_raw_trips(spark, data_dir))
 
 
+def total_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files and vendors whose totals don't add up, which makes the revenue columns disagree."""
+    return raw_values.total_mismatches(read_raw_trips(spark, data_dir))
+
+
 def monthly_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the missing monthly files and the rows filed under the wrong month, to plan backfills."""
     return raw_values.monthly_file_audit(read_raw_trips(spark, data_dir, SERVICES.values()))

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.functions.money import TOTAL, exact_amount
 from tripmill.functions.text import matches, read_integer
 from tripmill.functions.times import count_days_of_month, truncate_date
 from tripmill.operators.columns import cast_columns, union_all
@@ -85,6 +86,34 @@ def sign_profile(raw: RawTrips, measures: Sequence[str] = PROFILED_MEASURES) ->
     )
 
 
+def total_mismatches(raw: RawTrips) -> DataFrame:
+    """Per monthly file and vendor: the totals that aren't the sum of their charges, and the dollars in between.
+
+    Every charge that the service records counts, null as 0. Rows without a usable total can't be checked.
+    """
+
+    def gaps(service: Service, rows: DataFrame) -> DataFrame:
+        amounts = (name for name, data_type in service.columns.items() if data_type == "double")
+        charges = [F.zeroifnull(exact_amount(n)) for n in amounts if n not in ("trip_distance", "total_amount")]
+        return rows.select(
+            F.lit(service.name).alias("service"),
+            "file_month",
+            service.code("vendorid").alias("vendor_id"),
+            (exact_amount("total_amount") - sum(charges)).alias("gap"),
+        )
+
+    return (
+        union_all(gaps(service, rows) for service, rows in raw.items())
+        .groupBy("service", "file_month", "vendor_id")
+        .agg(
+            F.count("gap").alias("checked_rows"),
+            F.count_if(F.col("gap") > 0).alias("overstated_rows"),
+            F.count_if(F.col("gap") < 0).alias("understated_rows"),
+            F.zeroifnull(F.sum("gap")).cast(TOTAL).alias("unexplained_amount"),
+        )
+    )
+
+
 def monthly_file_audit(raw: RawTrips) -> DataFrame:
     """Every month from a service's first file to its last: whether it is missing, and its misfiled rows."""
     pickups = union_all(

@@ -32,7 +32,7 @@ from tripmill.sources.csv_archive import open_archive
 from tripmill.sources.monthly import scan_months
 from tripmill.sources.pages import fetch_pages, url_fetch
 from tripmill.sources.seeds import read_lookup, scan_csv_inferred
-from tripmill.sources.tables import SCHEMAS, read_table, scan_parquet
+from tripmill.sources.tables import SCHEMAS, filed_since, read_table, scan_parquet
 from tripmill.streaming import delivery, lateness, live_report, windows
 from tripmill.streaming import queries as streaming_queries
 from tripmill.streaming.job import StreamJob
@@ -142,7 +142,11 @@ def _build(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _update_fact(spark: SparkSession, args: Namespace) -> None:
-    Warehouse(spark, args.root, args.target).update_fact(Sources.read(spark, args.source))
+    warehouse, sources = Warehouse(spark, args.root, args.target), Sources.read(spark, args.source)
+    if args.files_since:
+        warehouse.refresh_fact(sources, filed_since(sources.raw, MonthRange.parse(args.files_since).first))
+    else:
+        warehouse.update_fact(sources)
 
 
 def _freshness(spark: SparkSession, args: Namespace) -> bool:
@@ -251,6 +255,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     added = command("update-fact", _update_fact, "Add the latest trips to the trip fact.", source=raw, root=root)
     added.add_argument("--target", default="prod")
+    added.add_argument("--files-since", metavar="YYYY-MM", help="recompute the months that these files touch instead")
 
     command("freshness", _freshness, "Tell how stale the raw tables are.", source=raw).add_argument("--now", **now)
 

@@ -38,7 +38,9 @@ class Conversion:
 
     @property
     def outputs(self) -> Table:
-        return Table(self.spark, f"{self.root}/converted/{self.service.name}", partition_by=["file_month"])
+        """One folder per month. Lines are read file by file, so writing them needs no shuffle."""
+        path = f"{self.root}/converted/{self.service.name}"
+        return Table(self.spark, path, partition_by=["file_month"], rebalance=False)
 
     @property
     def table(self) -> Table:
@@ -63,7 +65,7 @@ class Conversion:
         counts = self._saved_counts()
         content = archive.open([file for file in listed if file.month not in finished or file.name not in counts])
         if content.headers:
-            counts |= {file.name: lines for file, lines in count_lines(content, self.service).items()}
+            counts |= {file.name: lines for file, lines in count_lines(content).items()}
             self._save_counts(counts)
 
         due = {file.name for file in listed if file.month not in finished and self._rows_kept(counts[file.name])}

@@ -63,6 +63,7 @@ class DailyReport:
     """The landing, staging and report tables below ``root``.
 
     All three are partitioned by pickup month, so a run reads and writes only the months of its window.
+    Those are few, so trips are written from where they are, and deduplication is their only shuffle.
     """
 
     spark: SparkSession
@@ -70,12 +71,12 @@ class DailyReport:
 
     @property
     def landing(self) -> Table:
-        return Table(self.spark, f"{self.root}/landing", partition_by=("pickup_month", "load_id"))
+        return Table(self.spark, f"{self.root}/landing", partition_by=("pickup_month", "load_id"), rebalance=False)
 
     @property
     def staging(self) -> Table:
         by_month = TimePartition("pickup_month", "pickup_datetime", "month")
-        return Table(self.spark, f"{self.root}/staging", by_time=by_month)
+        return Table(self.spark, f"{self.root}/staging", by_time=by_month, rebalance=False)
 
     @property
     def report(self) -> Table:

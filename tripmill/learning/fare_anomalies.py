@@ -20,6 +20,9 @@ from tripmill.scratch import stored
 from tripmill.services import Service
 from tripmill.sources.tables import RawTrips
 
+# The extent of a cell in each of the three measures.
+CELL = {"trip_distance": 0.1, "duration_minutes": 1.0, "fare_amount": 0.5}
+
 REFITS = 3
 KEPT_WITHIN_SPREADS = 3
 MIN_TRIPS_PER_TARIFF = 30
@@ -50,7 +53,7 @@ def checked_trips(raw: RawTrips) -> DataFrame:
         )
 
     checked = union_all(trips(service, rows) for service, rows in raw.items()).where(F.col("vendor_id").isNotNull())
-    for measure in ("trip_distance", "duration_minutes", "fare_amount"):
+    for measure in CELL:
         checked = checked.where((F.col(measure) >= 0) & (F.col(measure) < float("inf")))
     return checked
 
@@ -59,17 +62,21 @@ def learn_tariffs(trips: DataFrame) -> DataFrame:
     """One row per ``segment`` with enough believable trips, with its fitted ``tariff``.
 
     A segment is a service, rate code and year. Each service also has one of all its trips, which
-    stands in for rate codes and years that are too rare to learn.
+    stands in for rate codes and years that are too rare to learn. The trips are read once, into
+    cells of nearly equal distance, duration and fare, and every fit runs on those.
     """
-    believable = trips.where(_meter_fault().isNull())
-    believable = believable.withColumn("segment", F.explode(F.array(_own_segment(), "service_type")))
-    tariffs = stored(_fit(believable, F.lit(True), F.stddev_pop("fare_amount")))
+    cells = stored(
+        trips.where(_meter_fault().isNull())
+        .groupBy("service_type", _own_segment().alias("own"), *(F.rint(F.col(n) / step) for n, step in CELL.items()))
+        .agg(F.count("*").alias("trips"), *(F.avg(name).alias(name) for name in CELL))
+        .select(F.explode(F.array("own", "service_type")).alias("segment"), "trips", *CELL)
+    )
+    tariffs = stored(_fit(cells, F.col("trips"), spread=_median(F.col("fare_amount"))))
     for _ in range(REFITS):
-        judged = believable.join(broadcast_if_small(tariffs), "segment").withColumn(
-            "error", F.abs(F.col("fare_amount") - _expected_fare())
-        )
-        spread = DEVIATIONS_PER_MEDIAN * F.percentile_approx("error", 0.5, 200)
-        tariffs = stored(_fit(judged, F.col("error") <= KEPT_WITHIN_SPREADS * _usual_error(), spread))
+        error = F.abs(F.col("fare_amount") - _expected_fare())
+        weight = F.when(error <= KEPT_WITHIN_SPREADS * _usual_error(), F.col("trips"))
+        judged = cells.join(broadcast_if_small(tariffs), "segment")
+        tariffs = stored(_fit(judged, weight, spread=DEVIATIONS_PER_MEDIAN * _median(error)))
     return tariffs
 
 
@@ -122,21 +129,34 @@ def _usual_error() -> Column:
     return F.greatest("tariff.spread", F.lit(MIN_SPREAD), MIN_RELATIVE_SPREAD * smaller_fare)
 
 
-def _fit(trips: DataFrame, kept: Column, spread: Column) -> DataFrame:
-    """Least squares over the ``kept`` trips of each segment, solved from their covariances."""
-    miles, minutes, fare = (F.when(kept, F.col(name)) for name in ("trip_distance", "duration_minutes", "fare_amount"))
-    moments = trips.groupBy("segment").agg(
-        F.count(fare).alias("trips"),
+def _median(dollars: Column) -> Column:
+    """An aggregate: the median over the trips of all cells. It keeps one counter per distinct dime."""
+    return F.percentile(F.rint(10 * dollars) / 10, 0.5, F.col("trips"))
+
+
+def _fit(cells: DataFrame, weight: Column, spread: Column) -> DataFrame:
+    """Weighted least squares in each segment, solved from its covariances."""
+    miles, minutes, fare = map(F.col, CELL)
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("weight") * value) / F.sum("weight")
+
+    def covariance(left: Column, right: Column) -> Column:
+        return mean(left * right) - mean(left) * mean(right)
+
+    weighted = cells.withColumn("weight", weight)
+    moments = weighted.groupBy("segment").agg(
+        F.sum("weight").alias("trips"),
         spread.alias("spread"),
-        F.avg(miles).alias("miles"),
-        F.avg(minutes).alias("minutes"),
-        F.avg(fare).alias("fare"),
+        mean(miles).alias("miles"),
+        mean(minutes).alias("minutes"),
+        mean(fare).alias("fare"),
         # A little added variance keeps the equations solvable when all trips are alike.
-        (F.var_pop(miles) + 1e-6).alias("miles_miles"),
-        (F.var_pop(minutes) + 1e-6).alias("minutes_minutes"),
-        F.covar_pop(miles, minutes).alias("miles_minutes"),
-        F.covar_pop(miles, fare).alias("miles_fare"),
-        F.covar_pop(minutes, fare).alias("minutes_fare"),
+        (covariance(miles, miles) + 1e-4).alias("miles_miles"),
+        (covariance(minutes, minutes) + 1e-4).alias("minutes_minutes"),
+        covariance(miles, minutes).alias("miles_minutes"),
+        covariance(miles, fare).alias("miles_fare"),
+        covariance(minutes, fare).alias("minutes_fare"),
     )
     determinant = F.expr("miles_miles * minutes_minutes - miles_minutes * miles_minutes")
     per_mile = F.expr("miles_fare * minutes_minutes - minutes_fare * miles_minutes") / determinant

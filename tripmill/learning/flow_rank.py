@@ -10,6 +10,9 @@ from tripmill.functions.expressions import array_literal
 from tripmill.operators.sizing import broadcast_if_small
 from tripmill.scratch import cached
 from tripmill.services import Service
+from tripmill.session import shuffle_partitions
+
+ROUTES_PER_TASK = 25_000
 
 
 def zone_flow_rank(
@@ -24,7 +27,9 @@ def zone_flow_rank(
     zones = zone_lookup.withColumn("zone_no", F.row_number().over(Window.orderBy("locationid")) - 1)
     zone_count = zones.count()
     scores = np.ones(zone_count) / max(zone_count, 1)
-    with cached(_route_shares(raw, service, zones)) as routes:
+    # Partitioned by destination once, the routes need no shuffle in any step.
+    tasks = min(1 + zone_count**2 // ROUTES_PER_TASK, shuffle_partitions(raw.sparkSession))
+    with cached(_route_shares(raw, service, zones).repartition(tasks, "destination")) as routes:
         while zone_count:
             sent = F.col("share") * F.get(array_literal(scores.tolist(), "array<double>"), "origin")
             received = np.zeros(zone_count)
@@ -39,14 +44,11 @@ def zone_flow_rank(
 
 
 def _route_shares(raw: DataFrame, service: Service, zones: DataFrame) -> DataFrame:
-    """Each route between listed zones with its share of the origin's trips.
-
-    They are partitioned by destination once, so that no step has to shuffle.
-    """
+    """Each route between listed zones with its share of the origin's trips."""
     ends = {"origin": service.code("pulocationid"), "destination": service.code("dolocationid")}
     routes = raw.groupBy(*(zone_id.alias(f"{end}_id") for end, zone_id in ends.items())).count()
     for end in ends:
         numbers = zones.select(F.col("locationid").alias(f"{end}_id"), F.col("zone_no").alias(end))
         routes = routes.join(broadcast_if_small(numbers), f"{end}_id")
     share = F.col("count") / F.sum("count").over(Window.partitionBy("origin"))
-    return routes.select("origin", "destination", share.alias("share")).repartition("destination")
+    return routes.select("origin", "destination", share.alias("share"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.ml.feature import FeatureHasher
@@ -10,13 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import duration_seconds
+from tripmill.scratch import stored
 from tripmill.services import Service
+from tripmill.sources.tables import local_rows
+
+log = logging.getLogger(__name__)
 
 # Trips outside these bounds are meter faults rather than rides.
 MIN_SECONDS, MAX_SECONDS = 60, 10_800
 MAX_MILES = 100
 
-# Few enough for the normal equations, which fit the model in a single pass over the trips.
+DEFAULT_SECONDS = 720
+
+CURVE = ("log_distance", "log_distance_plus_one")
+EFFECTS = ("hour", "is_weekend", "pickup_location_id")
+DISTANCE_BANDS_PER_DOUBLING = 2
+
+# Few enough for the normal equations, which need no iteration.
 FEATURE_COUNT = 1024
 RIDGE_PENALTY = 0.001
 
@@ -45,29 +56,45 @@ def train(trips: DataFrame, model_path: str) -> None:
     """Fit the model to :func:`plausible_trips` and store it, so that later months need no training.
 
     Traffic multiplies a trip's time, so the logarithm of the duration is regressed on a curve in
-    the distance plus one effect each for the hour, the weekday and the two zones.
+    the distance plus one effect each for the hour, the weekend and the pickup zone. Trips that are
+    alike in all of those are averaged first, so the regression's input doesn't grow with their number.
     """
-    if trips.isEmpty():
-        raise ValueError("There are no plausible trips to learn durations from.")
-    labelled = _with_features(trips).select("features", F.log("actual_seconds").alias("label"))
-    LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(labelled).save(model_path)
+    distance_band = F.floor(DISTANCE_BANDS_PER_DOUBLING * F.log2("trip_distance"))
+    cells = stored(
+        _with_terms(trips)
+        .groupBy(distance_band, *EFFECTS)
+        .agg(
+            *(F.avg(term).alias(term) for term in CURVE),
+            F.avg(F.log("actual_seconds")).alias("label"),
+            F.count("*").alias("trips"),
+        )
+        .select(*CURVE, *EFFECTS, "label", "trips")
+    )
+    if cells.isEmpty():
+        log.warning("There are no trips to learn from; every trip will be predicted to take %d s", DEFAULT_SECONDS)
+        cells = local_rows(trips.sparkSession, [(0.0, 0.0, 0, False, 0, math.log(DEFAULT_SECONDS), 1)], cells.schema)
+    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="trips")
+    regression.fit(_with_features(cells)).save(model_path)
 
 
 def predict(trips: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_seconds`` from a stored model. Null and unseen zones are fine."""
-    scored = LinearRegressionModel.load(model_path).transform(_with_features(trips))
+    scored = LinearRegressionModel.load(model_path).transform(_with_features(_with_terms(trips)))
     bounded = F.least(F.greatest("prediction", F.lit(math.log(MIN_SECONDS))), F.lit(math.log(MAX_SECONDS)))
     return scored.select(*trips.columns, F.exp(bounded).alias("predicted_seconds"))
 
 
-def _with_features(trips: DataFrame) -> DataFrame:
-    features = {
-        "log_distance": F.log("trip_distance"),
-        "log_distance_plus_one": F.log1p("trip_distance"),
-        "hour": F.hour("pickup_datetime").cast("string"),
-        "weekday": F.weekday(F.col("pickup_datetime").cast("date")).cast("string"),
-        "origin": F.col("pickup_location_id").cast("string"),
-        "destination": F.col("dropoff_location_id").cast("string"),
-    }
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_COUNT)
-    return hasher.transform(trips.withColumns(features))
+def _with_terms(trips: DataFrame) -> DataFrame:
+    return trips.withColumns(
+        {
+            "log_distance": F.log("trip_distance"),
+            "log_distance_plus_one": F.log1p("trip_distance"),
+            "hour": F.hour("pickup_datetime"),
+            "is_weekend": F.weekday(F.col("pickup_datetime").cast("date")) >= 5,
+        }
+    )
+
+
+def _with_features(terms: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=[*CURVE, *EFFECTS], categoricalCols=list(EFFECTS), numFeatures=FEATURE_COUNT)
+    return hasher.setOutputCol("features").transform(terms)

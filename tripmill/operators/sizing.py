@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
-# Input of at most this size is no burden even if a single task gets all of it.
-SMALL_INPUT_BYTES = 8 * 1024 * 1024
+# A generous guess at how much larger rows are in a shuffle than in a Parquet file.
+EXPANSION = 8
 
 
 def _estimated_bytes(plan: JavaObject) -> int:
@@ -20,9 +20,12 @@ def _estimated_bytes(plan: JavaObject) -> int:
 
 
 def has_small_input(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` is computed from is small."""
+    """Whether all that ``rows`` is computed from fits the session's idea of one task's work."""
+    spark = rows.sparkSession
+    task_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
     leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(_estimated_bytes(leaves.apply(index)) for index in range(leaves.size())) <= SMALL_INPUT_BYTES
+    input_bytes = sum(_estimated_bytes(leaves.apply(index)) for index in range(leaves.size()))
+    return EXPANSION * input_bytes <= spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(task_size)
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -67,7 +67,9 @@ LANDED = f"""landed AS (
     SELECT source_url, extracted_at, taxi_type, vendorid,
         coalesce(tpep_pickup_datetime, lpep_pickup_datetime, {time("pickup_datetime")}) AS pickup_datetime,
         coalesce(tpep_dropoff_datetime, lpep_dropoff_datetime, {time("dropoff_datetime")}) AS dropoff_datetime,
-        pulocationid, dolocationid, payment_type, passenger_count, trip_distance, fare_amount, total_amount
+        pulocationid, dolocationid, payment_type,
+        -- Adding 0 removes negative zeros, which DuckDB's set operations tell from zeros.
+        COLUMNS('^(passenger_count|trip_distance|fare_amount|total_amount)$') + 0
     FROM trip_landing
 )"""
 
@@ -77,7 +79,7 @@ def staged_of(chosen: str) -> str:
     identity = "taxi_type, vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid"
     return f"""
     SELECT DISTINCT ON ({identity}, trip_distance, total_amount)
-        md5(concat_ws('||', {identity}, coalesce(trip_distance + 0, 0), coalesce(total_amount + 0, 0))) AS trip_id,
+        md5(concat_ws('||', {identity}, coalesce(trip_distance, 0), coalesce(total_amount, 0))) AS trip_id,
         taxi_type, vendorid AS vendor_id, pickup_datetime, dropoff_datetime, pulocationid AS pickup_location_id,
         dolocationid AS dropoff_location_id, payment_type AS payment_type_id,
         coalesce(payment_type_name, 'unknown') AS payment_type_name,

@@ -1,6 +1,7 @@
 """What the questions and reports must return, as DuckDB SQL over the raw tables."""
 
-from tripmill.functions.duckdb_sql import integer, month
+from tripmill.functions.duckdb_sql import amount, integer, month
+from tripmill.ingest.duckdb_sql import API_RECORDS
 from tripmill.plans.duckdb_sql import FACT, RECORDS
 
 _IN_NOVEMBER = f"{month('lpep_pickup_datetime')} = DATE '2025-11-01'"
@@ -82,6 +83,13 @@ SELECT pickup_month, service_type, payment_type_description, trips,
 FROM totals
 """
 
+API_PAYMENT_SUMMARY = f"""
+SELECT lower(trim(payment_method, ' ')) AS payment_method, count(*) AS trips, sum({amount("tip_amount")}) AS tip_sum,
+    min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup,
+    count(*) / sum(count(*)) OVER () AS trip_share
+FROM ({API_RECORDS}) GROUP BY 1
+"""
+
 SERVICE_SHARE_BY_ZONE = f"""
 WITH {RECORDS}, pickups AS (
     SELECT service_type, pickup_datetime, pickup_location_id FROM records WHERE vendor_id IS NOT NULL

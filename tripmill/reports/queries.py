@@ -6,11 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.ingest.api_load import RECORD_FIELDS
 from tripmill.operators.intervals import daily_peak_overlap
 from tripmill.periods import TimeWindow
 from tripmill.plans.trips import one_per_trip, staged_records
 from tripmill.reports import estimates, questions, trip_reports
 from tripmill.services import FHV, GREEN, SERVICES, YELLOW
+from tripmill.sources.pages import page_records, scan_paged_json
 from tripmill.sources.seeds import read_lookup
 from tripmill.sources.tables import read_raw_trips, read_table
 
@@ -80,6 +82,12 @@ def payment_tip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_reports.payment_tip_report(trips, read_lookup(spark, data_dir, "payment_type_lookup"))
 
 
+def api_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise how the trips of the paged service were paid and tipped, and which period they cover."""
+    pages = scan_paged_json(read_table(spark, data_dir, "trip_api_pages"), RECORD_FIELDS)
+    return trip_reports.payment_method_summary(page_records(pages))
+
+
 def service_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare yellow, green and for-hire pickups per zone and month."""
     raw = read_raw_trips(spark, data_dir, SERVICES.values())

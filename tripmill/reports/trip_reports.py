@@ -10,7 +10,7 @@ import string
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.money import TOTAL
+from tripmill.functions.money import TOTAL, exact_amount
 from tripmill.functions.times import count_days_of_month, truncate_date
 from tripmill.operators.columns import filter_not_null, union_all
 from tripmill.operators.lookups import join_lookup
@@ -76,6 +76,17 @@ def payment_tip_report(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
     )
 
 
+def payment_method_summary(records: DataFrame) -> DataFrame:
+    """Trips, their share, tips and the span of pickups per payment method of API records, whatever its case."""
+    totals = records.groupBy(F.lower(F.trim("payment_method")).alias("payment_method")).agg(
+        F.count("*").alias("trips"),
+        F.sum(exact_amount("tip_amount")).cast(TOTAL).alias("tip_sum"),
+        F.min("pickup_datetime").alias("first_pickup"),
+        F.max("pickup_datetime").alias("last_pickup"),
+    )
+    return totals.withColumn("trip_share", F.col("trips") / F.sum("trips").over(Window.partitionBy()))
+
+
 def service_share_by_zone(raw: RawTrips, zone_lookup: DataFrame) -> DataFrame:
     """The staged pickups of each service per month and zone, and the for-hire share of them."""
 

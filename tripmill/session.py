@@ -1,8 +1,10 @@
-"""Spark sessions for the command line and for tests."""
+"""Spark sessions and their settings."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHANGING_SETTINGS = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session whose master and resources come from ``spark-submit`` or ``settings``."""
@@ -40,3 +44,15 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def fewer_shuffle_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the session's shuffle partitions for the block. A stream started in it keeps the lower number."""
+    with _CHANGING_SETTINGS:
+        usual = shuffle_partitions(spark)
+        spark.conf.set("spark.sql.shuffle.partitions", min(usual, limit))
+        try:
+            yield
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)

@@ -6,6 +6,8 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill import files
+
 
 def external_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Create or replace a table over Parquet files where they lie. The files are only ever read."""
@@ -24,8 +26,11 @@ def materialize(rows: DataFrame, name: str, kind: Literal["view", "table"], path
 
     A table's files go to ``path``, or to the catalog's warehouse folder without one.
     """
+    spark = rows.sparkSession
     if kind == "view":
         rows.createOrReplaceTempView(name)
+    elif path and not spark.catalog.tableExists(name) and files.find(spark, path, "*"):
+        raise FileExistsError(f"{path} holds files but is not the table {name}; refusing to write there.")
     else:
         rows.write.saveAsTable(name, format="parquet", mode="overwrite", **({"path": path} if path else {}))
-    return rows.sparkSession.table(name)
+    return spark.table(name)

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,7 +56,13 @@ class DatabaseTable:
     batch_rows: int = 10_000
 
     def create_if_absent(self, schema: StructType) -> None:
-        self._write(local_rows(self.spark, [], schema), "ignore")
+        """Create the table, empty, with an index on the key so that :meth:`append` needn't scan it."""
+        if self._exists():
+            return
+        self._write(local_rows(self.spark, [], schema), "errorifexists")
+        index = f"{self.name.rpartition('.')[2]}_key"
+        with self._statement() as statement:
+            statement.executeUpdate(f"CREATE INDEX {index} ON {self.name} ({self._quoted_key})")
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table anew, with the columns of ``rows``, and insert them."""
@@ -101,6 +108,15 @@ class DatabaseTable:
             .load(dbtable=f"(SELECT * FROM {self.name} WHERE {condition}) chosen")
         )
 
+    def _exists(self) -> bool:
+        """Asked as Spark asks it, in the one way that every database understands."""
+        with self._statement() as statement:
+            try:
+                statement.executeQuery(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+        return True
+
     def _key_range(self, condition: str) -> tuple[int, int] | None:
         key = self._quoted_key
         with self._statement() as statement:

@@ -90,6 +90,8 @@ def merge_insert_only(table: Table, batch: DataFrame, keys: Sequence[str], load_
     if stored := table.partitions():
         touched = {partition[:1] for partition in table.partitions_of(batch)}
         known = table.read({partition for partition in stored if partition[:1] in touched})
+        if touched and table.by_time:
+            known = known.where(_within_span_of(batch, table.by_time.source))
         batch = join_null_safe(batch, splittable(known.select(*keys).distinct()), keys, "left_anti")
     if load_column:
         table.overwrite_partitions(batch)
@@ -97,6 +99,13 @@ def merge_insert_only(table: Table, batch: DataFrame, keys: Sequence[str], load_
         table.append(batch)
 
 
+def _within_span_of(batch: DataFrame, moment: str) -> Column:
+    """A filter that lets Parquet skip the stored files whose times all lie outside the batch's."""
+    earliest, latest = batch.agg(F.min(moment).cast("string"), F.max(moment).cast("string")).first()
+    bounds = (F.lit(bound).cast(batch.schema[moment].dataType) for bound in (earliest, latest))
+    return F.col(moment).between(*bounds) | F.isnull(moment)
+
+
 def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Delete every stored row whose key occurs in the batch, then insert the whole batch."""
     if set(keys) == set(table.partition_columns):

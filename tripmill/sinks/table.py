@@ -57,7 +57,7 @@ class Table:
 
     It is partitioned by ``by_time``, which is derived on writing, and then by ``partition_by``.
     Rows are shuffled to their partitions first, so that small partitions get one file and large
-    ones many; switch ``rebalance`` off for rows that already arrive partition by partition.
+    ones many; switch ``rebalance`` off where each task holds only a few partitions anyway.
     """
 
     spark: SparkSession

@@ -62,4 +62,5 @@ def late_ride_audit(rides: Topic, folder: str, delay_ms: int = 5000) -> StreamJo
                 accumulate(table, table.partitions_of(hours), hours, batch_id, _per_hour)
 
     table.prepare(with_batch_id(hourly_lateness(pickups.withColumn("front_ms", F.col("pickup_ms")), delay_ms), 0))
-    return StreamJob(pickups.writeStream.foreachBatch(add), folder, lambda: read_result(table).drop("latest_pickup_ms"))
+    writer = pickups.writeStream.foreachBatch(add)
+    return StreamJob(table.spark, writer, folder, lambda: read_result(table).drop("latest_pickup_ms"))

@@ -31,4 +31,4 @@ def landing_to_report(landing: DataFrame, payments: DataFrame, folder: str) -> S
         delete_insert(report, report_of(trips.read(days)), ["trip_date"])
 
     report.prepare(report_of(statements))
-    return StreamJob(statements.writeStream.foreachBatch(update), folder, lambda: read_result(report))
+    return StreamJob(report.spark, statements.writeStream.foreachBatch(update), folder, lambda: read_result(report))

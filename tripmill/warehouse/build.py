@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -114,6 +115,17 @@ class Warehouse:
         incremental_high_water(fact, sources.fact(), ["trip_id"])
         return fact.read().drop(fact.by_time.name)
 
+    def refresh_fact(self, sources: Sources, arrived: RawTrips) -> DataFrame:
+        """Recompute the fact's months in which the newly ``arrived`` rows of the sources were picked up.
+
+        That rewrites more than :meth:`update_fact`, but takes in late and restated trips as well.
+        """
+        months = {month for _, month in _touched_months(arrived)}
+        affected = {service: _picked_up_in(rows, service.pickup, months) for service, rows in sources.raw.items()}
+        fact = self.table("fct_trips")
+        fact.overwrite_partitions(replace(sources, raw=affected).fact())
+        return fact.read().drop(fact.by_time.name)
+
 
 @dataclass(frozen=True)
 class MonthlyRevenue:
@@ -136,8 +148,7 @@ class MonthlyRevenue:
 
     def refresh(self, raw: RawTrips, arrived: RawTrips) -> None:
         """Bring the table up to date with ``raw``, of which the rows in ``arrived`` are new."""
-        month = truncate_date("pickup_datetime", "month")
-        touched = trips.staged_records(arrived).select("service_type", month).distinct().collect()
+        touched = _touched_months(arrived)
         affected = {
             service: _picked_up_in(rows, service.pickup, [month for label, month in touched if label == service.label])
             for service, rows in raw.items()
@@ -149,7 +160,13 @@ class MonthlyRevenue:
         return totals.withColumn("refreshed", F.lit(refreshed))
 
 
-def _picked_up_in(raw: DataFrame, pickup: str, months: list[date | None]) -> DataFrame:
+def _touched_months(arrived: RawTrips) -> list[tuple[str, date | None]]:
+    """The service labels and pickup months of the rows that would be staged."""
+    month = truncate_date("pickup_datetime", "month")
+    return trips.staged_records(arrived).select("service_type", month).distinct().collect()
+
+
+def _picked_up_in(raw: DataFrame, pickup: str, months: Collection[date | None]) -> DataFrame:
     """The rows of some pickup months, chosen by ranges of the raw column so that the scan can skip data."""
 
     def within(month: date | None) -> Column:

@@ -25,6 +25,7 @@ from tripmill.warehouse import layout
 from tripmill.warehouse.build import MonthlyRevenue, Sources, Warehouse
 
 DEVELOPMENT_SAMPLE = TimeWindow.parse("2019-01-01", "2019-02-01")
+LATEST_FILES = date(2025, 11, 1)
 FIRST_HALF_OF_MARCH = (date(2024, 3, 1), date(2024, 3, 15))
 
 
@@ -108,6 +109,14 @@ def fct_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.update_fact(sources)
 
 
+def fct_trips_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the fact as of October 2025, then recompute the months that later files touch, losing no late trip."""
+    sources = Sources.read(spark, data_dir)
+    warehouse = _new_warehouse(spark)
+    warehouse.update_fact(replace(sources, raw=filed_before(sources.raw, LATEST_FILES)))
+    return warehouse.refresh_fact(sources, filed_since(sources.raw, LATEST_FILES))
+
+
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the zone lookup, read from its CSV seed where there is one, and store it as the zone dimension."""
     return _new_warehouse(spark).load_zones(read_lookup(spark, data_dir, "taxi_zone_lookup"))
@@ -139,10 +148,9 @@ def zone_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly revenue as of October 2025, then recompute only the months that later files touch."""
     raw = read_raw_trips(spark, data_dir)
-    november = date(2025, 11, 1)
     monthly = MonthlyRevenue(spark, f"{session_folder(spark, 'revenue')}/monthly", _zones(spark, data_dir))
-    monthly.rebuild(filed_before(raw, november))
-    monthly.refresh(raw, filed_since(raw, november))
+    monthly.rebuild(filed_before(raw, LATEST_FILES))
+    monthly.refresh(raw, filed_since(raw, LATEST_FILES))
     return monthly.table.read()
 
 
