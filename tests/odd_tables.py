@@ -210,6 +210,7 @@ def _write_archive(draw: random.Random, folder: Path) -> None:
             name = f"{service.table}_2020-{month:02}.csv"
             columns = draw.sample(list(service.columns), len(service.columns) - month % 2)
             columns += draw.choice(([], ["base_name"], ["Odd name.", ""], columns[:1]))
+            columns += [name for name in ("trip_type", "airport_fee") if month == 2 and name not in columns]
             header = ",".join(draw.choice((str.upper, str.lower))(column) for column in columns)
             body = [",".join(row.get(column, "Café") for column in columns) for row in draw.choices(pool, k=month * 3)]
             if month == 3 or (service == FHV and month > 6):

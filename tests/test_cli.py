@@ -40,6 +40,6 @@ def test_published_trips_reach_a_streaming_job(spark, run, tmp_path):
 
 def test_the_live_report_follows_the_landing_table_of_the_scheduled_job(spark, run, tmp_path):
     run("daily-report {data} {out}/daily --window 2024-03-01 2024-04-01")
-    assert run("stream landing-to-report {out}/daily/landing {data} {out}/live --once") == 0
+    assert run("stream landing-to-report {out}/daily/landing {data} {out}/live --once --files-per-batch 8") == 0
     live = spark.read.parquet(f"{tmp_path}/live/result").where("pickup_month = '2024-03-01'")
     assert live.count() == spark.read.parquet(f"{tmp_path}/daily/report").count() > 0

@@ -55,6 +55,7 @@ MALFORMED = [
     '{"fare": "1.5"}',
     '{"fare": "NaN"}',
     '{"fare": NaN}',
+    '{"fare": 1e999}',
     '{"note": 5}',
     '{"note": {"a": 1}}',
     '{"time": "2023-02-29 00:00:00"}',

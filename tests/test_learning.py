@@ -119,6 +119,13 @@ def test_the_forecast_ignores_the_future_and_months_without_a_file(spark, frame)
     assert_rows(forecast.where(F.col("predicted_trips") > 0), [(1, at("2024-03-04 08:00"), 7, 40.0)])
 
 
+def test_one_flood_of_rows_counts_as_one_day_in_the_forecast(spark, frame):
+    usual = [{"pickup": at(f"2024-01-{day} 08:30"), "pulocationid": 1} for day in (15, 22, 29)] * 8
+    raw = raw_trips(spark, YELLOW, *usual, *[{"pickup": at("2024-01-08 08:30"), "pulocationid": 2}] * 1000)
+    forecast = demand_forecast.forecast_demand(raw, YELLOW, frame("locationid bigint", (1,), (2,)), date(2024, 2, 5))
+    assert_rows(forecast.where("predicted_trips > 0").select("location_id", "predicted_trips"), [(1, 6.0), (2, 2.0)])
+
+
 def test_planted_fares_rank_first_and_flat_fares_are_normal(spark):
     draw = random.Random(4)
 

@@ -33,7 +33,7 @@ def fhv_content(spark, tmp_path):
         '"B4,x",2020-01-02 03:04:05,7',
         ",,",
     )
-    write_csv(tmp_path, "fhv_tripdata_2020-02.csv", "PUlocationID,Base Name,pulocationid", "8,Café,junk")
+    write_csv(tmp_path, "fhv_tripdata_2020-02.csv", "PUlocationID,Base Name,pulocationid,Base_Name", "8,a,junk,Café")
     write_csv(tmp_path, "fhv_tripdata_2020-03.csv")
     write_csv(tmp_path, "notes.csv", "not a monthly file")
     archive = open_archive(spark, str(tmp_path))
@@ -45,9 +45,9 @@ def test_tolerant_scan_matches_columns_by_name_and_drops_damage(fhv_content):
     assert_rows(
         rows.drop("line_id", "file_name"),
         [
-            (date(2020, 1, 1), " Bé1", at("2020-01-02 03:04:05"), None, 7, None, None),
-            (date(2020, 1, 1), None, None, None, None, None, None),
-            (date(2020, 2, 1), None, None, None, 8, None, "Café"),
+            (date(2020, 1, 1), " Bé1", at("2020-01-02 03:04:05"), None, 7, None, None, None),
+            (date(2020, 1, 1), None, None, None, None, None, None, None),
+            (date(2020, 2, 1), None, None, None, 8, None, "a", "Café"),
         ],
     )
     assert rows.count() == rows.select("base_name").count() == 3

@@ -53,6 +53,23 @@ def test_a_folder_that_is_not_a_table_is_never_written(table, frame):
     assert precious.read_text() == "keep"
 
 
+def test_a_stopped_replace_must_be_repeated_before_anything_is_merged(table, frame):
+    rows = frame(SCHEMA, (1, JAN, "a"))
+    table.replace(rows)
+    with stopped_in(Table, "_writer"):
+        table.replace(rows)
+    with pytest.raises(FileExistsError, match="not a complete table"):
+        table.append(rows)
+    assert table.replace(rows).count() == 1
+
+
+def test_an_unpartitioned_table_can_be_merged_into(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path / "table"))
+    for batch in ([(1, JAN, "old"), (2, JAN, "stays")], [], [(1, JAN, "new")]):
+        merges.merge_upsert(table, frame(SCHEMA, *batch), ["id"])
+    assert_rows(table.read(), [(1, JAN, "new"), (2, JAN, "stays")])
+
+
 def test_columns_are_added_but_never_retyped(table, frame):
     table.append(frame(SCHEMA, (1, JAN, "a")))
     table.append(frame("fee double, moment timestamp_ntz, ID int", (0.5, JAN, 2)))

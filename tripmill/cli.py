@@ -8,6 +8,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -167,15 +168,16 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
+    topic = partial(open_topic, spark, files_per_batch=args.files_per_batch)
     if args.job in SINGLE_TOPIC_JOBS:
-        return SINGLE_TOPIC_JOBS[args.job](open_topic(spark, args.topic), args.folder)
+        return SINGLE_TOPIC_JOBS[args.job](topic(args.topic), args.folder)
     if args.job == "pass-through":
         target = DatabaseTable(spark, args.url or database_url(spark), args.table, key="msg_offset")
-        return delivery.rides_pass_through(open_topic(spark, args.topic), target, args.folder)
+        return delivery.rides_pass_through(topic(args.topic), target, args.folder)
     if args.job == "landing-to-report":
-        landing = stream_files(spark, args.landing, SCHEMAS["trip_landing"])
+        landing = stream_files(spark, args.landing, SCHEMAS["trip_landing"], args.files_per_batch)
         return live_report.landing_to_report(landing, read_lookup(spark, args.lookups, "payment_lookup"), args.folder)
-    topics = open_topic(spark, args.rides), open_topic(spark, args.green_trips)
+    topics = topic(args.rides), topic(args.green_trips)
     if args.job == "dead-letters":
         return delivery.dead_letters(*topics, args.folder, args.strict)
     return windows.borough_revenue(*topics, read_lookup(spark, args.lookups, "taxi_zone_lookup"), args.folder)
@@ -275,6 +277,7 @@ def build_parser() -> argparse.ArgumentParser:
         for argument, meaning in {**inputs, "folder": "the folder for the job's progress and result"}.items():
             job.add_argument(argument, help=meaning)
         job.add_argument("--once", action="store_true", help="stop when everything that has arrived is processed")
+        job.add_argument("--files-per-batch", type=int, help="take at most this many of a folder's files at a time")
         return job
 
     for name in SINGLE_TOPIC_JOBS:

@@ -91,11 +91,10 @@ class Conversion:
 
     def _outcome(self, month: date, counted: list[LineCounts]) -> tuple[date, str, int, int]:
         kept = sum(map(self._rows_kept, counted))
-        malformed = sum(lines.malformed for lines in counted)
         status = "converted" if kept else "failed" if counted else "missing"
         if status == "failed":
-            log.warning("%s of %s is not converted: %d malformed line(s)", self.service.table, month, malformed)
-        return month, status, kept, sum(lines.well_formed for lines in counted) + malformed - kept
+            log.warning("%s of %s is not converted: %s", self.service.table, month, "; ".join(map(str, counted)))
+        return month, status, kept, sum(lines.well_formed + lines.malformed for lines in counted) - kept
 
     def _saved_counts(self) -> dict[str, LineCounts]:
         saved = json.loads(files.read_text(self.spark, f"{self.outputs.path}.lines") or "{}")

@@ -17,7 +17,7 @@ from tripmill.ingest.conversion import Conversion
 from tripmill.ingest.database_load import load_csv_into_database
 from tripmill.ingest.lake_loads import RawStore
 from tripmill.ingest.merge_load import MergeLoad
-from tripmill.operators.columns import pad_columns, union_all, union_ragged
+from tripmill.operators.columns import cast_columns, pad_columns, union_all, union_ragged
 from tripmill.periods import MonthRange
 from tripmill.scratch import session_folder
 from tripmill.services import FHV, GREEN, METERED, YELLOW, Service
@@ -108,7 +108,9 @@ def csv_to_parquet_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     def backfill(service: Service) -> DataFrame:
         conversion = Conversion(spark, root, service)
         conversion.convert(archive, MonthRange.parse("2019-01", "2020-12"))
-        return conversion.load_table(allow_empty=True).withColumn("service", F.lit(service.name))
+        # A column that only the other service declares has been kept as text.
+        typed = cast_columns(conversion.load_table(allow_empty=True), {**GREEN.columns, **YELLOW.columns})
+        return typed.withColumn("service", F.lit(service.name))
 
     tables = together(spark, *(partial(backfill, service) for service in METERED))
     return union_ragged(tables).select(*BACKFILL_COLUMNS)

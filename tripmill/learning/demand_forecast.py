@@ -43,17 +43,18 @@ def forecast_demand(raw: DataFrame, service: Service, zone_lookup: DataFrame, st
     )
     history = counts.where(F.col("day") < start)
     actual = counts.where(F.col("day") >= start).select("location_id", "day", "hour", "trips")
-    city_hours = history.groupBy("hour").agg(F.sum("trips").alias("city_hour_trips"))
+    levels = F.broadcast(_weekday_levels(history))
+    zone_hours = stored(_trips_per_zone_and_hour(history, levels))
+    zones = zone_hours.groupBy("location_id").agg(F.sum("zone_hour_trips").alias("zone_trips"))
+    city_hours = zone_hours.groupBy("hour").agg(F.sum("zone_hour_trips").alias("city_hour_trips"))
     city_hours = city_hours.withColumn("city_trips", F.sum("city_hour_trips").over(Window.partitionBy()))
-    zone_hours = history.groupBy("location_id", "hour").agg(F.sum("trips").alias("zone_hour_trips"))
-    zones = history.groupBy("location_id").agg(F.sum("trips").alias("zone_trips"))
 
     prior = PRIOR_TRIPS * F.col("city_hour_trips") / F.col("city_trips")
     hour_share = (F.zeroifnull("zone_hour_trips") + prior) / (F.col("zone_trips") + PRIOR_TRIPS)
     predicted = F.col("daily_trips") * F.col("zone_trips") / F.col("city_trips") * hour_share
     return (
         _zone_hours_of(zone_lookup, start, days)
-        .join(F.broadcast(_weekday_levels(history)), "weekday", "left")
+        .join(levels, "weekday", "left")
         .join(F.broadcast(city_hours), "hour", "left")
         .join(zones, "location_id", "left")
         .join(zone_hours, ["location_id", "hour"], "left")
@@ -67,6 +68,18 @@ def forecast_demand(raw: DataFrame, service: Service, zone_lookup: DataFrame, st
     )
 
 
+def _trips_per_zone_and_hour(history: DataFrame, levels: DataFrame) -> DataFrame:
+    """All days together. One above its weekday's level is scaled down, so a flood of rows can't set the shares."""
+    scale = F.least(F.lit(1.0), F.col("daily_trips") / F.sum("trips").over(Window.partitionBy("day")))
+    return (
+        history.withColumn("weekday", F.weekday("day"))
+        .join(levels, "weekday")
+        .withColumn("scaled", F.col("trips") * scale)
+        .groupBy("location_id", "hour")
+        .agg(F.sum("scaled").alias("zone_hour_trips"))
+    )
+
+
 def _zone_hours_of(zone_lookup: DataFrame, start: date, days: int) -> DataFrame:
     return (
         zone_lookup.select(F.col("locationid").alias("location_id"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.expressions import all_of
 from tripmill.functions.times import time_literal
-from tripmill.operators.columns import union_ragged
+from tripmill.operators.columns import pad_columns, union_ragged
 from tripmill.operators.dedup import dedup_keep_first
 from tripmill.operators.lookups import join_null_safe
 from tripmill.operators.sizing import splittable
@@ -52,20 +52,34 @@ def merge_upsert(
     """
 
     def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        old = stored.select(F.struct("*").alias("old"))
-        new = arrived.select(F.struct("*").alias("new"))
-        same = all_of(F.col("old")[key].eqNullSafe(F.col("new")[key]) for key in keys)
         delivered = {name.lower() for name in arrived.columns}
+        kept = [name for name in stored.columns if name in keep or name.lower() not in delivered]
+        return _update_by_key(stored, arrived, keys, kept) if kept else _replace_by_key(stored, arrived, keys)
 
-        def value(name: str) -> Column:
-            if name.lower() not in delivered:
-                return F.col("old")[name]
-            winner, other = map(F.col, ("old", "new") if name in keep else ("new", "old"))
-            return F.when(winner.isNotNull(), winner[name]).otherwise(other[name])
+    _merge(table, batch, combine, whole)
 
-        return old.join(new, same, "full").select([value(name).alias(name) for name in stored.columns])
 
-    _merge(table, batch, combine, whole)
+def _without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str], unique: bool) -> DataFrame:
+    """The rows whose key isn't in ``other``. Unless its keys are ``unique``, their repeats are folded first."""
+    taken = other.select(*keys) if unique else splittable(other.select(*keys).distinct())
+    return join_null_safe(rows, taken, keys, "left_anti")
+
+
+def _replace_by_key(stored: DataFrame, arrived: DataFrame, keys: Sequence[str], unique: bool = True) -> DataFrame:
+    return union_ragged([_without_keys_of(stored, arrived, keys, unique), arrived])
+
+
+def _update_by_key(stored: DataFrame, arrived: DataFrame, keys: Sequence[str], kept: Collection[str]) -> DataFrame:
+    """One row per key of either side. Where both have it, ``kept`` columns are the stored ones."""
+    old = stored.select(F.struct("*").alias("old"))
+    new = pad_columns(arrived, dict(stored.dtypes)).select(F.struct("*").alias("new"))
+    same = all_of(F.col("old")[key].eqNullSafe(F.col("new")[key]) for key in keys)
+
+    def value(name: str) -> Column:
+        winner, other = map(F.col, ("old", "new") if name in kept else ("new", "old"))
+        return F.when(winner.isNotNull(), winner[name]).otherwise(other[name]).alias(name)
+
+    return old.join(new, same, "full").select(*map(value, stored.columns))
 
 
 def merge_best(table: Table, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> set[Partition]:
@@ -92,7 +106,7 @@ def merge_insert_only(table: Table, batch: DataFrame, keys: Sequence[str], load_
         known = table.read({partition for partition in stored if partition[:1] in touched})
         if touched and table.by_time:
             known = known.where(_within_span_of(batch, table.by_time.source))
-        batch = join_null_safe(batch, splittable(known.select(*keys).distinct()), keys, "left_anti")
+        batch = _without_keys_of(batch, known, keys, unique=load_column is None)
     if load_column:
         table.overwrite_partitions(batch)
     else:
@@ -110,13 +124,8 @@ def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Delete every stored row whose key occurs in the batch, then insert the whole batch."""
     if set(keys) == set(table.partition_columns):
         table.overwrite_partitions(batch)
-        return
-
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        replaced = splittable(arrived.select(*keys).distinct())
-        return union_ragged([join_null_safe(stored, replaced, keys, "left_anti"), arrived])
-
-    _merge(table, batch, combine)
+    else:
+        _merge(table, batch, lambda stored, arrived: _replace_by_key(stored, arrived, keys, unique=False))
 
 
 def replace_time_interval(table: Table, rows: DataFrame, window: TimeWindow) -> None:

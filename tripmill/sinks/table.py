@@ -122,7 +122,7 @@ class Table:
         incoming = self.with_partition(rows).schema
         current = self.schema()
         if current is None:
-            self._require_own_folder()
+            self._require_empty_folder()
             files.make_folder(self.spark, self.path)
             self._save_schema(incoming)
             return
@@ -133,7 +133,8 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, schema included, and return it as stored."""
-        self._require_own_folder()
+        if not files.exists(self.spark, f"{self.path}.schema"):
+            self._require_empty_folder()
         self._clear_pending()
         self._save_schema(None)
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
@@ -197,9 +198,9 @@ class Table:
         found = files.find(self.spark, folder, "/".join(f"{name}=*" for name in self.partition_columns))
         return {tuple(map(_partition_value, entry.path.split("/")[-depth:])): entry.path for entry in found}
 
-    def _require_own_folder(self) -> None:
-        if not files.exists(self.spark, f"{self.path}.schema") and files.find(self.spark, self.path, "*"):
-            raise FileExistsError(f"{self.path} holds files but is not a table; refusing to write there.")
+    def _require_empty_folder(self) -> None:
+        if files.find(self.spark, self.path, "*"):
+            raise FileExistsError(f"{self.path} holds files but is not a complete table; refusing to write there.")
 
     def _save_schema(self, schema: StructType | None) -> None:
         files.write_text(self.spark, f"{self.path}.schema", "" if schema is None else schema.toNullable().json())

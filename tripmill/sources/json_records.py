@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.expressions import ColumnOrName, all_of, as_column
+from tripmill.functions.expressions import ColumnOrName, all_of, as_column, finite_or_null
 from tripmill.functions.text import convert_text, reads_as
 from tripmill.functions.times import from_epoch_millis
 from tripmill.operators.columns import with_column_once
@@ -51,7 +51,7 @@ def _is_plausible_millis(millis: Column) -> Column:
 
 
 INTEGER = FieldKind("bigint", "BIGINT")
-NUMBER = FieldKind("double", "BIGINT|DECIMAL|DOUBLE")
+NUMBER = FieldKind("double", "BIGINT|DECIMAL|DOUBLE", accepts=lambda parsed: finite_or_null(parsed).isNotNull())
 TEXT = FieldKind(
     "variant",
     "STRING",

@@ -36,7 +36,10 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet files. Files that arrive later hold later offsets."""
+    """Messages in Parquet files. Files that arrive later hold later offsets.
+
+    With ``files_per_batch``, a backlog is worked off in batches of bounded size instead of all at once.
+    """
 
     spark: SparkSession
     path: str
@@ -84,9 +87,9 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, files_per_batch: int | None = None) -> Topic:
     """The topic at ``kafka://<servers>/<name>``, or in the folder ``address``."""
     if address.startswith("kafka://"):
         servers, _, name = address.removeprefix("kafka://").partition("/")
         return KafkaTopic(spark, servers, name)
-    return FolderTopic(spark, address)
+    return FolderTopic(spark, address, files_per_batch)

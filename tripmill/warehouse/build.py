@@ -120,9 +120,11 @@ class Warehouse:
 
         That rewrites more than :meth:`update_fact`, but takes in late and restated trips as well.
         """
+        fact = self.table("fct_trips")
+        if not fact.exists():
+            return self.update_fact(sources)
         months = {month for _, month in _touched_months(arrived)}
         affected = {service: _picked_up_in(rows, service.pickup, months) for service, rows in sources.raw.items()}
-        fact = self.table("fct_trips")
         fact.overwrite_partitions(replace(sources, raw=affected).fact())
         return fact.read().drop(fact.by_time.name)
 
@@ -148,6 +150,9 @@ class MonthlyRevenue:
 
     def refresh(self, raw: RawTrips, arrived: RawTrips) -> None:
         """Bring the table up to date with ``raw``, of which the rows in ``arrived`` are new."""
+        if not self.table.exists():
+            self.rebuild(raw)
+            return
         touched = _touched_months(arrived)
         affected = {
             service: _picked_up_in(rows, service.pickup, [month for label, month in touched if label == service.label])
