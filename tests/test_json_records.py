@@ -1,6 +1,7 @@
 """Strict JSON decoding. The damaged payloads are made up for these tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,35 @@ def test_malformed_objects_are_recognised_without_failing(frame):
     assert [row.text for row in rows if row.well_formed is not False] == []
 
 
+def test_randomly_damaged_objects_are_judged_as_python_judges_them(frame):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def expected(text):
+        try:
+            record = json.loads(text, parse_constant=refuse)
+        except ValueError:
+            return None
+        kinds = {"Id": (int,), "fare": (int, float), "note": (str,)}
+        if isinstance(record, dict) and all(type(record.get(n)) in (*kind, type(None)) for n, kind in kinds.items()):
+            return tuple(map(record.get, kinds))
+        return None
+
+    draw = random.Random(9)
+    tokens = '{ "Id" : 12 , "x" : [ 1 , { "y" : "z" } ] , "fare" : -0.5 , "note" : "a" , "Id" : 7 }'.split()
+    spare = [*tokens, "null", "true", "NaN", "\\", '"', " ", "\t", "e1", ".", "+", "/**/", "", "", ""]
+    texts = set()
+    for _ in range(20_000):
+        damaged = list(tokens)
+        for _ in range(draw.randint(1, 3)):
+            position = draw.randrange(len(damaged))
+            damaged[position] = draw.choice(("", damaged[position])) + draw.choice(spare)
+        texts.add("".join(damaged))
+    rows = decode(frame, json_records.with_json_object, texts)
+    assert 100 < sum(row.well_formed for row in rows) < len(rows) / 2
+    assert [row.text for row in rows if (row.decoded[:3] if row.well_formed else None) != expected(row.text)] == []
+
+
 def test_one_bad_element_spoils_an_array(frame):
     verdicts = {"[]": True, '[{"Id": 1}, {}]': True, '[{}, {"Id": "x"}]': False, "[{}, null]": False}
     verdicts |= dict.fromkeys(["{}", "null", "[1]", "[{}", "[{}] [{}]", "[{}],[{}]", '[{}]],"a":[1', '""'], False)

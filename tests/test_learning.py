@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, run_sql
 from tests.helpers import at, raw_trips
-from tripmill.learning import demand_clusters, demand_forecast, fare_anomalies, queries, trip_duration
+from tripmill.learning import demand_clusters, demand_forecast, fare_anomalies, flow_rank, queries, trip_duration
 from tripmill.services import YELLOW
 from tripmill.sources.tables import read_table
 
@@ -29,6 +29,14 @@ def test_flow_rank_is_the_solution_of_its_equations(spark, data_dir):
     assert_rows(queries.zone_flow_rank(spark, data_dir).drop("zone"), zip(zones, exact.tolist()))
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_the_fixed_point_is_found_on_graphs_of_long_paths_and_cycles(seed):
+    successors = np.random.default_rng(seed).integers(300, size=300) if seed else np.minimum(np.arange(1, 301), 299)
+    flows = 0.85 * np.eye(300)[successors].T
+    found = flow_rank.fixed_point(lambda scores: flows @ scores + 0.15 / 300, np.full(300, 1 / 300), 1e-10)
+    assert np.abs(found - np.linalg.solve(np.eye(300) - flows, np.full(300, 0.15 / 300))).sum() < 1e-9
+
+
 def test_clusters_have_converged(spark, data_dir):
     counts = {}
     pickups = "SELECT pulocationid, hour(tpep_pickup_datetime) FROM yellow_tripdata"

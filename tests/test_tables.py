@@ -63,6 +63,14 @@ def test_a_stopped_replace_must_be_repeated_before_anything_is_merged(table, fra
     assert table.replace(rows).count() == 1
 
 
+def test_an_append_does_not_pick_up_what_a_killed_one_left_behind(table, frame):
+    table.append(frame(SCHEMA, (1, JAN, "first")))
+    # Where a task that had finished leaves its files when the application is killed.
+    frame(SCHEMA, (2, JAN, "second")).write.parquet(f"{table.path}/_temporary/0/task_1_0001_m_000001/month=2024-01-01")
+    table.append(frame(SCHEMA, (2, JAN, "second")))
+    assert_rows(content(table), [(1, JAN, "first"), (2, JAN, "second")])
+
+
 def test_an_unpartitioned_table_can_be_merged_into(spark, frame, tmp_path):
     table = Table(spark, str(tmp_path / "table"))
     for batch in ([(1, JAN, "old"), (2, JAN, "stays")], [], [(1, JAN, "new")]):

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.expressions import array_literal
@@ -21,25 +23,49 @@ def zone_flow_rank(
     """A ``flow_score`` for every zone of the lookup. The scores add up to 1.
 
     The trips are read once, into a count per route. The routes stay in Spark, where each step
-    spreads the scores along them; only the scores, one per lookup row, come back. The steps
-    end when the scores move by less than ``tolerance`` in all.
+    spreads the scores along them; only the scores, one per lookup row, come back.
     """
     zones = zone_lookup.withColumn("zone_no", F.row_number().over(Window.orderBy("locationid")) - 1)
     zone_count = zones.count()
-    scores = np.ones(zone_count) / max(zone_count, 1)
+    if zone_count == 0:
+        return _with_scores(zones, np.zeros(0))
     # Partitioned by destination once, the routes need no shuffle in any step.
     tasks = min(1 + zone_count**2 // ROUTES_PER_TASK, shuffle_partitions(raw.sparkSession))
     with cached(_route_shares(raw, service, zones).repartition(tasks, "destination")) as routes:
-        while zone_count:
-            sent = F.col("share") * F.get(array_literal(scores.tolist(), "array<double>"), "origin")
+
+        def step(scores: np.ndarray) -> np.ndarray:
+            sent = F.sum(F.col("share") * _score_of(scores, "origin"))
             received = np.zeros(zone_count)
-            for destination, score in routes.groupBy("destination").agg(F.sum(sent)).collect():
+            for destination, score in routes.groupBy("destination").agg(sent).collect():
                 received[destination] = damping * score
             # What isn't handed along a route, by damping or for want of pickups, is shared evenly.
-            previous, scores = scores, received + (1 - received.sum()) / zone_count
-            if np.abs(scores - previous).sum() < tolerance:
-                break
-    flow_score = F.get(array_literal(scores.tolist(), "array<double>"), "zone_no")
+            return received + (1 - received.sum()) / zone_count
+
+        return _with_scores(zones, fixed_point(step, np.full(zone_count, 1 / zone_count), tolerance))
+
+
+def fixed_point(step: Callable[[np.ndarray], np.ndarray], guess: np.ndarray, tolerance: float) -> np.ndarray:
+    """Repeat a linear ``step`` until it moves its input by less than ``tolerance`` in all.
+
+    Each guess is the mix of all earlier results whose errors cancel best (Anderson acceleration),
+    which takes far fewer steps, and so Spark jobs, than going on from the last result alone.
+    """
+    results, errors = [], []
+    while True:
+        results.append(step(guess))
+        errors.append(results[-1] - guess)
+        if np.abs(errors[-1]).sum() < tolerance:
+            return results[-1]
+        mix = np.linalg.lstsq(np.diff(errors, axis=0).T, errors[-1], rcond=None)[0]
+        guess = results[-1] - mix @ np.diff(results, axis=0)
+
+
+def _score_of(scores: np.ndarray, zone_no: str) -> Column:
+    return F.get(array_literal(scores.tolist(), "array<double>"), zone_no)
+
+
+def _with_scores(zones: DataFrame, scores: np.ndarray) -> DataFrame:
+    flow_score = _score_of(scores, "zone_no")
     return zones.select(F.col("locationid").alias("location_id"), "zone", flow_score.alias("flow_score"))
 
 

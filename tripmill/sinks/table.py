@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -144,7 +145,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
         self.prepare(rows)
-        self._writer(rows).parquet(self.path, mode="append")
+        append_parquet(self._writer(rows), self.path)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows. Each appears whole or not at all."""
@@ -210,6 +211,15 @@ class Table:
             files.write_text(self.spark, f"{self.path}.pending", "")
 
 
+def append_parquet(writer: DataFrameWriter, path: str) -> None:
+    """Append to a folder, without also committing the files that a killed append left behind.
+
+    Hadoop commits whatever lies in the work folder of its attempt, which by default is always the same one.
+    """
+    attempt = 1 + secrets.randbelow(2**30)
+    writer.option("mapreduce.job.application.attempt.id", attempt).parquet(path, mode="append")
+
+
 def _partition_value(folder_name: str) -> str | None:
     value = unquote(folder_name.partition("=")[2])
     return None if value == NULL_PARTITION else value

@@ -87,9 +87,9 @@ def stream_green_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     green = read_table(spark, data_dir, GREEN.table)
     is_october = F.col("file_month") == date(2025, 10, 1)
     topic.publish(GREEN_TRIPS.encode(green.where(is_october)))
-    windows.five_minute_zone_counts(topic, folder).catch_up()
+    windows.five_minute_zone_counts(topic, folder, stored_by="month").catch_up()
     topic.publish(GREEN_TRIPS.encode(green.where(~is_october)))
-    return windows.five_minute_zone_counts(topic, folder).catch_up()
+    return windows.five_minute_zone_counts(topic, folder, stored_by="month").catch_up()
 
 
 def stream_late_ride_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmill import files
 from tripmill.functions.times import from_epoch_millis
+from tripmill.sinks.table import append_parquet
 from tripmill.sources.tables import MESSAGE_SCHEMA, scan_parquet
 
 MAX_KAFKA_PARTITIONS = 2**16
@@ -54,11 +55,12 @@ class FolderTopic:
 
     def publish(self, payloads: DataFrame) -> None:
         last = self.read().agg(F.max("msg_offset")).first()[0] if files.exists(self.spark, self.path) else None
-        payloads.select(
+        messages = payloads.select(
             (F.monotonically_increasing_id() + (0 if last is None else last + 1)).alias("msg_offset"),
             from_epoch_millis(F.unix_millis(F.current_timestamp())).alias("sent_at"),
             "payload",
-        ).write.parquet(self.path, mode="append")
+        )
+        append_parquet(messages.write, self.path)
 
 
 @dataclass(frozen=True)
