@@ -61,6 +61,7 @@ def test_upserts_restarted_after_a_stop_give_the_same_table(spark, landing, odd_
         reloads.upsert_loads(table, landing)
     reloads.upsert_loads(table, landing)
     assert_matches_sql(table.read().drop("pickup_month"), duckdb_sql.RESTATED_TRIPS, odd_dir)
+    assert len(list(reloads.pending_loads(landing, table, "last_loaded_at"))) == 1
 
 
 def test_reloading_one_file_leaves_the_others_untouched(spark, landing, odd_dir, tmp_path):

@@ -28,6 +28,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location)

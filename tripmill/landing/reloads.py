@@ -20,10 +20,14 @@ RESTATED_KEY = ("taxi_type", "vendor_id", "pickup_datetime", "pickup_location_id
 RESTATED_VALUES = ("dropoff_datetime", "payment_type", "fare_amount", "total_amount")
 
 
-def loads_in_order(landing: DataFrame) -> Iterator[DataFrame]:
-    """The landing table load by load, oldest first. Only the load times, one per past run, are collected."""
-    times = sorted(row.extracted_at for row in landing.select("extracted_at").distinct().collect())
-    for extracted_at in times:
+def pending_loads(landing: DataFrame, table: Table, loaded_at: str) -> Iterator[DataFrame]:
+    """The loads that ``table`` still needs, oldest first. Only their times, one per landing run, are collected.
+
+    They begin with the latest one in its column ``loaded_at``, which a stop may have left half applied.
+    """
+    if table.partitions() and (latest := table.read().agg(F.max(loaded_at)).first()[0]):
+        landing = landing.where(F.col("extracted_at") >= time_literal(latest))
+    for (extracted_at,) in sorted(landing.select("extracted_at").distinct().collect()):
         yield landing.where(F.col("extracted_at") == time_literal(extracted_at))
 
 
@@ -50,9 +54,9 @@ def restated_trips(load: DataFrame) -> DataFrame:
 
 
 def upsert_loads(table: Table, landing: DataFrame) -> None:
-    """Merge each load in turn: restated trips get its values, new ones are inserted, others stay."""
+    """Merge each new load in turn: restated trips get its values, new ones are inserted, others stay."""
     table.prepare(restated_trips(landing))
-    for load in loads_in_order(landing):
+    for load in pending_loads(landing, table, "last_loaded_at"):
         merge_upsert(table, restated_trips(load), RESTATED_KEY, keep=["first_loaded_at"])
 
 
@@ -62,14 +66,14 @@ def latest_files_table(spark: SparkSession, path: str) -> Table:
 
 
 def replace_reloaded_files(table: Table, landing: DataFrame) -> None:
-    """Apply each load in turn: its files' stored rows give way to its own, and no other file is touched."""
+    """Apply each new load in turn: its files' stored rows give way to its own, and no other file is touched."""
 
     def keyed(rows: DataFrame) -> DataFrame:
         # A URL may be too long for a folder name, and some file systems ignore its case.
         return landed_trips(rows).withColumn("source_key", F.md5("source_url"))
 
     table.prepare(keyed(landing))
-    for load in loads_in_order(landing):
+    for load in pending_loads(landing, table, "extracted_at"):
         delete_insert(table, keyed(load), ["source_key"])
 
 

@@ -1,4 +1,7 @@
-"""Names in Spark's catalog, for those who query with SQL."""
+"""Names in Spark's catalog, for those who query with SQL.
+
+Paths are passed as full URIs, because the catalog would take a relative one to lie in its own folder.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +18,7 @@ def external_table(spark: SparkSession, name: str, path: str) -> DataFrame:
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table; refusing to replace it.")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=files.qualified(spark, path), source="parquet")
     if any(column.isPartition for column in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
     return spark.table(name)
@@ -32,5 +35,6 @@ def materialize(rows: DataFrame, name: str, kind: Literal["view", "table"], path
     elif path and not spark.catalog.tableExists(name) and files.find(spark, path, "*"):
         raise FileExistsError(f"{path} holds files but is not the table {name}; refusing to write there.")
     else:
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite", **({"path": path} if path else {}))
+        location = {"path": files.qualified(spark, path)} if path else {}
+        rows.write.saveAsTable(name, format="parquet", mode="overwrite", **location)
     return spark.table(name)

@@ -91,7 +91,8 @@ class Table:
             folders = [folder for partition, folder in self.partitions().items() if partition in partitions]
         if not folders:
             return local_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(schema.names)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.select(*(f"`{name}`" for name in schema.names))
 
     def read_window(self, window: TimeWindow) -> DataFrame:
         """The rows whose time lies in ``window``, read from the partitions that overlap it."""
