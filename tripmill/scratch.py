@@ -6,6 +6,7 @@ own disk, so that it outlives the loss of any executor.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -59,6 +60,15 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now.
+
+    It does so when their plans are collected as garbage, which by itself it forces only every half hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block. The lineage stays, so lost blocks are computed again."""
