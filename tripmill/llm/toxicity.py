@@ -40,7 +40,7 @@ from tripmill.llm.columns import text_or_empty
 from tripmill.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 
 WINDOW, STRIDE = 32, 24
-GRAM_LENGTHS = (4, 5)
+GRAM_LENGTHS = (4, 6)
 EMBEDDING, HIDDEN = 8, 8
 
 # How much is in memory at once.
@@ -51,6 +51,8 @@ MIN_DOCUMENTS, MAX_FEATURES = 3, 1 << 17
 
 # Vectors start from how much likelier their word is in toxic documents, as if seen in this many neutral ones too.
 PRIOR_DOCUMENTS = 20
+# Log ratios up to this are put down to chance. The network would use them to recognise its training documents.
+CHANCE_RATIO = 0.5
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,9 @@ class Training:
     """The network learns from at most ``documents`` texts and ``text_bytes`` bytes for each of the two labels.
 
     They are drawn by a hash, whole. The worst windows are found anew in each of ``epochs``, and
-    then ``steps`` batches of them are learned from.
+    then ``steps`` batches of them are learned from. Inputs are blurred by ``noise``, and the share
+    ``word_dropout`` of words is shown by its spelling alone, as an unknown word will be. The share
+    ``label_noise`` of labels is expected to be wrong.
     """
 
     documents: int = 2_000
@@ -68,7 +72,9 @@ class Training:
     batch: int = 64
     rate: float = 0.02
     embedding_rate: float = 0.5
-    noise: float = 0.1
+    noise: float = 0.25
+    word_dropout: float = 0.25
+    label_noise: float = 0.1
     seed: int = 0
 
 
@@ -155,7 +161,10 @@ class ToxicityModel:
         to tell apart, and the model scores every text near 0.
         """
         sample = _sample(docs, labels, training)
-        texts, toxic = plain(sample["text"]), sample["toxic"].to_numpy().astype(bool)
+        return cls._fitted(plain(sample["text"]), sample["toxic"].to_numpy().astype(bool), training)
+
+    @classmethod
+    def _fitted(cls, texts: pa.LargeStringArray, toxic: np.ndarray, training: Training) -> ToxicityModel:
         wanted = _without_near_copies(Words.of(texts), toxic)
         words, toxic = Words.of(texts.take(wanted)), toxic[wanted]
         random = np.random.default_rng(training.seed)
@@ -213,19 +222,27 @@ class ToxicityModel:
                 batch = np.where(labels, *(random.choice(worst[kind], training.batch) for kind in (toxic, ~toxic)))
                 ids, present = windows.tokens(words, batch)
                 slowing = 1 - optimiser.steps / (training.epochs * training.steps)
-                noise = random.normal(0, training.noise, (WINDOW, 2 * EMBEDDING, training.batch)).astype(np.float32)
-                gradients = self._learn_words(rows, ids, present, labels, noise, training.embedding_rate * slowing)
+                gradients = self._learn_words(rows, ids, present, labels, training, slowing, random)
                 optimiser.step(gradients, training.rate * slowing)
 
     def _learn_words(
-        self, rows: Spelling, ids: np.ndarray, present: np.ndarray, labels: np.ndarray, noise: np.ndarray, rate: float
+        self,
+        rows: Spelling,
+        ids: np.ndarray,
+        present: np.ndarray,
+        labels: np.ndarray,
+        training: Training,
+        slowing: float,
+        random: np.random.Generator,
     ) -> Weights:
         """Move the embeddings of one batch down their gradient, and return that of the network's weights."""
         used, places = np.unique(ids, return_inverse=True)
-        rows, places = rows[used], places.reshape(ids.shape)
+        rows, places, rate = rows[used], places.reshape(ids.shape), training.embedding_rate * slowing
+        rows.whole[random.random(len(used)) < training.word_dropout] = -1
         vectors = self._embed(rows)
-        run = Pass(self.weights, _inputs(vectors, places, present) + noise, present)
-        gradients, by_inputs = run.gradients(((sigmoid(run.logits) - labels) / len(labels)).astype(np.float32))
+        inputs = _inputs(vectors, places, present)
+        run = Pass(self.weights, inputs + training.noise * random.standard_normal(inputs.shape, np.float32), present)
+        gradients, by_inputs = run.gradients(_loss_gradient(run.logits, labels, training.label_noise))
         by_vector = np.zeros_like(vectors)
         np.add.at(by_vector, places[present], by_inputs.swapaxes(1, 2)[present])
         owner = np.repeat(np.arange(len(used)), np.diff(rows.offsets))
@@ -238,6 +255,14 @@ class ToxicityModel:
         return gradients
 
 
+def _loss_gradient(logits: np.ndarray, labels: np.ndarray, label_noise: float) -> np.ndarray:
+    """Of the mean log loss when any label may be wrong. A label that defies all evidence then pulls little."""
+    toxic = sigmoid(logits)
+    likelihood = label_noise + (1 - 2 * label_noise) * np.where(labels, toxic, 1 - toxic)
+    slope = (1 - 2 * label_noise) * toxic * (1 - toxic) * (1 - 2 * labels)
+    return (slope / likelihood / len(labels)).astype(np.float32)
+
+
 def _inputs(vectors: np.ndarray, ids: np.ndarray, present: np.ndarray) -> np.ndarray:
     gathered = vectors.take(ids, axis=0)
     gathered[~present] = 0
@@ -287,5 +312,6 @@ def _initial_embeddings(
     share = counts[1].sum() / counts.sum()
     ratios = (counts[1, frequent] + PRIOR_DOCUMENTS * share) / (counts[0, frequent] + PRIOR_DOCUMENTS * (1 - share))
     embeddings = random.normal(0, 0.01, (len(frequent) + 1, EMBEDDING)).astype(np.float32)
-    embeddings[:-1, 0], embeddings[-1] = np.log(ratios) - math.log(share / (1 - share)), 0
+    embeddings[:-1, 0] = np.maximum(np.log(ratios) - math.log(share / (1 - share)) - CHANCE_RATIO, 0)
+    embeddings[-1] = 0
     return features[frequent], embeddings
