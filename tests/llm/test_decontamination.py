@@ -1,6 +1,7 @@
 """SimHash windows against comparing every window with every item."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,8 @@ from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, prose, text
 from tripmill.llm import queries
 from tripmill.llm.columns import token_hashes
-from tripmill.llm.decontamination import STEPS, STEPS_PER_WINDOW, Decontamination
+from tripmill.llm.decontamination import LONGEST_STEP, STEPS_PER_WINDOW, Decontamination
+from tripmill.scratch import stored
 
 BENCHMARK = "item_id long, text string"
 
@@ -28,7 +30,7 @@ def shingles(words):
 def match_by_brute_force(docs, items, search):
     sharers = Counter(shingle for _, item in items for shingle in shingles(item))
     for item_id, item in items:
-        step = max(step for step in STEPS if (STEPS_PER_WINDOW + 1) * step - 1 <= len(item))
+        step = min((len(item) + 1) // (STEPS_PER_WINDOW + 1), LONGEST_STEP)
         indexed = simhashes(item, STEPS_PER_WINDOW * step, 1)
         weights = {shingle: 1 / (1 + math.log(sharers[shingle])) for shingle in shingles(item)}
         for doc_id, words in docs:
@@ -82,6 +84,15 @@ def test_odd_rows_and_odd_items(documents, frame):
     assert_rows(search.clean(docs, items), [row for row, goes in zip(docs.collect(), dirty) if not goes])
 
 
+def test_the_window_search_is_short_enough_for_the_jvm_to_compile(spark, documents, frame, capsys):
+    search = Decontamination()
+    items = stored(search._items(frame(BENCHMARK, (1, text(1, 50)))))
+    hits = search._near_windows(stored(documents([(1, text(1, 50))])), items)
+    assert hits.collect()
+    hits.explain("codegen")
+    assert 2_000 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_empty_tables_match_nothing(documents, frame):
     assert_rows(Decontamination().report(documents([(1, text(1, 50))]), frame(BENCHMARK)), [(1, False, [], 0.0)])
     assert_rows(Decontamination().report(documents([]), frame(BENCHMARK, (1, text(1, 50)))), [])

@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents by SimHash, in DataFrame operations alone.
 
-1. Windows of about the items' sizes slide over every document, and each gets a 64-bit SimHash of
-   its words (Charikar, 2002). A window advances by a quarter of its size, and an item is indexed
-   at every word offset, so wherever an item lies, some window lines up with an indexed one.
+1. Windows of the items' sizes, up to sixty words, slide over every document, and each gets a
+   64-bit SimHash of its words (Charikar, 2002). A window is a step shorter than its items and
+   advances by that step, while items are indexed at every word offset. So wherever an item lies,
+   some window lines up with an indexed one.
 2. The fingerprints are cut into blocks for multi-index hashing (Norouzi, Punjani and Fleet, 2012).
    Two fingerprints within ``radius`` bits differ by at most ``radius // BLOCKS`` bits in some
    block, and the index lists each block with all such flips, so equality joins find every one.
@@ -15,10 +16,8 @@ within the radius.
 
 from __future__ import annotations
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +29,10 @@ from tripmill.scratch import stored
 BLOCKS, BLOCK_BITS = 4, 16
 
 # A window is this many steps long. An item uses the longest step at which it is sure to contain a window.
-STEPS_PER_WINDOW = 4
-STEPS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 31)
+STEPS_PER_WINDOW, LONGEST_STEP = 4, 15
 
-# Votes for the 64 bits are counted eight at a time, one in each byte of a long. Windows of up
-# to 126 words keep a count, with the bias that turns it into a majority, inside its byte.
-LANES, LOW_BITS = 8, 0x0101010101010101
+# Every window is filled up to this many votes. Their count then has six bits, of which the highest is the majority.
+VOTES = 63
 
 
 @dataclass(frozen=True)
@@ -82,15 +79,10 @@ class Decontamination:
         suspects = stored(hits.groupBy("key").agg(F.collect_set(F.struct("item", "start")).alias("places")))
         texts = docs.select(row_key(docs).alias("key"), "text").join(broadcast_if_small(suspects), "key")
         # A stretch is cut out before the join with its item, so that no document is carried once per hit.
-        stretches = let(
-            token_hashes("text"),
-            lambda words: F.transform(
-                "places",
-                lambda place: place.withField("words", F.slice(words, place["start"] + 1, place["item"]["length"])),
-            ),
-        )
         verified = (
-            texts.select("key", F.inline(stretches))
+            texts.withColumn("words", token_hashes("text"))
+            .select("key", "words", F.inline("places"))
+            .withColumn("words", F.slice("words", F.col("start") + 1, F.col("item.length")))
             .join(broadcast_if_small(stored(self._weights(items))), "item")
             .select("key", "item_id", "start", _weighted_jaccard(self._shingles(F.col("words"))).alias("similarity"))
         )
@@ -104,13 +96,13 @@ class Decontamination:
     def _items(self, benchmark: DataFrame) -> DataFrame:
         """The items that can be searched for, each with its ``words``, its ``step`` and a key of its own."""
         length = F.size("words")
-        fitting = F.filter(F.lit(list(STEPS)), lambda step: (STEPS_PER_WINDOW + 1) * step - 1 <= length)
+        step = F.least(((length + 1) / (STEPS_PER_WINDOW + 1)).cast("int"), F.lit(LONGEST_STEP))
         item = F.struct(F.monotonically_increasing_id().alias("number"), length.alias("length"))
         return (
             benchmark.select("item_id", token_hashes("text").alias("words"))
             .where(length >= max(self.shingle, STEPS_PER_WINDOW))
             .distinct()
-            .select(item.alias("item"), "item_id", "words", F.array_max(fitting).alias("step"))
+            .select(item.alias("item"), "item_id", "words", step.alias("step"))
         )
 
     def _near_windows(self, docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -156,35 +148,34 @@ class Decontamination:
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:
-    """Replace the ``words`` of each row by one row per window of its ``step``: the ``start`` and the ``fingerprint``.
+    """Replace the ``words`` of each row by one row per window of its ``step``: a ``start`` and a ``fingerprint``."""
+    step, size = F.col("step"), F.col("step") * STEPS_PER_WINDOW
+    others = [name for name in rows.columns if name != "words"]
+    starts = F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size, step))
+    windows = rows.withColumn("start", F.explode(starts))
+    windows = windows.withColumn("words", F.slice("words", F.col("start") + 1, size))
+    # The places beyond a window vote for no bit and for every bit in turn, which only breaks ties.
+    votes = [f"coalesce(get(words, {place}), {-(place % 2)}L)" for place in range(VOTES)]
+    return _with_majority(windows, [*others, "start"], votes)
+
 
-    Votes are counted once per step, and a window adds up those of its steps in generated code.
+def _with_majority(rows: DataFrame, kept: list[str], votes: list[str]) -> DataFrame:
+    """The ``kept`` columns and a ``fingerprint`` that has the bits which most of the ``votes`` have.
+
+    Full adders count all 64 bit positions at once: each turns three numbers of one place value into
+    their sum and their carry. Unlike a lambda over an array, that stays in generated code.
     """
-    step, first = F.col("step"), F.col("first")
-    others = [name for name in rows.columns if name != "words"]
-    pieces = F.transform(indexes((F.size("words") / step).cast("int")), lambda n: F.slice("words", n * step + 1, step))
-
-    def votes(lane: int) -> Column:
-        def add(total: Column, word: Column) -> Column:
-            return total + F.shiftright(word, lane).bitwiseAND(LOW_BITS)
-
-        return F.transform("pieces", lambda piece: F.aggregate(piece, F.lit(0).cast("long"), add)).alias(f"lane{lane}")
-
-    def majorities(lane: int) -> Column:
-        # The bias lifts a byte to 64 exactly when more than half of the window's words vote for its bit.
-        total = reduce(operator.add, (F.get(f"lane{lane}", first + n) for n in range(STEPS_PER_WINDOW)), F.col("bias"))
-        return F.shiftleft(F.shiftright(total, 6).bitwiseAND(LOW_BITS), lane)
-
-    bias = (63 - F.shiftright(step * STEPS_PER_WINDOW, 1)) * LOW_BITS
-    bits = reduce(lambda some, more: some.bitwiseOR(more), map(majorities, range(LANES)))
-    # Were it nullable, a join would compute it again to test for null, in a method too long for the JVM to compile.
-    fingerprint = F.coalesce(bits, F.lit(0))
-    return (
-        rows.select(*others, pieces.alias("pieces"))
-        .select(*others, bias.alias("bias"), *map(votes, range(LANES)))
-        .withColumn("first", F.explode(indexes(F.size("lane0") - (STEPS_PER_WINDOW - 1))))
-        .select(*others, (first * step).alias("start"), fingerprint.alias("fingerprint"))
-    )
+    places = [votes]
+    while any(len(digits) > 2 for digits in places):
+        added: list[list[str]] = [[] for _ in range(len(votes).bit_length())]
+        for place, digits in enumerate(places):
+            for a, b, c in zip(digits[::3], digits[1::3], digits[2::3]):
+                added[place].append(f"{a} ^ {b} ^ {c}")
+                added[place + 1].append(f"({a} & {b}) | (({a} ^ {b}) & {c})")
+            added[place] += digits[len(digits) // 3 * 3 :]
+        places = [[f"digit_{place}_{n}" for n in range(len(digits))] for place, digits in enumerate(added)]
+        rows = rows.selectExpr(*kept, *map("{} AS {}".format, chain(*added), chain(*places)))
+    return rows.select(*kept, F.col(places[-1][0]).alias("fingerprint"))
 
 
 def _slots() -> Column:
