@@ -155,6 +155,25 @@ def test_planted_fares_rank_first_and_flat_fares_are_normal(spark):
     )
 
 
+def test_normal_fares_of_rare_tariffs_are_not_flagged(spark):
+    draw = random.Random(5)
+
+    def trips(count, year, rate, flat_fare=None):
+        for _ in range(count):
+            miles, minutes, pickup = draw.uniform(2, 12), draw.randint(5, 40), at(f"{year}-05-01")
+            times = {"pickup": pickup, "dropoff": pickup + timedelta(minutes=minutes)}
+            fare = flat_fare or 3 + 2 * miles + 0.3 * minutes
+            yield {"vendorid": 1, "ratecodeid": rate, "trip_distance": miles, "fare_amount": fare, **times}
+
+    flat = [*trips(29, 2019, 2, 52.0), *trips(30, 2020, 2, 58.0), *trips(1, 2024, 2, 70.0), *trips(2, 2024, 3, 9.0)]
+    unknown_tariff = {**next(trips(1, 2019, 9)), "trip_distance": 5000.0}
+    raw = raw_trips(spark, YELLOW, *trips(200, 2019, 1), *flat, *trips(1, 2025, 2, 5800.0), unknown_tariff)
+    checked = fare_anomalies.checked_trips({YELLOW: raw})
+    scored = fare_anomalies.score_fares(checked, fare_anomalies.learn_tariffs(checked))
+    assert_rows(fare_anomalies.rank_anomalies(scored).select("fare_amount"), [(5800.0,)])
+    assert_rows(scored.where("anomaly_score IS NULL").select("rate_code_id", "expected_fare"), [(9, None)])
+
+
 def test_few_of_the_sample_fares_look_wrong(spark, sample_dir):
     [(trips,)] = run_sql("SELECT (SELECT count(*) FROM yellow_tripdata) + count(*) FROM green_tripdata", sample_dir)
     ranked = queries.fare_anomaly_scores(spark, sample_dir).collect()

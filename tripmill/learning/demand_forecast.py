@@ -17,16 +17,18 @@ from tripmill.periods import TimeWindow
 from tripmill.scratch import stored
 from tripmill.services import Service
 
-RECENT_WEEKS = 3
-
 # A zone's hourly shares start from the city's, which weigh as much as this many of its own trips.
 PRIOR_TRIPS = 50
 
 
-def forecast_demand(raw: DataFrame, service: Service, zone_lookup: DataFrame, start: date, days: int = 7) -> DataFrame:
+def forecast_demand(
+    raw: DataFrame, service: Service, zone_lookup: DataFrame, start: date, days: int = 7, recent_weeks: int = 3
+) -> DataFrame:
     """``predicted_trips`` for every zone and hour of ``days`` from ``start``, beside the ``actual_trips``.
 
     Only pickups before ``start`` are learned from. The trips are read once, into counts per zone and hour.
+    The shares use all history. A weekday's level is the median of its ``recent_weeks`` latest days:
+    fewer follow a change in demand sooner, and more are steadier.
     """
     horizon = TimeWindow.of_days(start, start + timedelta(days=days - 1))
     counts = stored(
@@ -43,7 +45,7 @@ def forecast_demand(raw: DataFrame, service: Service, zone_lookup: DataFrame, st
     )
     history = counts.where(F.col("day") < start)
     actual = counts.where(F.col("day") >= start).select("location_id", "day", "hour", "trips")
-    levels = F.broadcast(_weekday_levels(history))
+    levels = F.broadcast(_weekday_levels(history, recent_weeks))
     zone_hours = stored(_trips_per_zone_and_hour(history, levels))
     zones = zone_hours.groupBy("location_id").agg(F.sum("zone_hour_trips").alias("zone_trips"))
     city_hours = zone_hours.groupBy("hour").agg(F.sum("zone_hour_trips").alias("city_hour_trips"))
@@ -89,7 +91,7 @@ def _zone_hours_of(zone_lookup: DataFrame, start: date, days: int) -> DataFrame:
     )
 
 
-def _weekday_levels(history: DataFrame) -> DataFrame:
+def _weekday_levels(history: DataFrame, recent_weeks: int) -> DataFrame:
     """Seven rows: the median pickups of the latest few days of each weekday.
 
     A month without a file still has a few stray pickups from other files. Its days would read as a
@@ -102,7 +104,7 @@ def _weekday_levels(history: DataFrame) -> DataFrame:
         .withColumn("any_has_file", F.bool_or("has_file").over(same_weekday))
         .where(F.col("has_file") == F.col("any_has_file"))
         .withColumn("age", F.row_number().over(same_weekday.orderBy(F.desc("day"))))
-        .where(F.col("age") <= RECENT_WEEKS)
+        .where(F.col("age") <= recent_weeks)
         .groupBy("weekday")
         .agg(F.median("trips").alias("daily_trips"))
     )

@@ -7,7 +7,7 @@ that the previous fit found outlying. A trip's score is how far its fare lies fr
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import duration_seconds
@@ -23,9 +23,13 @@ from tripmill.sources.tables import RawTrips
 # The extent of a cell in each of the three measures.
 CELL = {"trip_distance": 0.1, "duration_minutes": 1.0, "fare_amount": 0.5}
 
-REFITS = 3
+TARIFF_FIELDS = ("base", "per_mile", "per_minute", "spread", "doubt")
+
+REFITS = 4
 KEPT_WITHIN_SPREADS = 3
-MIN_TRIPS_PER_TARIFF = 30
+
+# A segment is fitted to its own trips and to all trips of its rate code, which together weigh as much as this many.
+PRIOR_TRIPS = 1
 
 # Meters count in steps of 50 cents and fares vary in proportion to their size, so a spread is
 # never taken to be below half a step or this share of the fare.
@@ -59,31 +63,35 @@ def checked_trips(raw: RawTrips) -> DataFrame:
 
 
 def learn_tariffs(trips: DataFrame) -> DataFrame:
-    """One row per ``segment`` with enough believable trips, with its fitted ``tariff``.
+    """One row per ``segment`` that has believable trips, with its fitted ``tariff``.
 
-    A segment is a service, rate code and year. Each service also has one of all its trips, which
-    stands in for rate codes and years that are too rare to learn. The trips are read once, into
-    cells of nearly equal distance, duration and fare, and every fit runs on those.
+    A segment is a rate code in one service and year. Each rate code also has one of all its trips,
+    towards which the others are drawn the more the fewer trips they have. The trips are read once,
+    into cells of nearly equal distance, duration and fare, and every fit runs on those.
     """
+    steps = (F.rint(F.col(name) / step) for name, step in CELL.items())
     cells = stored(
         trips.where(_meter_fault().isNull())
-        .groupBy("service_type", _own_segment().alias("own"), *(F.rint(F.col(n) / step) for n, step in CELL.items()))
+        .groupBy(_rate().alias("rate"), _own_segment().alias("own"), *steps)
         .agg(F.count("*").alias("trips"), *(F.avg(name).alias(name) for name in CELL))
-        .select(F.explode(F.array("own", "service_type")).alias("segment"), "trips", *CELL)
+        .select("rate", F.explode(F.array("own", "rate")).alias("segment"), "trips", *CELL)
     )
-    tariffs = stored(_fit(cells, F.col("trips"), spread=_median(F.col("fare_amount"))))
+    # The first guess is a flat fare, the median of the rate code, which no absurd fare can move.
+    median = _median(F.col("fare_amount"))
+    flat = _tariff(median, F.lit(0.0), F.lit(0.0), median, F.lit(1.0))
+    tariffs, fitted_by = stored(cells.groupBy("rate").agg(flat.alias("tariff"))), "rate"
     for _ in range(REFITS):
-        error = F.abs(F.col("fare_amount") - _expected_fare())
-        weight = F.when(error <= KEPT_WITHIN_SPREADS * _usual_error(), F.col("trips"))
-        judged = cells.join(broadcast_if_small(tariffs), "segment")
-        tariffs = stored(_fit(judged, weight, spread=DEVIATIONS_PER_MEDIAN * _median(error)))
+        tariffs, fitted_by = stored(_refit(cells.join(broadcast_if_small(tariffs), fitted_by))), "segment"
     return tariffs
 
 
 def score_fares(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Add ``expected_fare`` and ``anomaly_score``, the fare's distance from it in usual errors."""
+    """Add ``expected_fare`` and ``anomaly_score``, the fare's distance from it in usual errors.
+
+    Both are null for a rate code of which no believable trip is known.
+    """
     with_own = join_lookup(trips, _own_segment(), tariffs, "segment", {"own": "tariff"})
-    with_both = join_lookup(with_own, "service_type", tariffs, "segment", {"general": "tariff"})
+    with_both = join_lookup(with_own, _rate(), tariffs, "segment", {"general": "tariff"})
     score = F.abs(F.col("fare_amount") - _expected_fare()) / _usual_error()
     return with_both.withColumn("tariff", F.coalesce("own", "general")).select(
         *trips.columns, _expected_fare().alias("expected_fare"), score.alias("anomaly_score")
@@ -114,19 +122,26 @@ def _meter_fault() -> Column:
     return F.when(~is_plausible_distance(F.col("trip_distance")), "odd_distance").when(odd_duration, "odd_duration")
 
 
+def _rate() -> Column:
+    return F.coalesce(F.col("rate_code_id").cast("string"), F.lit("none"))
+
+
 def _own_segment() -> Column:
-    rate_code = F.coalesce(F.col("rate_code_id").cast("string"), F.lit("none"))
-    return F.concat_ws("/", "service_type", rate_code, F.year(F.col("pickup_datetime").cast("date")))
+    return F.concat_ws("/", "service_type", _rate(), F.year(F.col("pickup_datetime").cast("date")))
+
+
+def _tariff(*values: Column) -> Column:
+    return F.struct(*(value.alias(name) for value, name in zip(values, TARIFF_FIELDS, strict=True)))
 
 
 def _expected_fare() -> Column:
     metered = F.col("tariff.per_mile") * F.col("trip_distance") + F.col("tariff.per_minute") * F.col("duration_minutes")
-    return F.greatest(F.col("tariff.base") + metered, F.lit(0.0))
+    return F.when(F.col("tariff").isNotNull(), F.greatest(F.col("tariff.base") + metered, F.lit(0.0)))
 
 
 def _usual_error() -> Column:
     smaller_fare = F.least(_expected_fare(), "fare_amount")
-    return F.greatest("tariff.spread", F.lit(MIN_SPREAD), MIN_RELATIVE_SPREAD * smaller_fare)
+    return F.col("tariff.doubt") * F.greatest("tariff.spread", F.lit(MIN_SPREAD), MIN_RELATIVE_SPREAD * smaller_fare)
 
 
 def _median(dollars: Column) -> Column:
@@ -134,33 +149,36 @@ def _median(dollars: Column) -> Column:
     return F.percentile(F.rint(10 * dollars) / 10, 0.5, F.col("trips"))
 
 
-def _fit(cells: DataFrame, weight: Column, spread: Column) -> DataFrame:
-    """Weighted least squares in each segment, solved from its covariances."""
-    miles, minutes, fare = map(F.col, CELL)
-
-    def mean(value: Column) -> Column:
-        return F.sum(F.col("weight") * value) / F.sum("weight")
+def _refit(judged: DataFrame) -> DataFrame:
+    """Least squares in each segment on the cells that its present ``tariff`` explains, solved from covariances."""
+    error = F.abs(F.col("fare_amount") - _expected_fare())
+    weight = F.when(error <= KEPT_WITHIN_SPREADS * _usual_error(), F.col("trips"))
+    terms = dict(zip(("miles", "minutes", "fare"), map(F.col, CELL)))
+    terms |= {f"{one}_{other}": terms[one] * terms[other] for one in ("miles", "minutes") for other in terms}
+    sums = judged.groupBy("rate", "segment").agg(
+        F.any_value("tariff").alias("previous"),
+        F.zeroifnull(F.sum(weight)).alias("kept"),
+        (DEVIATIONS_PER_MEDIAN * _median(error)).alias("spread"),
+        *(F.zeroifnull(F.sum(weight * term)).alias(name) for name, term in terms.items()),
+    )
 
-    def covariance(left: Column, right: Column) -> Column:
-        return mean(left * right) - mean(left) * mean(right)
+    def of_rate_code(value: Column) -> Column:
+        return F.max(F.when(F.col("segment") == F.col("rate"), value)).over(Window.partitionBy("rate"))
 
-    weighted = cells.withColumn("weight", weight)
-    moments = weighted.groupBy("segment").agg(
-        F.sum("weight").alias("trips"),
-        spread.alias("spread"),
-        mean(miles).alias("miles"),
-        mean(minutes).alias("minutes"),
-        mean(fare).alias("fare"),
+    def covariance(one: str, other: str) -> Column:
         # A little added variance keeps the equations solvable when all trips are alike.
-        (covariance(miles, miles) + 1e-4).alias("miles_miles"),
-        (covariance(minutes, minutes) + 1e-4).alias("minutes_minutes"),
-        covariance(miles, minutes).alias("miles_minutes"),
-        covariance(miles, fare).alias("miles_fare"),
-        covariance(minutes, fare).alias("minutes_fare"),
-    )
-    determinant = F.expr("miles_miles * minutes_minutes - miles_minutes * miles_minutes")
-    per_mile = F.expr("miles_fare * minutes_minutes - minutes_fare * miles_minutes") / determinant
-    per_minute = F.expr("minutes_fare * miles_miles - miles_fare * miles_minutes") / determinant
+        return F.col(f"{one}_{other}") - F.col(one) * F.col(other) + (1e-4 if one == other else 0)
+
+    evidence = F.col("kept") + PRIOR_TRIPS
+    means = {name: (F.col(name) + PRIOR_TRIPS * of_rate_code(F.try_divide(name, "kept"))) / evidence for name in terms}
+    spread = (F.col("kept") * F.col("spread") + PRIOR_TRIPS * of_rate_code(F.col("spread"))) / evidence
+    miles, minutes = covariance("miles", "miles"), covariance("minutes", "minutes")
+    both = covariance("miles", "minutes")
+    by_miles, by_minutes = covariance("miles", "fare"), covariance("minutes", "fare")
+    per_mile = (by_miles * minutes - by_minutes * both) / (miles * minutes - both * both)
+    per_minute = (by_minutes * miles - by_miles * both) / (miles * minutes - both * both)
     base = F.col("fare") - per_mile * F.col("miles") - per_minute * F.col("minutes")
-    tariff = F.struct(base.alias("base"), per_mile.alias("per_mile"), per_minute.alias("per_minute"), "spread")
-    return moments.where(F.col("trips") >= MIN_TRIPS_PER_TARIFF).select("segment", tariff.alias("tariff"))
+    # A tariff from few trips is itself uncertain, which widens the errors that count as usual.
+    tariff = _tariff(base, per_mile, per_minute, spread, F.sqrt(1 + 1 / evidence))
+    fitted = F.when(F.col("fare").isNotNull(), tariff).otherwise(F.col("previous"))
+    return sums.withColumns(means).select("segment", fitted.alias("tariff"))

@@ -43,21 +43,25 @@ def session_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-@contextmanager
-def staging_folder(spark: SparkSession) -> Iterator[str]:
-    """A new, empty folder that is removed if the block succeeds and kept for recovery if it fails."""
-    folder = _new_folder(spark, "staging")
-    yield folder
-    system, location = files.resolve(spark, folder)
-    system.delete(location, True)
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them with their lineage cut and their true size known."""
-    spark = rows.sparkSession
-    path = f"{session_folder(spark, 'stored')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, session_folder(rows.sparkSession, "stored"))
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stored`, but only for the block, as suits a job that never ends."""
+    folder = _new_folder(rows.sparkSession, "stored")
+    try:
+        yield _written(rows, folder)
+    finally:
+        system, location = files.resolve(rows.sparkSession, folder)
+        system.delete(location, True)
 
 
 def release_shuffles(spark: SparkSession) -> None:
