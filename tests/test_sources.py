@@ -79,6 +79,14 @@ def test_tiny_files_are_never_opened(spark, tmp_path):
     )
 
 
+def test_a_gzip_file_is_judged_like_its_plain_copy(spark, tmp_path):
+    for name in ("2020-01.csv", "2020-02.csv.gz"):
+        write_csv(tmp_path, f"fhv_tripdata_{name}", "pulocationid", *["1" * 50] * 80)
+    write_csv(tmp_path, "fhv_tripdata_2020-03.csv.gz", "a", "x" * 1021)
+    scanned = scan_valid_files(open_archive(spark, str(tmp_path))).drop("file_name")
+    assert_rows(scanned, [(4093, True, 80), (4093, True, 80), (1024, False, 0)])
+
+
 def test_monthly_files_may_drift_in_names_types_and_columns(spark, tmp_path):
     contents = {
         "2023-12": {"VendorID": [9]},
@@ -133,6 +141,19 @@ def test_pages_are_fetched_in_waves_up_to_the_first_empty_one(spark, tmp_path):
     assert_rows(records, [row for page_no in range(1, 9) for row in ((page_no, 1, page_no), (page_no, 2, None))])
 
 
-def test_fetching_ends_when_the_service_has_no_more_pages(spark):
-    fetched = pages.fetch_pages(spark, {1: "[{}]", 3: "[{}]"}.get, connections=1, first_wave=2)
-    assert_rows(fetched, [(1, "[{}]"), (3, "[{}]")])
+def test_a_long_gap_does_not_end_the_reading(spark):
+    served = {1: "[{}]", 2: "[{}]", 200: "[{}]", 201: "[]"}
+    assert_rows(pages.fetch_pages(spark, served.get, connections=1), served.items())
+
+
+def test_without_an_empty_page_only_a_stated_last_page_is_an_end(spark):
+    served = {1: "[{}]", 3: "[{}]"}
+    assert_rows(pages.fetch_pages(spark, served.get, connections=1, first_wave=2, last_page=3), served.items())
+    with pytest.raises(pages.IncompleteRead, match="Pages 4 to 64 are absent"):
+        pages.fetch_pages(spark, served.get, connections=1, longest_gap=50)
+
+
+def test_a_failing_page_matters_only_before_the_end(spark):
+    assert pages.fetch_pages(spark, {1: "[{}]", 2: "[]"}.__getitem__, connections=1).count() == 2
+    with pytest.raises(pages.IncompleteRead, match="Page 2 failed"):
+        pages.fetch_pages(spark, {1: "[{}]", 3: "[]"}.__getitem__, connections=1)

@@ -5,17 +5,17 @@ A *page source* is any DataFrame of ``page_no`` and ``body``: stored answers, or
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Iterator
+import math
+import time
+from collections.abc import Callable, Iterator, Sequence
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import matches
-from tripmill.operators.sizing import spread
 from tripmill.scratch import session_folder
 from tripmill.sources.json_records import Fields, with_json_array
 from tripmill.sources.tables import SCHEMAS, scan_parquet
@@ -25,14 +25,21 @@ PAGE_SCHEMA = SCHEMAS["trip_api_pages"]
 Fetch = Callable[[int], str | None]
 
 
+class IncompleteRead(RuntimeError):
+    """A page before the end could not be fetched, or no end was found."""
+
+
 def _is_empty_page() -> Column:
     return matches("body", r"[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*")
 
 
-def url_fetch(template: str, timeout_seconds: float = 60) -> Fetch:
-    """A fetch function for a URL with a ``{page}`` in it. A page that isn't found is absent."""
+def url_fetch(template: str, timeout_seconds: float = 60, pauses: Sequence[float] = (1, 4)) -> Fetch:
+    """A fetch function for a URL with a ``{page}`` in it.
 
-    def fetch(page_no: int) -> str | None:
+    A page that isn't found is absent. After any other failure it is tried again, once for each of ``pauses``.
+    """
+
+    def attempt(page_no: int) -> str | None:
         try:
             with urlopen(template.format(page=page_no), timeout=timeout_seconds) as response:
                 return response.read().decode()
@@ -41,32 +48,64 @@ def url_fetch(template: str, timeout_seconds: float = 60) -> Fetch:
                 return None
             raise
 
+    def fetch(page_no: int) -> str | None:
+        for seconds in pauses:
+            try:
+                return attempt(page_no)
+            except OSError:
+                time.sleep(seconds)
+        return attempt(page_no)
+
     return fetch
 
 
-def fetch_pages(spark: SparkSession, fetch: Fetch, connections: int = 16, first_wave: int = 64) -> DataFrame:
+def fetch_pages(
+    spark: SparkSession,
+    fetch: Fetch,
+    connections: int = 16,
+    first_wave: int = 64,
+    last_page: int | None = None,
+    longest_gap: int = 10_000,
+) -> DataFrame:
     """Call ``fetch`` on the executors, ``connections`` at a time, and keep the answers in shared storage.
 
-    The number of pages is unknown, so they are asked for in waves of doubling size until a wave
-    holds an empty page or no page at all. Stored answers are never requested a second time.
+    Pages are asked for in waves of doubling size, and stored answers never a second time. Only an
+    empty page, or a ``last_page`` that the service has stated, ends the reading. It raises
+    :class:`IncompleteRead` if a page before the end fails, or ``longest_gap`` in a row are absent.
     """
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"page_no": pa.int64(), "body": pa.string(), "error": pa.string()})
         for batch in batches:
             for page_no in batch.column(0).to_pylist():
-                if (body := fetch(page_no)) is not None:
-                    yield pa.record_batch({"page_no": [page_no], "body": [body]})
-
-    folder = session_folder(spark, "pages")
-    waves = []
-    for wave in itertools.count():
-        start = 1 + first_wave * (2**wave - 1)
-        numbers = spark.range(start, start + first_wave * 2**wave, numPartitions=connections)
-        waves.append(f"{folder}/wave-{wave}")
-        numbers.mapInArrow(fetch_batches, PAGE_SCHEMA).write.parquet(waves[-1])
-        ended = F.coalesce(F.bool_or(_is_empty_page()), F.lit(True))
-        if scan_parquet(spark, waves[-1:], PAGE_SCHEMA).agg(ended).first()[0]:
-            return scan_parquet(spark, waves, PAGE_SCHEMA)
+                try:
+                    answer = {"body": fetch(page_no)}
+                except Exception as error:
+                    answer = {"error": repr(error)}
+                if answer != {"body": None}:
+                    yield pa.RecordBatch.from_pylist([{"page_no": page_no, **answer}], schema)
+
+    folder, schema = session_folder(spark, "pages"), f"{PAGE_SCHEMA}, error string"
+    waves, asked, last_found = [], 0, 0
+    while True:
+        start, asked = asked + 1, min(asked + first_wave * 2 ** len(waves), last_page or math.inf)
+        waves.append(f"{folder}/wave-{len(waves)}")
+        numbers = spark.range(start, asked + 1, numPartitions=connections)
+        numbers.mapInArrow(fetch_batches, schema).write.parquet(waves[-1])
+        end, failure, highest = _wave_outcome(scan_parquet(spark, waves[-1:], schema))
+        if failure and failure.page_no < (end or math.inf):
+            raise IncompleteRead(f"Page {failure.page_no} failed: {failure.error}")
+        if end or asked == last_page:
+            return scan_parquet(spark, waves, PAGE_SCHEMA).where(F.col("body").isNotNull())
+        last_found = highest or last_found
+        if asked - last_found >= longest_gap:
+            raise IncompleteRead(f"Pages {last_found + 1} to {asked} are absent, and none before them is empty.")
+
+
+def _wave_outcome(answers: DataFrame) -> Row:
+    """The first empty page, the first failed page with its error, and the last page that was answered."""
+    failure = F.when(F.col("error").isNotNull(), F.struct("page_no", "error"))
+    return answers.agg(F.min(F.when(_is_empty_page(), F.col("page_no"))), F.min(failure), F.max("page_no")).first()
 
 
 def scan_paged_json(pages: DataFrame, fields: Fields) -> DataFrame:
@@ -74,7 +113,7 @@ def scan_paged_json(pages: DataFrame, fields: Fields) -> DataFrame:
     numbered = pages.where(F.col("page_no") >= 1)
     end = numbered.where(_is_empty_page()).agg(F.min("page_no")).first()[0]
     current = numbered if end is None else numbered.where(F.col("page_no") < end)
-    return with_json_array(spread(current, "page_no"), "records", "body", fields).drop("body")
+    return with_json_array(current, "records", "body", fields).drop("body")
 
 
 def page_records(decoded_pages: DataFrame) -> DataFrame:
