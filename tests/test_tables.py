@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.helpers import at, data_files, stopped_in
+from tripmill import files
 from tripmill.periods import TimeWindow
 from tripmill.sinks import merges
 from tripmill.sinks.catalog import external_table, materialize
+from tripmill.sinks.compaction import compact
 from tripmill.sinks.table import SchemaConflict, Table, TimePartition
 
 SCHEMA = "id int, moment timestamp_ntz, value string"
@@ -53,14 +55,76 @@ def test_a_folder_that_is_not_a_table_is_never_written(table, frame):
     assert precious.read_text() == "keep"
 
 
-def test_a_stopped_replace_must_be_repeated_before_anything_is_merged(table, frame):
-    rows = frame(SCHEMA, (1, JAN, "a"))
-    table.replace(rows)
-    with stopped_in(Table, "_writer"):
-        table.replace(rows)
-    with pytest.raises(FileExistsError, match="not a complete table"):
-        table.append(rows)
-    assert table.replace(rows).count() == 1
+@pytest.mark.parametrize("write", [Table.replace, Table.overwrite_partitions])
+def test_a_failing_row_leaves_the_table_as_it_was(table, frame, tmp_path, write):
+    table.replace(frame(SCHEMA, (1, JAN, "old")))
+    before = data_files(tmp_path)
+    failing = table.read().withColumn("value", F.raise_error(F.col("value")).cast("string"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        write(table, failing)
+    assert_rows(content(table), [(1, JAN, "old")])
+    assert data_files(tmp_path) == before
+
+
+@pytest.mark.parametrize("moves_done", [0, 1])
+def test_a_stopped_replace_is_finished_by_the_next_write(table, frame, monkeypatch, moves_done):
+    table.replace(frame(SCHEMA, (1, JAN, "old")))
+    moves = iter([files.move] * moves_done)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(files, "move", lambda *paths: next(moves)(*paths))
+        table.replace(frame(SCHEMA, (2, FEB, "new")))
+    table.append(frame(SCHEMA, (3, MAR, "later")))
+    assert_rows(content(table), [(2, FEB, "new"), (3, MAR, "later")])
+
+
+def test_what_an_earlier_run_wrote_is_set_aside_rather_than_deleted(table, frame, monkeypatch):
+    table.replace(frame(SCHEMA, (1, JAN, "earlier run")))
+    earlier = {path.name for path in data_files(table.path)}
+    monkeypatch.setattr("tripmill.sinks.table._OWN_FOLDERS", set())
+    for value in ("first", "second"):
+        table.overwrite_partitions(frame(SCHEMA, (1, JAN, value)))
+    assert {path.name for path in data_files(f"{table.path}.replaced")} == earlier
+
+
+def test_a_control_file_cut_short_leaves_the_one_before_it(spark, tmp_path):
+    path = str(tmp_path / "state")
+    for number in range(3):
+        files.write_state(spark, path, {"number": number})
+        files.write_state(spark, path, {"number": "torn"})
+        [latest] = (slot for slot in tmp_path.glob("state*") if "torn" in slot.read_text())
+        # The damage is made up for the test.
+        latest.write_text(latest.read_text()[: 7 * number])
+        assert files.read_state(spark, path) == {"number": number}
+
+
+def test_a_rewrite_puts_the_staged_files_themselves_in_place(table, frame, tmp_path):
+    table.replace(frame(SCHEMA, (1, JAN, "old")))
+    with stopped_in(Table, "_publish"):
+        merges.merge_upsert(table, frame(SCHEMA, (1, JAN, "new")), KEY)
+    assert_rows(content(table), [(1, JAN, "old")])
+    staged = {path.stat().st_ino for path in data_files(tmp_path) - data_files(table.path)}
+    table.recover()
+    assert {path.stat().st_ino for path in data_files(table.path)} == staged
+
+
+def test_a_stopped_compaction_changes_no_row_and_no_compact_partition(spark, table, frame):
+    repeated = [(1, JAN, "a"), (2, None, None)]
+    for rows in ([*repeated, (3, FEB, "alone")], repeated, repeated):
+        table.append(frame(SCHEMA, *rows))
+    february = data_files(f"{table.path}/month=2024-02-01")
+    with stopped_in(files, "move"):
+        compact(table)
+    report = compact(Table.open(spark, table.path))
+    assert_rows(report.select("month", "files_after"), [(date(2024, 1, 1), 1), (date(2024, 2, 1), 1), (None, 1)])
+    assert_rows(content(table), [*repeated * 3, (3, FEB, "alone")])
+    assert february <= data_files(table.path)
+
+
+def test_compaction_aims_at_the_target_size(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"))
+    table.append(spark.range(40_000, numPartitions=20).select(F.xxhash64("id").alias("noise")))
+    assert_rows(compact(table, 100_000).drop("bytes_before"), [(20, 4)])
+    assert max(table.file_sizes()[()]) < 100_000 and table.read().distinct().count() == 40_000
 
 
 def test_an_append_does_not_pick_up_what_a_killed_one_left_behind(table, frame):
@@ -116,6 +180,16 @@ def test_merge_best_ignores_the_order_of_arrival(table, frame):
     assert_rows(content(table), [(1, JAN, "c")])
 
 
+def test_merge_best_rewrites_only_where_a_stored_row_is_beaten(table, frame):
+    table.replace(frame(SCHEMA, (1, JAN, "m"), (1, FEB, "m"), (2, FEB, "m"), (1, None, "m")))
+    before = data_files(table.path)
+    batch = frame(SCHEMA, (1, JAN, "a"), (2, JAN, "a"), (1, FEB, "z"), (3, FEB, "a"), (1, None, "z"))
+    for _ in range(2):
+        merges.merge_best(table, batch, KEY, [F.desc("value")])
+        assert_rows(content(table), [(1, JAN, "m"), (2, FEB, "m"), *batch.collect()[1:]])
+    assert {path.parent.name for path in before & data_files(table.path)} == {"month=2024-01-01"}
+
+
 def test_insert_only_keeps_stored_rows_and_all_copies_of_a_new_key(spark, frame, table):
     table = Table(spark, table.path, partition_by=["load"], by_time=table.by_time)
     merges.merge_insert_only(table, frame(SCHEMA, (None, JAN, "first")), KEY, "load")
@@ -147,7 +221,7 @@ def test_a_rewrite_stopped_halfway_loses_no_row(table, frame):
     fresh = frame(SCHEMA, (1, JAN, "new"))
     with stopped_in(Table, "_publish"):
         merges.replace_time_interval(table, fresh, TimeWindow(JAN, FEB))
-    # The worst moment to stop: Spark has removed the old partition and not yet put the new one in place.
+    # The worst moment to stop: the old partition is gone and the new one not yet in place.
     shutil.rmtree(f"{table.path}/month=2024-01-01")
     merges.replace_time_interval(table, fresh, TimeWindow(JAN, FEB))
     assert_rows(content(table), [outside, (1, JAN, "new")])

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+MAX_THREADS = 16
+
 
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run the actions at once and return their results in order.
@@ -18,6 +20,6 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     One action's tasks then fill the cores that another leaves idle. The actions keep the
     caller's job group and scheduler pool, and a failure is raised once all have ended.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

@@ -1,14 +1,19 @@
-"""Listings and small text files on any file system that Spark can read."""
+"""Listings and small control files on any file system that Spark can read."""
 
 from __future__ import annotations
 
+import json
 import re
-from contextlib import closing
+from contextlib import closing, suppress
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# What reading a file raises if its writer has not finished.
+TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -24,7 +29,7 @@ class Entry:
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = JavaClass("org.apache.hadoop.fs.Path", spark._jvm._gateway_client)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -56,16 +61,48 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     return [Entry(status.getPath().toString(), status.getLen()) for status in system.globStatus(location) or []]
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file; empty if the file is absent."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free, on the same file system."""
+    system, location = resolve(spark, target)
+    if not system.exists(location.getParent()):
+        system.mkdirs(location.getParent())
+    if not system.rename(resolve(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def read_bytes(spark: SparkSession, path: str, offset: int, count: int) -> bytes:
     system, location = resolve(spark, path)
-    if not system.exists(location):
-        return ""
     with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        stream.seek(offset)
+        return bytes(stream.readNBytes(count))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    system, location = resolve(spark, path)
+def read_state(spark: SparkSession, path: str) -> dict:
+    """What :func:`write_state` last wrote completely; empty if nothing."""
+    return {name: value for name, value in _state_slots(spark, path)[-1][1].items() if name != "_version"}
+
+
+def write_state(spark: SparkSession, path: str, state: dict) -> None:
+    """Save a small JSON object. Two files take turns, so a write that is cut short leaves the last state readable."""
+    (spare, _), (_, latest) = _state_slots(spark, path)
+    system, location = resolve(spark, spare)
     with closing(system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(json.dumps({**state, "_version": latest.get("_version", 0) + 1}).encode())
+
+
+def _state_slots(spark: SparkSession, path: str) -> list[tuple[str, dict]]:
+    """Both files of a state with their content, the latest last. One that is absent or incomplete is empty."""
+    slots = [(slot, _read_json(spark, slot)) for slot in (path, f"{path}.alt")]
+    return sorted(slots, key=lambda slot: (slot[1].get("_version", 0), bool(slot[1])))
+
+
+def _read_json(spark: SparkSession, path: str) -> dict:
+    system, location = resolve(spark, path)
+    if system.exists(location):
+        try:
+            with closing(system.open(location)) as stream, suppress(ValueError):
+                return json.loads(bytes(stream.readAllBytes()))
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() not in TORN_FILE_ERRORS:
+                raise
+    return {}

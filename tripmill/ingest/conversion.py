@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from dataclasses import astuple, dataclass
 from datetime import date
@@ -97,9 +96,9 @@ class Conversion:
         return month, status, kept, sum(lines.well_formed + lines.malformed for lines in counted) - kept
 
     def _saved_counts(self) -> dict[str, LineCounts]:
-        saved = json.loads(files.read_text(self.spark, f"{self.outputs.path}.lines") or "{}")
+        saved = files.read_state(self.spark, f"{self.outputs.path}.lines")
         return {name: LineCounts(*lines) for name, lines in saved.items()}
 
     def _save_counts(self, counts: dict[str, LineCounts]) -> None:
-        text = json.dumps({name: astuple(lines) for name, lines in counts.items()})
-        files.write_text(self.spark, f"{self.outputs.path}.lines", text)
+        saved = {name: astuple(lines) for name, lines in counts.items()}
+        files.write_state(self.spark, f"{self.outputs.path}.lines", saved)

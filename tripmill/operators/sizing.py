@@ -2,32 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
-# A generous guess at how much larger rows are in a shuffle than in a Parquet file.
-EXPANSION = 8
-
 
 def _estimated_bytes(plan: JavaObject) -> int:
     """The optimiser's size estimate: for stored data it follows from the size of the files."""
     return int(str(plan.stats().sizeInBytes()))
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` is computed from fits the session's idea of one task's work."""
-    spark = rows.sparkSession
-    task_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
-    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    input_bytes = sum(_estimated_bytes(leaves.apply(index)) for index in range(leaves.size()))
-    return EXPANSION * input_bytes <= spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(task_size)
-
-
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Ask for a broadcast join only if ``rows`` is small.
 
@@ -43,19 +29,3 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     this hint the join would reuse the aggregate's partitions, and one task would get the whole key.
     """
     return aggregated.hint("rebalance")
-
-
-def gather_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring equal values of ``columns`` together, ahead of a write that is partitioned by them.
-
-    A rebalance shares a large partition among many tasks. It would also hand all partitions of a
-    small input to one task, which then creates their files one by one, so those are dealt out instead.
-    """
-    if has_small_input(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
-    return rows.hint("rebalance", *columns)
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a small input, which Spark would read in one task, among all cores ahead of costly parsing."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key) if has_small_input(rows) else rows

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -22,8 +20,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_CHANGING_SETTINGS = threading.Lock()
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session whose master and resources come from ``spark-submit`` or ``settings``."""
@@ -35,6 +31,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        # Creating files is slow here, so even a small shuffle is worth sharing among the cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
         # Listing a local disk directly is quicker than starting a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }
@@ -46,13 +44,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def fewer_shuffle_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Lower the session's shuffle partitions for the block. A stream started in it keeps the lower number."""
-    with _CHANGING_SETTINGS:
-        usual = shuffle_partitions(spark)
-        spark.conf.set("spark.sql.shuffle.partitions", min(usual, limit))
-        try:
-            yield
-        finally:
-            spark.conf.set("spark.sql.shuffle.partitions", usual)
+def with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A copy of the session that splits shuffles, and the state of new streams, ``count`` ways."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.shuffle.partitions", count)
+    return copy

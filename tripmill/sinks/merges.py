@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.expressions import all_of
@@ -18,37 +18,32 @@ from tripmill.functions.times import time_literal
 from tripmill.operators.columns import pad_columns, union_ragged
 from tripmill.operators.dedup import dedup_keep_first
 from tripmill.operators.lookups import join_null_safe
-from tripmill.operators.sizing import splittable
+from tripmill.operators.sizing import broadcast_if_small, splittable
 from tripmill.periods import TimeWindow
-from tripmill.scratch import cached
-from tripmill.sinks.table import Partition, Table
+from tripmill.scratch import cached, stored_briefly
+from tripmill.sinks.table import Partition, Table, calendar_day
 
 
-def _merge(
-    table: Table, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], whole: bool = False
-) -> set[Partition]:
-    """Make ``combine(stored rows, batch)`` the content of the batch's partitions, and return those.
-
-    A batch that only opens new partitions is written directly, unless it must arrive ``whole``.
-    """
+def merge(table: Table, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Make ``combine(stored rows, batch)`` the content of the batch's partitions, or the batch if all are new."""
     table.prepare(batch)
+    stored = table.partitions()
+    if not stored:
+        table.overwrite_partitions(batch)
+        return
     with cached(batch):
         touched = table.partitions_of(batch)
-        if touched and (whole or touched & table.partitions().keys()):
-            table.rewrite(touched, combine(table.read(touched), table.with_partition(batch)))
+        if met := {partition: stored[partition] for partition in touched & stored.keys()}:
+            table.rewrite(met, combine(table.read(met), table.with_partition(batch)))
         elif touched:
             table.overwrite_partitions(batch)
-    return touched
 
 
-def merge_upsert(
-    table: Table, batch: DataFrame, keys: Sequence[str], keep: Collection[str] = (), whole: bool = False
-) -> None:
+def merge_upsert(table: Table, batch: DataFrame, keys: Sequence[str], keep: Collection[str] = ()) -> None:
     """Replace the stored rows whose key is in the batch, and insert the rest.
 
     The batch has one row per key. Its values win, nulls too, but a matched row keeps its stored
-    values in the columns named in ``keep`` and in those that the batch lacks. Ask for ``whole``
-    if a restart would not send the same batch again.
+    values in the columns named in ``keep`` and in those that the batch lacks.
     """
 
     def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -56,7 +51,7 @@ def merge_upsert(
         kept = [name for name in stored.columns if name in keep or name.lower() not in delivered]
         return _update_by_key(stored, arrived, keys, kept) if kept else _replace_by_key(stored, arrived, keys)
 
-    _merge(table, batch, combine, whole)
+    merge(table, batch, combine)
 
 
 def _without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str], unique: bool) -> DataFrame:
@@ -83,11 +78,38 @@ def _update_by_key(stored: DataFrame, arrived: DataFrame, keys: Sequence[str], k
 
 
 def merge_best(table: Table, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> set[Partition]:
-    """Keep, per key, the first row in ``order`` of all that ever arrived. Returns the touched partitions."""
-    return _merge(
-        table,
-        dedup_keep_first(batch, keys, order),
-        lambda stored, arrived: dedup_keep_first(union_ragged([stored, arrived]), keys, order),
+    """Keep, per key, the first row in ``order`` of all that ever arrived. Returns the batch's partitions.
+
+    Only the stored rows with the batch's keys are compared. New keys are appended, and a partition
+    is rewritten only if one of its rows is beaten.
+    """
+    table.prepare(batch)
+    with stored_briefly(table.with_partition(dedup_keep_first(batch, keys, order))) as arrived:
+        touched = table.partitions_of(arrived)
+        met = {partition: folder for partition, folder in table.partitions().items() if partition in touched}
+        if not met:
+            table.append(arrived)
+            return touched
+        rivals = join_null_safe(table.read(met), broadcast_if_small(arrived.select(*keys)), keys, "left_semi")
+        with stored_briefly(_winning_arrivals(rivals, arrived, keys, order)) as winners:
+            beaten = table.partitions_of(winners.where("_replaces"))
+            in_beaten = table.holds(beaten)
+            if beaten:
+                changes = winners.where(in_beaten).drop("_replaces")
+                table.rewrite(beaten, _replace_by_key(table.read(beaten), changes, keys))
+            table.append(winners.where(~in_beaten).drop("_replaces"))
+    return touched
+
+
+def _winning_arrivals(rivals: DataFrame, arrived: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The arrived rows that have no stored rival, or come before it and so are marked ``_replaces``."""
+    contest = Window.partitionBy(*keys).orderBy(*order, "_arrived")
+    return (
+        union_ragged([rivals.withColumn("_arrived", F.lit(False)), arrived.withColumn("_arrived", F.lit(True))])
+        .withColumn("_place", F.row_number().over(contest))
+        .withColumn("_replaces", F.lead("_arrived").over(contest).isNotNull())
+        .where("_arrived AND _place = 1")
+        .drop("_arrived", "_place")
     )
 
 
@@ -103,7 +125,7 @@ def merge_insert_only(table: Table, batch: DataFrame, keys: Sequence[str], load_
     table.prepare(batch)
     if stored := table.partitions():
         touched = {partition[:1] for partition in table.partitions_of(batch)}
-        known = table.read({partition for partition in stored if partition[:1] in touched})
+        known = table.read({partition: folder for partition, folder in stored.items() if partition[:1] in touched})
         if touched and table.by_time:
             known = known.where(_within_span_of(batch, table.by_time.source))
         batch = _without_keys_of(batch, known, keys, unique=load_column is None)
@@ -125,7 +147,7 @@ def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     if set(keys) == set(table.partition_columns):
         table.overwrite_partitions(batch)
     else:
-        _merge(table, batch, lambda stored, arrived: _replace_by_key(stored, arrived, keys, unique=False))
+        merge(table, batch, lambda stored, arrived: _replace_by_key(stored, arrived, keys, unique=False))
 
 
 def replace_time_interval(table: Table, rows: DataFrame, window: TimeWindow) -> None:
@@ -144,8 +166,8 @@ def replace_time_interval(table: Table, rows: DataFrame, window: TimeWindow) ->
 def newest_partition(table: Table) -> DataFrame:
     """The rows of the latest day or month that has any, in a table partitioned by time."""
     stored = table.partitions()
-    for period in sorted({partition[0] for partition in stored if partition[0]}, reverse=True):
-        rows = table.read({partition for partition in stored if partition[0] == period})
+    for period in sorted({partition[0] for partition in stored if partition[0]}, key=calendar_day, reverse=True):
+        rows = table.read({partition: folder for partition, folder in stored.items() if partition[0] == period})
         if not rows.isEmpty():
             return rows
     return table.read(())
@@ -164,5 +186,4 @@ def incremental_high_water(table: Table, rows: DataFrame, keys: Sequence[str]) -
     moment = table.by_time.source
     mark = newest_partition(table).agg(F.max(moment)).first()[0]
     if mark is not None:
-        # Were only some partitions written before a stop, the next mark would pass the others.
-        merge_upsert(table, rows.where(F.col(moment) > time_literal(mark)), keys, whole=True)
+        merge_upsert(table, rows.where(F.col(moment) > time_literal(mark)), keys)

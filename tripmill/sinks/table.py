@@ -1,31 +1,32 @@
 """Tables as ordinary, optionally partitioned, Parquet folders.
 
-All data is written by Spark's own overwrite and append modes. Two small files lie beside the
-folder. ``<table>.schema`` lets an empty table be read and a table gain columns without anyone
-opening every file's footer. ``<table>.pending`` names the staged rows of a rewrite that is
+Rows that replace others are first written beside the table and then moved into place, so they are
+encoded once and a failing job changes nothing. The small file ``<table>.schema`` lets an empty table
+be read and a table gain columns without anyone opening every footer. It also notes a move that is
 under way, so that the next run can finish it. A table has one writer at a time.
+
+A replaced partition is deleted only if this process wrote it. Whatever else is replaced is kept in
+``<table>.replaced``, for its owner to restore or to clear.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import secrets
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from datetime import date
+import uuid
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill import files
+from tripmill.functions.expressions import array_literal
 from tripmill.functions.times import DateUnit, truncate_date
-from tripmill.operators.sizing import gather_by
 from tripmill.periods import TimeWindow
-from tripmill.scratch import staging_folder
-from tripmill.sources.tables import local_rows, scan_parquet
+from tripmill.sources.tables import local_rows
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The values of a table's partition columns, as text.
 Partition = tuple[str | None, ...]
 
+# The folders that this process has created, with all that is in them.
+_OWN_FOLDERS: set[str] = set()
+
 
 class SchemaConflict(ValueError):
     """Rows bring a column in another type than the table has."""
@@ -49,7 +53,12 @@ class TimePartition:
 
     def overlaps(self, value: str | None, window: TimeWindow) -> bool:
         first = window.first_day if self.unit == "day" else window.months().first
-        return value is not None and first <= date.fromisoformat(value) <= window.last_day
+        return bool(value) and calendar_day(str(first)) <= calendar_day(value) <= calendar_day(str(window.last_day))
+
+
+def calendar_day(text: str) -> tuple[int, ...]:
+    """A date as Spark spells it, in a form that can be compared. Unlike ``date`` it takes any year."""
+    return tuple(map(int, text.rsplit("-", 2)))
 
 
 @dataclass(frozen=True)
@@ -59,6 +68,7 @@ class Table:
     It is partitioned by ``by_time``, which is derived on writing, and then by ``partition_by``.
     Rows are shuffled to their partitions first, so that small partitions get one file and large
     ones many; switch ``rebalance`` off where each task holds only a few partitions anyway.
+    ``options`` go to the Parquet writer.
     """
 
     spark: SparkSession
@@ -67,26 +77,43 @@ class Table:
     by_time: TimePartition | None = None
     sort_by: Sequence[str] = ()
     rebalance: bool = True
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "path", self.path.rstrip("/"))
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """A stored table, partitioned as its folder names say."""
+        columns: list[str] = []
+        while found := files.find(spark, path, "".join(f"{name}=*/" for name in columns) + "*=*"):
+            columns.append(unquote(found[0].name.partition("=")[0]))
+        return cls(spark, path, partition_by=columns)
 
     @property
     def partition_columns(self) -> list[str]:
         return [self.by_time.name, *self.partition_by] if self.by_time else list(self.partition_by)
 
     def schema(self) -> StructType | None:
-        """The table's columns; ``None`` until it has been created, and while it is being replaced."""
-        text = files.read_text(self.spark, f"{self.path}.schema")
-        return StructType.fromJson(json.loads(text)) if text else None
+        """The table's columns; ``None`` until it has been created."""
+        state = self._state()
+        return StructType.fromJson(state) if "fields" in state else None
 
     def exists(self) -> bool:
         return self.schema() is not None
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows, or those of some partitions, in which case only their files are listed."""
+        """All rows, or those of some partitions, in which case only their files are listed.
+
+        Given some of :meth:`partitions` with their folders, the table is not listed again.
+        """
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"No table at {self.path}")
         if partitions is None:
             folders = [self.path]
+        elif isinstance(partitions, Mapping):
+            folders = list(partitions.values())
         else:
             folders = [folder for partition, folder in self.partitions().items() if partition in partitions]
         if not folders:
@@ -102,13 +129,30 @@ class Table:
         """The folder of every stored partition. An unpartitioned table is its own single partition."""
         return self._partitions_below(self.path)
 
-    def partitions_in(self, window: TimeWindow) -> set[Partition]:
-        return {partition for partition in self.partitions() if self.by_time.overlaps(partition[0], window)}
+    def file_sizes(self) -> dict[Partition, list[int]]:
+        """The sizes in bytes of each partition's data files."""
+        sizes: dict[Partition, list[int]] = {}
+        pattern = "".join(f"{name}=*/" for name in self.partition_columns) + "[^._]*.parquet"
+        for entry in files.find(self.spark, self.path, pattern):
+            steps = self._relative(entry.path.rpartition("/")[0]).split("/")[1:]
+            sizes.setdefault(tuple(map(_partition_value, steps)), []).append(entry.size)
+        return sizes
+
+    def partitions_in(self, window: TimeWindow) -> dict[Partition, str]:
+        return {name: folder for name, folder in self.partitions().items() if self.by_time.overlaps(name[0], window)}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in."""
+        return {tuple(row[0]) for row in self.with_partition(rows).select(self.partition_name()).distinct().collect()}
+
+    def partition_name(self) -> Column:
+        """A row's :data:`Partition`, as an array."""
         values = (F.nullif(F.col(name).cast("string"), F.lit("")) for name in self.partition_columns)
-        return {tuple(row) for row in self.with_partition(rows).select(*values).distinct().collect()}
+        return F.array(*values).cast("array<string>")
+
+    def holds(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row belongs in one of the partitions."""
+        return F.array_contains(array_literal(list(partitions), "array<array<string>>"), self.partition_name())
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         if self.by_time is None:
@@ -122,25 +166,21 @@ class Table:
         in older rows. A rewrite that was cut short is finished.
         """
         incoming = self.with_partition(rows).schema
-        current = self.schema()
+        current = self.recover()
         if current is None:
             self._require_empty_folder()
-            files.make_folder(self.spark, self.path)
-            self._save_schema(incoming)
-            return
-        self.recover()
-        widened = _widen(current, incoming)
-        if widened != current:
-            self._save_schema(widened)
+            if not files.exists(self.spark, self.path):
+                files.make_folder(self.spark, self.path)
+                _OWN_FOLDERS.add(self.path)
+            self._save_state(incoming.toNullable().jsonValue())
+        elif (widened := _widen(current, incoming)) != current:
+            self._save_state(widened.jsonValue())
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, schema included, and return it as stored."""
-        if not files.exists(self.spark, f"{self.path}.schema"):
+        """Replace the whole table, schema included, and return it as stored. If that fails, it keeps its rows."""
+        if self.recover() is None:
             self._require_empty_folder()
-        self._clear_pending()
-        self._save_schema(None)
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
-        self._save_schema(self.with_partition(rows).schema)
+        self._commit(self._stage(rows), [""], [], self.with_partition(rows).schema.toNullable())
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
@@ -149,49 +189,85 @@ class Table:
         append_parquet(self._writer(rows), self.path)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions for which there are rows. Each appears whole or not at all."""
-        self.prepare(rows)
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        """Replace the partitions for which there are rows."""
+        self.rewrite((), rows)
 
     def rewrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from this table, the content of their partitions.
 
-        Those of ``partitions`` that get no rows end up empty. The rows are staged before the table
-        is touched, so after a stop either nothing has changed or :meth:`recover` finishes the change.
+        Those of ``partitions`` that get no rows end up empty. After a stop either nothing has
+        changed or :meth:`recover` finishes the change.
         """
         self.prepare(rows)
-        with staging_folder(self.spark) as folder:
-            self._writer(rows).parquet(f"{folder}/rows")
-            pending = {"staged": f"{folder}/rows", "partitions": list(partitions)}
-            files.write_text(self.spark, f"{self.path}.pending", json.dumps(pending))
+        change = self._stage(rows)
+        staged = self._partitions_below(self._staged(change))
+        unfilled = set(partitions) - staged.keys()
+        emptied = [folder for name, folder in self.partitions().items() if name in unfilled] if unfilled else []
+        filled = [self._relative(folder) for folder in staged.values()]
+        self._commit(change, filled, [self._relative(folder) for folder in emptied], self.schema())
+
+    def recover(self) -> StructType | None:
+        """Finish the change that an earlier run left behind, if there is one, and return the table's columns."""
+        if pending := self._state().get("pending"):
+            log.warning("Finishing an interrupted change of %s", self.path)
             self._publish(**pending)
+        return self.schema()
+
+    def _stage(self, rows: DataFrame) -> str:
+        """Write rows beside the table, and return the name of that change."""
+        change = uuid.uuid4().hex
+        try:
+            self._writer(rows).parquet(self._staged(change))
+        except Exception:
+            self._discard_work(change)
+            raise
+        return change
+
+    def _commit(self, change: str, filled: list[str], emptied: list[str], schema: StructType) -> None:
+        pending = {"change": change, "filled": filled, "emptied": emptied, "schema": schema.jsonValue()}
+        self._save_state({**self._state(), "pending": pending})
+        self._publish(**pending)
+        _OWN_FOLDERS.update(self.path + folder for folder in filled)
+        self._discard_work(change)
+
+    def _publish(self, change: str, filled: list[str], emptied: list[str], schema: dict) -> None:
+        """Swap folders, which are named from the table's own on. Any step may have been done before."""
+        for folder in filled:
+            if files.exists(self.spark, self._staged(change) + folder):
+                self._retire(folder, change)
+                files.move(self.spark, self._staged(change) + folder, self.path + folder)
+        for folder in emptied:
+            self._retire(folder, change)
+        self._save_state(schema)
+        self.spark.catalog.refreshByPath(self.path)
+
+    def _retire(self, folder: str, change: str) -> None:
+        system, location = files.resolve(self.spark, self.path + folder)
+        if not system.exists(location):
+            return
+        if folder and not _OWN_FOLDERS.isdisjoint({self.path, self.path + folder}):
+            system.delete(location, True)
+        else:
+            files.move(self.spark, self.path + folder, f"{self.path}.replaced/{change}{folder}")
+
+    def _staged(self, change: str) -> str:
+        return f"{self.path}.staged-{change}"
 
-    def recover(self) -> None:
-        """Finish the rewrite that an earlier run left behind, if there is one."""
-        if text := files.read_text(self.spark, f"{self.path}.pending"):
-            log.warning("Finishing an interrupted rewrite of %s", self.path)
-            self._publish(**json.loads(text))
-
-    def _publish(self, staged: str, partitions: Collection[Sequence[str | None]]) -> None:
-        # The staged files are already one partition each, so copying them needs no shuffle.
-        writer = self._sorted_writer(scan_parquet(self.spark, [staged], self.schema()))
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        emptied = set(map(tuple, partitions)) - set(self._partitions_below(staged))
-        for partition, folder in self.partitions().items() if emptied else ():
-            if partition in emptied:
-                self.read(()).drop(*self.partition_columns).write.parquet(folder, mode="overwrite")
-        self._clear_pending()
+    def _discard_work(self, change: str) -> None:
+        system, location = files.resolve(self.spark, self._staged(change))
+        system.delete(location, True)
+
+    def _relative(self, partition_folder: str) -> str:
+        steps = partition_folder.split("/")
+        return "".join(f"/{step}" for step in steps[len(steps) - len(self.partition_columns) :])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self.with_partition(rows)
         if self.rebalance and self.partition_columns:
-            rows = gather_by(rows, self.partition_columns)
-        return self._sorted_writer(rows)
-
-    def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
+            rows = rows.hint("rebalance", *self.partition_columns)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_columns, *self.sort_by)
-        return rows.write.partitionBy(*self.partition_columns)
+        return rows.write.options(**self.options).partitionBy(*self.partition_columns)
 
     def _partitions_below(self, folder: str) -> dict[Partition, str]:
         depth = len(self.partition_columns)
@@ -204,12 +280,11 @@ class Table:
         if files.find(self.spark, self.path, "*"):
             raise FileExistsError(f"{self.path} holds files but is not a complete table; refusing to write there.")
 
-    def _save_schema(self, schema: StructType | None) -> None:
-        files.write_text(self.spark, f"{self.path}.schema", "" if schema is None else schema.toNullable().json())
+    def _state(self) -> dict:
+        return files.read_state(self.spark, f"{self.path}.schema")
 
-    def _clear_pending(self) -> None:
-        if files.exists(self.spark, f"{self.path}.pending"):
-            files.write_text(self.spark, f"{self.path}.pending", "")
+    def _save_state(self, state: dict) -> None:
+        files.write_state(self.spark, f"{self.path}.schema", state)
 
 
 def append_parquet(writer: DataFrameWriter, path: str) -> None:
