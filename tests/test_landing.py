@@ -7,11 +7,12 @@ from tests.helpers import at, data_files, stopped_in
 from tripmill.landing import duckdb_sql, queries, reloads
 from tripmill.landing.daily_report import DailyReport
 from tripmill.landing.quarantine import split_landing
+from tripmill.operators.columns import pad_columns
 from tripmill.periods import TimeWindow
 from tripmill.plans.landing import landed_trips
 from tripmill.services import GREEN
 from tripmill.sinks.table import Table
-from tripmill.sources.tables import read_table
+from tripmill.sources.tables import LANDING_COLUMNS, local_rows, read_table
 
 MARCH = TimeWindow.parse("2024-03-01", "2024-04-01")
 
@@ -60,8 +61,39 @@ def test_upserts_restarted_after_a_stop_give_the_same_table(spark, landing, odd_
     with stopped_in(Table, "_publish"):
         reloads.upsert_loads(table, landing)
     reloads.upsert_loads(table, landing)
-    assert_matches_sql(table.read().drop("pickup_month"), duckdb_sql.RESTATED_TRIPS, odd_dir)
-    assert len(list(reloads.pending_loads(landing, table, "last_loaded_at"))) == 1
+    assert_matches_sql(table.read().drop("pickup_day"), duckdb_sql.RESTATED_TRIPS, odd_dir)
+    reloads.apply_new_loads(landing, table, pytest.fail)
+
+
+def landed(spark, *rows):
+    """Landed rows from their file, load time, pickup time and total."""
+    schema = "source_url string, extracted_at timestamp_ntz, tpep_pickup_datetime timestamp_ntz, total_amount double"
+    given = local_rows(spark, [(file, at(load), at(pickup), total) for file, load, pickup, total in rows], schema)
+    return pad_columns(given.selectExpr("*", "'yellow' taxi_type", "1L vendorid", "1L pulocationid"), LANDING_COLUMNS)
+
+
+NEWER = [("a", "2022-05-02", "2022-01-01", 2.0), ("a", "2022-05-02", "2022-01-02", 2.0)]
+OLDER = [("a", "2022-05-01", "2022-01-01", 1.0), ("b", "2022-05-01", "2022-02-01", 1.0)]
+
+
+def test_an_older_load_that_lands_late_is_upserted_below_the_newer_and_rewrites_one_day(spark, tmp_path):
+    table = reloads.restated_trips_table(spark, str(tmp_path / "trips"))
+    reloads.upsert_loads(table, landed(spark, *NEWER))
+    before = data_files(table.path)
+    reloads.upsert_loads(table, landed(spark, *NEWER, *OLDER))
+    first, second = at("2022-05-01"), at("2022-05-02")
+    assert_rows(
+        table.read().select("total_amount", "first_loaded_at", "last_loaded_at"),
+        [(2.0, first, second), (2.0, second, second), (1.0, first, first)],
+    )
+    assert {path.parent.name for path in before - data_files(table.path)} == {"pickup_day=2022-01-01"}
+
+
+def test_an_older_load_that_lands_late_replaces_only_the_files_without_a_newer_one(spark, tmp_path):
+    table = reloads.latest_files_table(spark, str(tmp_path / "files"))
+    for rows in (NEWER, NEWER + OLDER):
+        reloads.replace_reloaded_files(table, landed(spark, *rows))
+    assert_rows(table.read().select("source_url", "total_amount"), [("a", 2.0), ("a", 2.0), ("b", 1.0)])
 
 
 def test_reloading_one_file_leaves_the_others_untouched(spark, landing, odd_dir, tmp_path):

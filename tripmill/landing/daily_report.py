@@ -29,7 +29,10 @@ from tripmill.sources.monthly import monthly_file_url, scan_months
 from tripmill.sources.seeds import read_lookup
 from tripmill.sources.tables import LANDING_COLUMNS
 
-DUPLICATE_TRIP_IDS = "SELECT count(*) FROM (SELECT trip_id FROM {rows} GROUP BY trip_id HAVING count(*) > 1)"
+# Spelled like the check of uniqueness, so that Spark runs the aggregate of both only once.
+DUPLICATE_TRIP_IDS = """
+SELECT count(*) FROM (SELECT trip_id FROM {rows} WHERE trip_id IS NOT NULL GROUP BY trip_id HAVING count(*) > 1)
+"""
 
 
 def declared_checks() -> dict[str, list[Check]]:
@@ -92,10 +95,12 @@ class DailyReport:
         payments = read_lookup(self.spark, source, "payment_lookup")
         self.ingest(source, window, extracted_at, services)
         months = {month.isoformat() for month in window.months()}
-        landed = self.landing.read({partition for partition in self.landing.partitions() if partition[0] in months})
-        self.stage(landed, payments, window)
-        self.publish(window)
-        return check_assets(payments, self.staging.read_window(window), self.report.read_window(window.whole_days()))
+        landed = {name: folder for name, folder in self.landing.partitions().items() if name[0] in months}
+        self.stage(self.landing.read(landed), payments, window)
+        days = window.whole_days()
+        staged = self.staging.read_window(days)
+        self.publish(window, staged)
+        return check_assets(payments, staged.where(window.covers("pickup_datetime")), self.report.read_window(days))
 
     def ingest(
         self, source: str, window: TimeWindow, extracted_at: datetime, services: Sequence[Service] = METERED
@@ -116,7 +121,10 @@ class DailyReport:
             "pickup_month": truncate_date(models.landed_time("pickup_datetime"), "month"),
             "load_id": F.lit(f"{extracted_at:%Y%m%dT%H%M%S%f}"),
         }
-        self.landing.overwrite_partitions(rows.withColumns(partition))
+        # Every task holds a few pickups of other months. Gathered, they make a file per month, not per task.
+        rows, at_home = rows.withColumns(partition), window.months().covers("pickup_month").eqNullSafe(True)
+        strays = rows.where(~at_home).hint("rebalance", "pickup_month")
+        self.landing.overwrite_partitions(rows.where(at_home).unionByName(strays))
 
     def stage(self, landing: DataFrame, payments: DataFrame, window: TimeWindow) -> None:
         """Replace the window in the staging table with its trips in ``landing``."""

@@ -2,38 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import time_literal
+from tripmill import files
 from tripmill.operators.columns import filter_not_null
 from tripmill.operators.dedup import dedup_keep_first
 from tripmill.operators.sizing import broadcast_if_small
 from tripmill.plans.landing import MEASURES, REQUIRED, landed_trips
 from tripmill.scratch import stored
-from tripmill.sinks.merges import delete_insert, merge_upsert
+from tripmill.sinks.merges import delete_insert, merge
 from tripmill.sinks.table import Table, TimePartition
 
 RESTATED_KEY = ("taxi_type", "vendor_id", "pickup_datetime", "pickup_location_id")
 RESTATED_VALUES = ("dropoff_datetime", "payment_type", "fare_amount", "total_amount")
 
 
-def pending_loads(landing: DataFrame, table: Table, loaded_at: str) -> Iterator[DataFrame]:
-    """The loads that ``table`` still needs, oldest first. Only their times, one per landing run, are collected.
+def apply_new_loads(landing: DataFrame, table: Table, apply: Callable[[DataFrame], None]) -> None:
+    """Call ``apply`` with each load that ``table`` has not had, oldest first, however late it has landed.
 
-    They begin with the latest one in its column ``loaded_at``, which a stop may have left half applied.
+    ``<table>.loads`` lists the time and the row count of every applied load, one entry per landing
+    run. A load that has grown since, or that a stop interrupted, is applied again.
     """
-    if table.partitions() and (latest := table.read().agg(F.max(loaded_at)).first()[0]):
-        landing = landing.where(F.col("extracted_at") >= time_literal(latest))
-    for (extracted_at,) in sorted(landing.select("extracted_at").distinct().collect()):
-        yield landing.where(F.col("extracted_at") == time_literal(extracted_at))
+    record = f"{table.path}.loads"
+    applied = files.read_state(table.spark, record) if table.partitions() else {}
+    loads = landing.groupBy("extracted_at").count().select(F.col("extracted_at").cast("string"), "count")
+    for load_time, row_count in sorted(loads.collect()):
+        if applied.get(load_time) != row_count:
+            apply(landing.where(F.col("extracted_at") == F.lit(load_time).cast("timestamp_ntz")))
+            applied[load_time] = row_count
+            files.write_state(table.spark, record, applied)
 
 
 def restated_trips_table(spark: SparkSession, path: str) -> Table:
-    """A table with one row per trip, for :func:`upsert_loads`."""
-    return Table(spark, path, by_time=TimePartition("pickup_month", "pickup_datetime", "month"))
+    """A table with one row per trip, for :func:`upsert_loads`. A stray pickup costs the rewrite of one day."""
+    return Table(spark, path, by_time=TimePartition("pickup_day", "pickup_datetime", "day"))
 
 
 def restated_trips(load: DataFrame) -> DataFrame:
@@ -54,10 +59,18 @@ def restated_trips(load: DataFrame) -> DataFrame:
 
 
 def upsert_loads(table: Table, landing: DataFrame) -> None:
-    """Merge each new load in turn: restated trips get its values, new ones are inserted, others stay."""
+    """Merge each new load in turn: trips get its values unless a later load stated them, and new ones are inserted."""
+
+    def combine(known: DataFrame, arrived: DataFrame) -> DataFrame:
+        both = known.withColumn("arrived", F.lit(False)).unionByName(arrived.withColumn("arrived", F.lit(True)))
+        trips = both.groupBy(*RESTATED_KEY).agg(
+            F.max(F.struct("last_loaded_at", "arrived", *RESTATED_VALUES)).alias("latest"),
+            F.min("first_loaded_at").alias("first_loaded_at"),
+        )
+        return trips.select(*RESTATED_KEY, "first_loaded_at", "latest.*").drop("arrived")
+
     table.prepare(restated_trips(landing))
-    for load in pending_loads(landing, table, "last_loaded_at"):
-        merge_upsert(table, restated_trips(load), RESTATED_KEY, keep=["first_loaded_at"])
+    apply_new_loads(landing, table, lambda load: merge(table, restated_trips(load), combine))
 
 
 def latest_files_table(spark: SparkSession, path: str) -> Table:
@@ -66,15 +79,24 @@ def latest_files_table(spark: SparkSession, path: str) -> Table:
 
 
 def replace_reloaded_files(table: Table, landing: DataFrame) -> None:
-    """Apply each new load in turn: its files' stored rows give way to its own, and no other file is touched."""
+    """Apply each new load in turn: its files' stored rows give way to its own, unless they are later.
+
+    No other file is touched.
+    """
 
     def keyed(rows: DataFrame) -> DataFrame:
         # A URL may be too long for a folder name, and some file systems ignore its case.
         return landed_trips(rows).withColumn("source_key", F.md5("source_url"))
 
+    def apply(load: DataFrame) -> None:
+        rows = keyed(load)
+        versions = table.read(table.partitions_of(rows)).select("source_key", "extracted_at")
+        later = versions.where(F.col("extracted_at") > load.agg(F.max("extracted_at")).scalar())
+        superseded = [key for (key,) in table.partitions_of(later)]
+        delete_insert(table, rows.where(~F.col("source_key").isin(superseded)), ["source_key"])
+
     table.prepare(keyed(landing))
-    for load in pending_loads(landing, table, "extracted_at"):
-        delete_insert(table, keyed(load), ["source_key"])
+    apply_new_loads(landing, table, apply)
 
 
 def reload_diff(landing: DataFrame) -> DataFrame:
