@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_rows
 from tests.helpers import at
 from tripmill.scratch import shared_folder
-from tripmill.sinks.database import DatabaseTable, database_url
+from tripmill.sinks.database import DatabaseTable, KeyedTable, database_url
 
 SCHEMA = "id bigint, moment timestamp_ntz, note string, fare double"
 ROWS = [(-5, at("2024-03-10 02:30:00.125"), " é ", 1.5), (0, None, None, None), (10**15, at("1970-01-01"), "", -2.0)]
@@ -56,6 +56,25 @@ def test_repeated_tasks_leave_no_repeated_rows(target, frame, first_write_runs_t
     assert_rows(target.read(), ROWS)
 
 
+def test_a_replaced_table_has_an_index_on_its_key(target, frame):
+    target.replace(frame(SCHEMA, *ROWS))
+    with target._statement() as statement:
+        indexes = statement.getConnection().getMetaData().getIndexInfo(None, None, target.name.upper(), False, True)
+        assert indexes.next() and indexes.getString("COLUMN_NAME") == "id"
+
+
+def test_an_upsert_leaves_one_row_per_key_however_often_it_or_its_tasks_run(spark, frame):
+    table, keys = KeyedTable(spark, database_url(spark), f"t_{uuid.uuid4().hex}"), ["hour", "zone"]
+    schema, noon = "hour timestamp_ntz, zone bigint, total double", at("2024-03-10 12:00")
+    batch = frame(schema, (noon, 1, None), (noon, 4, 4.0))
+    table.create_if_absent(batch.schema, keys)
+    table.upsert(frame(schema, *((noon, zone, 1.0) for zone in (1, 2, 3))), keys)
+    for _ in range(2):
+        table.create_if_absent(batch.schema, keys)
+        table.upsert(batch.union(batch), keys, removed=frame(schema, (noon, 2, 1.0)))
+        assert_rows(table.read(), [(noon, 1, None), (noon, 3, 1.0), (noon, 4, 4.0)])
+
+
 @pytest.mark.parametrize("resource", [database_url, shared_folder])
 def test_a_cluster_never_falls_back_to_something_local(resource):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

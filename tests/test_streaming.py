@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.helpers import at, green_trip, raw_trips, ride
+from tests.helpers import at, data_files, green_trip, raw_trips, ride
 from tests.odd_tables import write_table
-from tripmill.sinks.database import DatabaseTable, database_url
+from tripmill.session import with_shuffle_partitions
+from tripmill.sinks.database import DatabaseTable, KeyedTable, database_url
 from tripmill.sources.tables import SCHEMAS, read_table
 from tripmill.streaming import delivery, duckdb_sql, lateness, live_report, queries, windows
 from tripmill.streaming.messages import GREEN_TRIPS, RIDES
@@ -70,11 +72,12 @@ def check_in_instalments(odd_dir, tmp_path, folder):
     [
         (windows.hourly_zone_revenue, "rides", duckdb_sql.HOURLY_ZONE_REVENUE),
         (lateness.late_ride_audit, "rides", duckdb_sql.HOURLY_LATENESS),
-        (delivery.dedup_rides, "rides", duckdb_sql.DISTINCT_RIDES),
+        (partial(delivery.dedup_rides, compact_every=2), "rides", duckdb_sql.DISTINCT_RIDES),
         (windows.zone_sessions, "green_trips", duckdb_sql.ZONE_SESSIONS),
         (windows.long_trip_counter, "green_trips", duckdb_sql.LONG_TRIP_COUNTS),
+        (windows.hourly_tips, "green_trips", duckdb_sql.HOURLY_TIPS),
     ],
-    ids=["revenue", "lateness", "dedup", "sessions", "counter"],
+    ids=["revenue", "lateness", "dedup", "sessions", "counter", "tips"],
 )
 def test_restarts_and_replays_do_not_matter(request, check_in_instalments, folder, job, topic, sql):
     check_in_instalments(lambda: job(request.getfixturevalue(topic), folder), sql)
@@ -85,6 +88,22 @@ def test_the_database_gets_each_ride_once(spark, check_in_instalments, rides, fo
     check_in_instalments(lambda: delivery.rides_pass_through(rides, target, folder), duckdb_sql.WELL_FORMED_RIDES)
 
 
+def test_borough_revenue_survives_restarts(spark, check_in_instalments, rides, green_trips, odd_dir, folder):
+    zones = read_table(spark, odd_dir, "taxi_zone_lookup")
+    job = partial(windows.borough_revenue, rides, green_trips, zones, folder)
+    check_in_instalments(job, duckdb_sql.HOURLY_BOROUGH_REVENUE)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [(windows.hourly_tips, duckdb_sql.HOURLY_TIPS), (windows.zone_sessions, duckdb_sql.ZONE_SESSIONS)],
+    ids=["tips", "sessions"],
+)
+def test_windows_in_a_database_survive_restarts(spark, check_in_instalments, green_trips, folder, job, sql):
+    target = KeyedTable(spark, database_url(spark), f"t_{uuid.uuid4().hex}")
+    check_in_instalments(lambda: job(green_trips, folder, target), sql)
+
+
 def test_dead_letters_are_appended_once(check_in_instalments, rides, green_trips, folder):
     check_in_instalments(lambda: delivery.dead_letters(rides, green_trips, folder), duckdb_sql.DEAD_LETTERS)
 
@@ -110,6 +129,16 @@ def test_a_late_trip_joins_two_sessions_across_midnight(green_trips, send, folde
     )
 
 
+def test_absurd_clocks_neither_stop_the_sessions_nor_rewrite_other_days(green_trips, send, folder):
+    send(green_trips, *map(green_trip, ["9999-12-31 23:59:59", "2025-10-01 12:00", "2025-10-02 12:00"]))
+    windows.zone_sessions(green_trips, folder).catch_up()
+    before = data_files(f"{folder}/result")
+    send(green_trips, green_trip("2001-01-01"), green_trip("2025-10-02 12:05"))
+    sessions = windows.zone_sessions(green_trips, folder).catch_up()
+    assert_rows(sessions.select(F.year("session_end"), "num_trips"), [(2001, 1), (2025, 1), (2025, 2), (10000, 1)])
+    assert {path.parent.name for path in before - data_files(f"{folder}/result")} == {"end_day=2025-10-02"}
+
+
 def test_one_batch_of_the_watermarked_job_gives_every_closed_hour(spark, data_dir):
     closed = queries.stream_watermarked_zone_revenue(spark, data_dir)
     assert_matches_sql(closed, duckdb_sql.CLOSED_HOURLY_ZONE_REVENUE, data_dir)
@@ -140,12 +169,11 @@ def test_a_batch_without_usable_messages_gives_an_empty_result(rides, send, fold
     assert job(rides, folder).catch_up().isEmpty()
 
 
-def test_window_state_is_not_split_as_finely_as_a_batch_shuffle(spark, configure, rides, send, folder):
-    configure("spark.sql.shuffle.partitions", "2000")
+def test_a_job_can_split_its_state_its_own_way(spark, rides, send, folder):
     send(rides, ride("2025-11-14 10:30"))
-    windows.hourly_zone_revenue(rides, folder).catch_up()
-    assert len(list(Path(folder).glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    windows.hourly_zone_revenue(FolderTopic(with_shuffle_partitions(spark, 3), rides.path), folder).catch_up()
+    assert len(list(Path(folder).glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_running_job_picks_up_new_messages(green_trips, send, folder):
@@ -157,6 +185,10 @@ def test_a_running_job_picks_up_new_messages(green_trips, send, folder):
         send(green_trips, green_trip("2025-10-01", trip_distance=5.0), green_trip("2025-10-01", trip_distance=5.1))
         query.processAllAvailable()
         assert job.result().first() == (2, 1)
+        send(green_trips, green_trip("2025-10-01", trip_distance=9.0))
+        while query.isActive and (counts := job.result().first()) != (3, 2):
+            assert counts == (2, 1)
+        assert query.exception() is None
     finally:
         query.stop()
 

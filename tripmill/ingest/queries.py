@@ -5,7 +5,6 @@ They load into a new folder that lasts until the application ends, and return wh
 
 from __future__ import annotations
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from tripmill.ingest.lake_loads import RawStore
 from tripmill.ingest.merge_load import MergeLoad
 from tripmill.operators.columns import cast_columns, pad_columns, union_all, union_ragged
 from tripmill.periods import MonthRange
-from tripmill.scratch import session_folder
+from tripmill.scratch import session_folder, stored
 from tripmill.services import FHV, GREEN, METERED, YELLOW, Service
 from tripmill.sinks.database import DatabaseTable, database_url
 from tripmill.sources.csv_archive import open_archive
@@ -66,11 +65,11 @@ def _fhv_conversion(spark: SparkSession) -> Conversion:
     return Conversion(spark, session_folder(spark, "conversion"), FHV, tolerant=True)
 
 
-def yellow_csv_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the intact yellow CSV files into a database table, and read it back."""
-    target = DatabaseTable(spark, database_url(spark), f"yellow_trips_{uuid.uuid4().hex}", key="line_id")
+def yellow_csv_to_database(spark: SparkSession, data_dir: str, table: str = "loaded_yellow_trips") -> DataFrame:
+    """Replace a database table with the intact yellow CSV files, and read it back."""
+    target = DatabaseTable(spark, database_url(spark), table, key="line_id")
     load_csv_into_database(open_archive(spark, data_dir), YELLOW, target)
-    return target.read().drop("line_id")
+    return stored(target.read().drop("line_id"))
 
 
 def yellow_monthly_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,30 @@
 """Tables in a relational database, written over JDBC.
 
 Spark's JDBC writer delivers at least once: a task that commits and then loses its executor runs
-again. Every row therefore carries a unique integer key, by which repeats are found and repaired.
+again. Every row therefore carries a unique key, by which repeats are found and repaired.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import threading
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import KW_ONLY, dataclass, field, replace
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tripmill.scratch import session_folder
 from tripmill.sources.tables import local_rows
 
 URL_SETTING = "spark.tripmill.jdbc.url"
 
+_CHOOSING_DATABASE = threading.Lock()
+
 
 def database_url(spark: SparkSession) -> str:
     """The database named by ``spark.tripmill.jdbc.url``.
@@ -29,19 +32,19 @@ def database_url(spark: SparkSession) -> str:
     A session that runs in a single process may leave it unset and gets an embedded Derby database
     that lasts as long as the application. Executors elsewhere could not reach that one.
     """
-    if configured := spark.conf.get(URL_SETTING, None):
-        return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
-    folder = urlparse(session_folder(spark, "database")).path
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    spark.conf.set(URL_SETTING, f"jdbc:derby:{folder}/trips;create=true")
-    return spark.conf.get(URL_SETTING)
+    with _CHOOSING_DATABASE:
+        if not spark.conf.get(URL_SETTING, None):
+            if spark.sparkContext.master.partition("[")[0] != "local":
+                raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
+            folder = urlparse(session_folder(spark, "database")).path
+            spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+            spark.conf.set(URL_SETTING, f"jdbc:derby:{folder}/trips;create=true")
+        return spark.conf.get(URL_SETTING)
 
 
 @dataclass(frozen=True)
-class DatabaseTable:
-    """A table with the unique integer column ``key``.
+class JdbcTable:
+    """A table called ``name`` in the database at ``url``.
 
     ``properties`` go to every connection, for example a user and a password. ``connections``
     bounds how many tasks use the database at once; ``batch_rows`` how many rows one insert sends.
@@ -50,23 +53,84 @@ class DatabaseTable:
     spark: SparkSession
     url: str = field(repr=False)
     name: str
-    key: str
+    _: KW_ONLY
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_rows: int = 10_000
 
-    def create_if_absent(self, schema: StructType) -> None:
-        """Create the table, empty, with an index on the key so that :meth:`append` needn't scan it."""
+    def clear(self) -> None:
+        """Delete all rows, if the table exists."""
         if self._exists():
-            return
-        self._write(local_rows(self.spark, [], schema), "errorifexists")
-        index = f"{self.name.rpartition('.')[2]}_key"
+            self._transact(f"DELETE FROM {self.name}")
+
+    @property
+    def _dialect(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _quoted(self, *columns: str) -> str:
+        return ", ".join(map(self._dialect.quoteIdentifier, columns))
+
+    def _index_on(self, *columns: str) -> str:
+        return f"CREATE INDEX {self.name.rpartition('.')[2]}_key ON {self.name} ({self._quoted(*columns)})"
+
+    def _options(self) -> dict[str, str | int]:
+        return {**self.properties, "url": self.url, "numPartitions": self.connections, "preferTimestampNTZ": "true"}
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(**self._options(), fetchsize=self.batch_rows)
+
+    def _insert(self, rows: DataFrame, keys: Sequence[str], mode: str) -> None:
+        # A shuffle rather than Spark's coalesce, which would also confine the work before it to a few tasks.
+        writer = rows.repartition(self.connections, *keys).write.format("jdbc").mode(mode)
+        writer.options(**self._options(), dbtable=self.name, batchsize=self.batch_rows).save()
+
+    def _exists(self) -> bool:
+        """Asked as Spark asks it, in the one way that every database understands."""
+        with self._statement() as statement:
+            try:
+                statement.executeQuery(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+        return True
+
+    def _transact(self, *updates: str) -> None:
+        """Run all of the statements or none."""
         with self._statement() as statement:
-            statement.executeUpdate(f"CREATE INDEX {index} ON {self.name} ({self._quoted_key})")
+            connection = statement.getConnection()
+            connection.setAutoCommit(False)
+            try:
+                for update in updates:
+                    statement.executeUpdate(update)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    @contextmanager
+    def _statement(self) -> Iterator[JavaObject]:
+        """A statement on a connection that Spark opens, so that jars given with ``--jars`` are found."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": self.name})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        connect = self._dialect.createConnectionFactory(options)
+        with closing(connect.apply(-1)) as connection, closing(connection.createStatement()) as statement:
+            yield statement
+
+
+@dataclass(frozen=True)
+class DatabaseTable(JdbcTable):
+    """A table that is loaded or appended to, with the unique and indexed integer column ``key``."""
+
+    key: str
+
+    def create_if_absent(self, schema: StructType) -> None:
+        if not self._exists():
+            self._write(local_rows(self.spark, [], schema), "errorifexists")
+            self._transact(self._index_on(self.key))
 
     def replace(self, rows: DataFrame) -> None:
-        """Create the table anew, with the columns of ``rows``, and insert them."""
+        """Create the table anew, with the columns of ``rows``, insert them, and only then build the index."""
         self._write(rows, "overwrite")
+        self._transact(self._index_on(self.key))
         if self._delete_repeats("1 = 1"):
             self.append(rows)
 
@@ -75,7 +139,7 @@ class DatabaseTable:
         low, high = rows.agg(F.min(self.key), F.max(self.key)).first()
         if low is None:
             return
-        in_batch = f"{self._quoted_key} BETWEEN {low} AND {high}"
+        in_batch = f"{self._quoted(self.key)} BETWEEN {low} AND {high}"
         while True:
             stored = self._read(in_batch) if self._key_range(in_batch) else None
             missing = rows if stored is None else rows.join(stored.select(self.key), self.key, "left_anti")
@@ -87,38 +151,16 @@ class DatabaseTable:
         """The whole table, read in parallel by ranges of the key."""
         return self._read("1 = 1")
 
-    @property
-    def _quoted_key(self) -> str:
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(self.key)
-
-    def _options(self) -> dict[str, str | int]:
-        return {**self.properties, "url": self.url, "numPartitions": self.connections, "preferTimestampNTZ": "true"}
-
     def _write(self, rows: DataFrame, mode: str) -> None:
-        # A shuffle rather than Spark's coalesce, which would also confine the work before it to a few tasks.
-        writer = rows.repartition(self.connections, self.key).write.format("jdbc").mode(mode)
-        writer.options(**self._options(), dbtable=self.name, batchsize=self.batch_rows).save()
+        self._insert(rows, [self.key], mode)
 
     def _read(self, condition: str) -> DataFrame:
         low, high = self._key_range(condition) or (0, self.connections)
-        return (
-            self.spark.read.format("jdbc")
-            .options(**self._options(), fetchsize=self.batch_rows)
-            .options(partitionColumn=self.key, lowerBound=low, upperBound=high)
-            .load(dbtable=f"(SELECT * FROM {self.name} WHERE {condition}) chosen")
-        )
-
-    def _exists(self) -> bool:
-        """Asked as Spark asks it, in the one way that every database understands."""
-        with self._statement() as statement:
-            try:
-                statement.executeQuery(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
-            except Py4JJavaError:
-                return False
-        return True
+        reader = self._reader().options(partitionColumn=self.key, lowerBound=low, upperBound=high)
+        return reader.load(dbtable=f"(SELECT * FROM {self.name} WHERE {condition}) chosen")
 
     def _key_range(self, condition: str) -> tuple[int, int] | None:
-        key = self._quoted_key
+        key = self._quoted(self.key)
         with self._statement() as statement:
             found = statement.executeQuery(f"SELECT MIN({key}), MAX({key}) FROM {self.name} WHERE {condition}")
             found.next()
@@ -127,7 +169,7 @@ class DatabaseTable:
 
     def _delete_repeats(self, condition: str) -> bool:
         """Delete all rows of the keys that are stored more than once, and say whether there were any."""
-        key = self._quoted_key
+        key = self._quoted(self.key)
         repeated = f"SELECT {key} FROM {self.name} WHERE {condition} GROUP BY {key} HAVING COUNT(*) > 1"
         with self._statement() as statement:
             if not statement.executeQuery(repeated).next():
@@ -135,12 +177,53 @@ class DatabaseTable:
             statement.executeUpdate(f"DELETE FROM {self.name} WHERE {key} IN ({repeated})")
             return True
 
-    @contextmanager
-    def _statement(self) -> Iterator[JavaObject]:
-        """A statement on a connection that Spark opens, so that jars given with ``--jars`` are found."""
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": self.name})
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        connect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options)
-        with closing(connect.apply(-1)) as connection, closing(connection.createStatement()) as statement:
-            yield statement
+
+@dataclass(frozen=True)
+class KeyedTable(JdbcTable):
+    """A table of totals that is kept current by its primary key.
+
+    Executors insert each batch into a second table, ``<name>_batch``, and one transaction then moves
+    it over. Readers never see half a batch, and only SQL that every database speaks is needed.
+    """
+
+    def create_if_absent(self, schema: StructType, keys: Sequence[str]) -> None:
+        columns = ", ".join(
+            f"{self._quoted(column.name)} {self._type_of(column)}{' NOT NULL' if column.name in keys else ''}"
+            for column in schema
+        )
+        batch = self._batch
+        if not self._exists():
+            self._transact(f"CREATE TABLE {self.name} ({columns}, PRIMARY KEY ({self._quoted(*keys)}))")
+        if not batch._exists():
+            create = f"CREATE TABLE {batch.name} ({columns}, {self._quoted('stays')} INTEGER)"
+            self._transact(create, batch._index_on(*keys))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None) -> None:
+        """Delete the keys of ``removed``, and replace or insert ``rows``. Doing so twice changes nothing."""
+        batch, changes = self._batch, rows.withColumn("stays", F.lit(1))
+        if removed is not None:
+            changes = changes.unionByName(removed.withColumn("stays", F.lit(0)))
+        batch.clear()
+        batch._insert(changes, keys, "append")
+        values = [name for name in rows.columns if name not in keys]
+        same_key = " AND ".join(f"sent.{key} = {self.name}.{key}" for key in map(self._quoted, keys))
+        # Grouping folds the copies that a repeated task has inserted.
+        folded = ", ".join([self._quoted(*keys), *(f"MAX({self._quoted(name)})" for name in values)])
+        self._transact(
+            f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {batch.name} sent WHERE {same_key})",
+            f"INSERT INTO {self.name} ({self._quoted(*keys, *values)}) SELECT {folded} FROM {batch.name} "
+            f"WHERE {self._quoted('stays')} = 1 GROUP BY {self._quoted(*keys)}",
+        )
+
+    def read(self) -> DataFrame:
+        """The whole table. It has a row per window and key, not per message, so one connection streams it."""
+        return self._reader().load(dbtable=self.name)
+
+    @property
+    def _batch(self) -> KeyedTable:
+        return replace(self, name=f"{self.name}_batch")
+
+    def _type_of(self, column: StructField) -> str:
+        sql = self.spark._jvm.org.apache.spark.sql
+        data_type = sql.types.DataType.fromJson(column.dataType.json())
+        return sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(data_type, self._dialect).databaseTypeDefinition()

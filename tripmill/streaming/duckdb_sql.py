@@ -137,3 +137,18 @@ LEFT JOIN taxi_zone_lookup ON locationid = pulocationid GROUP BY ALL
 """
 
 REPORT_OF_ALL_DAYS = f"WITH {LANDED}, staged AS ({staged_of('true')}), {REPORT} SELECT * FROM report"
+
+WINDOW_RESULTS = f"""
+SELECT result_table, window_start, session_end, pulocationid, num_trips, total_revenue, total_tip_amount
+FROM (
+    SELECT 'processed_events_aggregated' AS result_table, * FROM ({HOURLY_ZONE_REVENUE})
+    UNION ALL BY NAME
+    SELECT 'green_trip_window_5min' AS result_table, * FROM ({FIVE_MINUTE_ZONE_COUNTS})
+    UNION ALL BY NAME
+    SELECT 'green_trip_tips_hourly' AS result_table, * FROM ({HOURLY_TIPS})
+    UNION ALL BY NAME
+    SELECT 'green_trip_sessions_5min' AS result_table, session_start AS window_start,
+        least(session_end, TIMESTAMP '9999-12-31 23:59:59') AS session_end, pulocationid, num_trips
+    FROM ({ZONE_SESSIONS})
+)
+"""

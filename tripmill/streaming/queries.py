@@ -5,15 +5,16 @@ Each reads its input to the end, stops, and returns the result, which lasts unti
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.scratch import session_folder
+from tripmill.concurrency import together
+from tripmill.operators.columns import union_ragged
+from tripmill.scratch import session_folder, stored
 from tripmill.services import GREEN
-from tripmill.sinks.database import DatabaseTable, database_url
+from tripmill.sinks.database import DatabaseTable, KeyedTable, database_url
 from tripmill.sources.seeds import read_lookup
 from tripmill.sources.tables import SCHEMAS, read_table, table_path
 from tripmill.streaming import delivery, lateness, live_report, windows
@@ -49,10 +50,29 @@ def publish_yellow_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, RIDES)
 
 
-def stream_rides_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the rides and append each to a database table."""
-    target = DatabaseTable(spark, database_url(spark), f"rides_{uuid.uuid4().hex}", key="msg_offset")
-    return delivery.rides_pass_through(_rides(spark, data_dir), target, _new_folder(spark)).catch_up()
+def stream_rides_pass_through(spark: SparkSession, data_dir: str, table: str = "replayed_rides") -> DataFrame:
+    """Empty a database table, then decode the rides and append each to it."""
+    target = DatabaseTable(spark, database_url(spark), table, key="msg_offset")
+    job = delivery.rides_pass_through(_rides(spark, data_dir), target, _new_folder(spark))
+    target.clear()
+    return stored(job.catch_up())
+
+
+def stream_windows_to_database(spark: SparkSession, data_dir: str, prefix: str = "replayed_") -> DataFrame:
+    """Empty four database tables, keep the results of the window jobs in them, and return them together."""
+
+    def emptied(name: str) -> KeyedTable:
+        table = KeyedTable(spark, database_url(spark), prefix + name)
+        table.clear()
+        return table
+
+    topics = _rides(spark, data_dir), _green_trips(spark, data_dir)
+    jobs = windows.windows_to_database(*topics, _new_folder(spark), emptied)
+    results = together(spark, *(job.catch_up for job in jobs.values()))
+    united = union_ragged(rows.withColumn("result_table", F.lit(name)) for name, rows in zip(jobs, results))
+    window_start = F.coalesce("window_start", "session_start").alias("window_start")
+    measures = ("num_trips", "total_revenue", "total_tip_amount")
+    return stored(united.select("result_table", window_start, "session_end", "pulocationid", *measures))
 
 
 def stream_hourly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
