@@ -43,3 +43,14 @@ def test_the_live_report_follows_the_landing_table_of_the_scheduled_job(spark, r
     assert run("stream landing-to-report {out}/daily/landing {data} {out}/live --once --files-per-batch 8") == 0
     live = spark.read.parquet(f"{tmp_path}/live/result").where("pickup_month = '2024-03-01'")
     assert live.count() == spark.read.parquet(f"{tmp_path}/daily/report").count() > 0
+
+
+def test_csv_files_become_a_warehouse_that_answers_sql(run, tmp_path, capsys):
+    write_csv(tmp_path / "csv", "green_tripdata_2020-01.csv.gz", "VendorID,total_amount", "1,10.5", "2.0,20", "2,20")
+    run("build-from-csv {out}/csv {out}/warehouse --first 2020-01 --lookups {data} --target from_csv")
+    capsys.readouterr()
+    total = "SELECT sum(revenue_monthly_total_amount) FROM from_csv.fct_monthly_zone_revenue"
+    staged = "SELECT sum(total_amount) FROM from_csv.stg_green_tripdata"
+    assert cli.main(["sql", f"{tmp_path}/warehouse", f"{total} UNION {staged}", "--targets", "from_csv"]) == 0
+    assert {"30.500", "50.500"} <= set(capsys.readouterr().out.replace("|", " ").split())
+    assert run("compact {out}/warehouse/from_csv/fct_trips") == 0

@@ -1,8 +1,11 @@
 """The loads when they are repeated, stopped or given broken files. The damaged lines are made up."""
 
+import math
 import uuid
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_rows
@@ -13,11 +16,13 @@ from tripmill.ingest.conversion import Conversion
 from tripmill.ingest.database_load import load_csv_into_database
 from tripmill.ingest.lake_loads import RawStore
 from tripmill.ingest.merge_load import MergeLoad
+from tripmill.ingest.parquet_load import load_monthly_files
 from tripmill.periods import MonthRange
 from tripmill.services import FHV, GREEN, YELLOW
 from tripmill.sinks.database import DatabaseTable, database_url
 from tripmill.sinks.table import Table
 from tripmill.sources.csv_archive import NoUsableFiles, open_archive
+from tripmill.warehouse.build import Sources
 
 FIRST_MONTHS = MonthRange.in_year(2020, 1, 4)
 JAN, FEB, MAR, APR = FIRST_MONTHS
@@ -111,3 +116,19 @@ def test_damaged_pages_are_listed_and_a_new_run_replaces_the_old(spark, frame, t
         assert_rows(load.run(pages).select("page_no", "record_no", "vendor_id"), [(3, 1, 2)])
     assert_rows(load.damaged_pages.read(), [(1,)])
     assert "1 damaged page(s)" in caplog.text
+
+
+def test_drifting_files_lose_no_row_report_their_nulls_and_feed_the_warehouse(spark, odd_dir, tmp_path):
+    contents = {
+        "yellow_tripdata_2020-01": {"vendorid": [1, 2, 3, 4, 5], "passenger_count": [2.0, math.nan, 1.5, 1e30, None]},
+        "yellow_tripdata_2020-02": {"VENDORID": pa.array([6], pa.int32()), "PASSENGER_COUNT": ["many"]},
+        "green_tripdata_2020-01": {"VendorID": [7]},
+    }
+    for name, columns in contents.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    _, report = load_monthly_files(spark, str(tmp_path), f"{tmp_path}/raw", YELLOW)
+    load_monthly_files(spark, str(tmp_path), f"{tmp_path}/raw", GREEN)
+    assert_rows(report, [(JAN, "passenger_count", 3), (FEB, "passenger_count", 1)])
+    for folder in (str(tmp_path), f"{tmp_path}/raw"):
+        fact = Sources.read(spark, folder, lookups=odd_dir).fact()
+        assert_rows(fact.select("vendor_id", "passenger_count"), [(1, 2), *((vendor, None) for vendor in range(2, 8))])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
 from tests.helpers import at, data_files
 from tests.odd_tables import write_table
+from tripmill.plans import revenue
 from tripmill.plans.dimensions import dim_zones
 from tripmill.quality.contracts import ContractViolation
 from tripmill.services import YELLOW
@@ -17,6 +18,7 @@ from tripmill.sinks.table import NULL_PARTITION
 from tripmill.sources.tables import filed_before, read_table
 from tripmill.warehouse import duckdb_sql, layout, queries
 from tripmill.warehouse.build import BrokenLookup, MonthlyRevenue, Sources, Warehouse
+from tripmill.warehouse.scan_costs import Scan, compare_scans
 
 
 @pytest.fixture
@@ -42,6 +44,22 @@ def test_a_development_build_stays_apart_from_production(spark, sources, odd_dir
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/prod/{model}").drop("pickup_month"), sql, odd_dir)
 
 
+def test_analysts_query_the_published_models_by_name(spark, sources, odd_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "analysts")
+    warehouse.update_fact(replace(sources, raw=filed_before(sources.raw, date(2019, 2, 1))))
+    warehouse.publish()
+    fact = warehouse.build(sources)["fct_trips"]
+    assert spark.table("analysts.fct_trips").count() == fact.count()
+    for _ in range(2):
+        warehouse.publish(odd_dir)
+        assert spark.sql("SHOW TABLES IN analysts").where("NOT isTemporary").count() == 9
+    monthly = spark.sql("SELECT * FROM analysts.fct_monthly_zone_revenue")
+    assert_matches_sql(revenue.zone_revenue_ranking(monthly, 2020, "Green"), duckdb_sql.ZONE_REVENUE_RANKING, odd_dir)
+    october = revenue.monthly_trip_total(monthly, date(2019, 10, 1), "Green")
+    assert_matches_sql(october, duckdb_sql.MONTHLY_TRIP_TOTAL, odd_dir)
+    assert_matches_sql(spark.table("analysts.stg_green_tripdata"), duckdb_sql.STG_GREEN_TRIPS, odd_dir)
+
+
 def test_a_fact_that_breaks_its_contract_is_not_written(spark, sources, tmp_path):
     numbered_zones = sources.zone_lookup.withColumn("zone", F.col("locationid"))
     with pytest.raises(ContractViolation, match="pickup_zone is bigint"):
@@ -107,11 +125,33 @@ def test_scans_shrink_with_fewer_columns_and_with_partitions(spark, sample_dir):
     in_range = "tpep_dropoff_datetime >= '2024-03-01' AND tpep_dropoff_datetime < '2024-03-16'"
     [(rows, rows_in_range)] = run_sql(f"SELECT count(*), count(*) FILTER ({in_range}) FROM yellow_tripdata", sample_dir)
     for kind in ("external", "stored", "partitioned"):
-        assert [costs[name, kind].bytes_scanned for name in ("count_all", "one_column", "two_columns")] == [
-            0,
-            8 * rows,
-            16 * rows,
-        ]
+        none, one, two = (costs[name, kind].bytes_read for name in ("count_all", "one_column", "two_columns"))
+        assert 0 == none < one < two and costs["one_column", kind].rows_scanned == rows
+    chunks = f"FROM parquet_metadata('{sample_dir}/yellow_tripdata.parquet') WHERE path_in_schema = 'pulocationid'"
+    [(stored_bytes,)] = run_sql(f"SELECT sum(total_compressed_size) {chunks}", sample_dir)
+    assert costs["one_column", "external"].bytes_read == stored_bytes
     pruned, whole = (costs["vendors_in_dropoff_range", kind] for kind in ("partitioned", "external"))
     assert (pruned.files_read, pruned.rows_scanned) == (15, rows_in_range)
-    assert 10 * pruned.bytes_scanned < whole.bytes_scanned
+    assert 10 * pruned.bytes_read < whole.bytes_read
+
+
+def test_a_vendor_filter_reads_less_from_the_clustered_table(spark, tmp_path):
+    trips = spark.range(8_000, numPartitions=1).select(
+        (F.col("id") % 4).alias("vendorid"),
+        F.rand(1).alias("total_amount"),
+        F.lit("2024-03-01 12:00:00").cast("timestamp_ntz").alias(YELLOW.dropoff),
+    )
+    trips.write.option("parquet.block.row.count.limit", 500).parquet(str(tmp_path / "plain"))
+    tables = {
+        "plain": spark.read.parquet(str(tmp_path / "plain")),
+        "clustered": layout.write_partitioned_clustered(trips, str(tmp_path / "clustered"), row_group_rows=500),
+    }
+    scan = Scan(["total_amount"], vendor=2)
+    costs = {row.table_kind: row for row in compare_scans(tables, {"one_vendor": scan}).collect()}
+    assert (costs["plain"].row_groups_read, costs["clustered"].row_groups_read) == (16, 4)
+    assert 3.5 * costs["clustered"].bytes_read < costs["plain"].bytes_read
+    for kind, table in tables.items():
+        rows = scan.rows(table)
+        assert len(rows.collect()) == 2_000
+        file_scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert file_scan.metrics().apply("numOutputRows").value() == costs[kind].rows_scanned

@@ -11,8 +11,9 @@ from tripmill.operators.summaries import preview
 from tripmill.plans.trips import one_per_trip, staged_records
 from tripmill.services import GREEN, SERVICES, YELLOW
 from tripmill.sources.csv_archive import open_archive, scan_valid_files
+from tripmill.sources.monthly import read_raw_trips
 from tripmill.sources.seeds import read_lookup
-from tripmill.sources.tables import read_raw_trips, read_table, scan_parquet, table_path
+from tripmill.sources.tables import read_table, scan_parquet, table_path
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from tripmill.ingest.conversion import Conversion
 from tripmill.ingest.database_load import load_csv_into_database
 from tripmill.ingest.lake_loads import RawStore
 from tripmill.ingest.merge_load import MergeLoad
+from tripmill.ingest.parquet_load import load_monthly_files
 from tripmill.landing import queries as landing_queries
 from tripmill.landing.daily_report import DailyReport
 from tripmill.learning import queries as learning_queries
@@ -26,14 +27,15 @@ from tripmill.operators.summaries import preview
 from tripmill.periods import MonthRange, TimeWindow
 from tripmill.reports import queries as report_queries
 from tripmill.services import METERED, SERVICES, YELLOW
-from tripmill.session import build_session
-from tripmill.sinks.database import DatabaseTable, database_url
+from tripmill.session import build_session, with_shuffle_partitions
+from tripmill.sinks.compaction import compact
+from tripmill.sinks.database import DatabaseTable, KeyedTable, database_url
 from tripmill.sinks.table import Table
 from tripmill.sources.csv_archive import open_archive
 from tripmill.sources.monthly import scan_months
 from tripmill.sources.pages import fetch_pages, url_fetch
 from tripmill.sources.seeds import read_lookup, scan_csv_inferred
-from tripmill.sources.tables import SCHEMAS, filed_since, read_table, scan_parquet
+from tripmill.sources.tables import SCHEMAS, filed_since, scan_parquet
 from tripmill.streaming import delivery, lateness, live_report, windows
 from tripmill.streaming import queries as streaming_queries
 from tripmill.streaming.job import StreamJob
@@ -42,6 +44,7 @@ from tripmill.streaming.topics import open_topic, stream_files
 from tripmill.warehouse import layout
 from tripmill.warehouse import queries as warehouse_queries
 from tripmill.warehouse.build import Sources, Warehouse
+from tripmill.warehouse.from_archive import build_from_archive
 
 QUERIES = {
     name: function
@@ -124,26 +127,52 @@ def _load_raw(spark: SparkSession, args: Namespace) -> None:
 
 def _load_api(spark: SparkSession, args: Namespace) -> bool:
     load = ApiLoad(spark, args.root)
-    load.run(fetch_pages(spark, url_fetch(args.source), args.connections))
+    load.run(fetch_pages(spark, url_fetch(args.source), args.connections, last_page=args.last_page))
     return not load.damaged_pages.read().isEmpty()
 
 
 def _repartition(spark: SparkSession, args: Namespace) -> None:
-    layout.write_repartitioned(read_table(spark, args.source, YELLOW.table), f"{args.root}/by_month", args.files)
+    layout.write_repartitioned(scan_months(spark, args.source, YELLOW), f"{args.root}/by_month", args.files)
 
 
 def _cluster(spark: SparkSession, args: Namespace) -> None:
-    layout.write_partitioned_clustered(read_table(spark, args.source, YELLOW.table), f"{args.root}/by_dropoff_date")
+    layout.write_partitioned_clustered(scan_months(spark, args.source, YELLOW), f"{args.root}/by_dropoff_date")
 
 
 def _build(spark: SparkSession, args: Namespace) -> bool:
     warehouse = Warehouse(spark, args.root, args.target)
     sample = TimeWindow.parse(*args.sample) if args.sample else None
-    return _checked(warehouse.test(warehouse.build(Sources.read(spark, args.source), sample)))
+    models = warehouse.build(Sources.read(spark, args.source, args.lookups), sample)
+    warehouse.publish(args.source, sample)
+    return _checked(warehouse.test(models))
+
+
+def _build_from_csv(spark: SparkSession, args: Namespace) -> bool:
+    warehouse = Warehouse(spark, args.root, args.target)
+    built = build_from_archive(warehouse, open_archive(spark, args.source), _months(args), args.lookups or args.source)
+    warehouse.publish(warehouse.raw_folder)
+    built.months.show(built.months.count())
+    return _checked(built.tests) or not built.months.where("status = 'failed'").isEmpty()
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    for target in args.targets:
+        Warehouse(spark, args.root, target).publish()
+    spark.sql(args.statement).show(args.rows, truncate=False)
+
+
+def _load_parquet(spark: SparkSession, args: Namespace) -> None:
+    for name in args.services:
+        load_monthly_files(spark, args.source, args.root, SERVICES[name])
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    report = compact(Table.open(spark, args.table), args.target_mib * 1024 * 1024)
+    report.show(report.count())
 
 
 def _update_fact(spark: SparkSession, args: Namespace) -> None:
-    warehouse, sources = Warehouse(spark, args.root, args.target), Sources.read(spark, args.source)
+    warehouse, sources = Warehouse(spark, args.root, args.target), Sources.read(spark, args.source, args.lookups)
     if args.files_since:
         warehouse.refresh_fact(sources, filed_since(sources.raw, MonthRange.parse(args.files_since).first))
     else:
@@ -184,11 +213,21 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    job = _stream_job(spark, args)
-    if args.once:
-        job.catch_up().show(truncate=False)
+    if args.state_partitions:
+        spark = with_shuffle_partitions(spark, args.state_partitions)
+    if args.job == "windows-to-database":
+        topics = (open_topic(spark, address, args.files_per_batch) for address in (args.rides, args.green_trips))
+        table = partial(KeyedTable, spark, args.url or database_url(spark))
+        jobs = windows.windows_to_database(*topics, args.folder, table).values()
     else:
-        job.start().awaitTermination()
+        jobs = [_stream_job(spark, args)]
+    for job in jobs:
+        if args.once:
+            job.catch_up().show(truncate=False)
+        else:
+            job.start()
+    if not args.once:
+        spark.streams.awaitAnyTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -209,10 +248,15 @@ def build_parser() -> argparse.ArgumentParser:
         added.add_argument("--first", metavar="YYYY-MM", required=required, help="the first month")
         added.add_argument("--last", metavar="YYYY-MM", help="the last month, if not the same as the first")
 
-    def with_database(added: argparse.ArgumentParser) -> None:
-        added.add_argument("--table", required=True)
+    def with_database(added: argparse.ArgumentParser, one_table: bool = True) -> None:
+        if one_table:
+            added.add_argument("--table", required=True)
         added.add_argument("--url", help="a JDBC URL; by default that in spark.tripmill.jdbc.url")
 
+    def with_target(added: argparse.ArgumentParser) -> None:
+        added.add_argument("--target", default="prod")
+        added.add_argument("--lookups", help="the folder of the lookups, if not the source")
+
     archive, raw, root = "a CSV archive", "a folder of raw trips", "the folder for the job's tables"
 
     added = command("query", _query, "Run a job, report, audit or model with its standard settings.")
@@ -245,6 +289,13 @@ def build_parser() -> argparse.ArgumentParser:
     url = "a URL with {page} in it"
     added = command("load-api", _load_api, "Replace a table with a paged JSON service.", source=url, root=root)
     added.add_argument("--connections", type=int, default=16)
+    added.add_argument("--last-page", type=int, help="stop here, for a service that has no empty page")
+
+    added = command("load-parquet", _load_parquet, "Unite drifting monthly files as raw tables.", source=raw, root=root)
+    added.add_argument("--services", nargs="+", choices=list(SERVICES), default=metered)
+
+    added = command("compact", _compact, "Merge a table's small files.", table="the table's folder")
+    added.add_argument("--target-mib", type=int, default=128)
 
     added = command("repartition", _repartition, "Rewrite each yellow month as even files.", source=raw, root=root)
     added.add_argument("--files", type=int, default=4, help="files per month")
@@ -252,11 +303,20 @@ def build_parser() -> argparse.ArgumentParser:
     command("cluster", _cluster, "Store the yellow trips by drop-off date and vendor.", source=raw, root=root)
 
     added = command("build", _build, "Build and test the star schema.", source=raw, root=root)
-    added.add_argument("--target", default="prod")
+    with_target(added)
     added.add_argument("--sample", nargs=2, metavar=("START", "END"), help="stage only these pickups")
 
+    added = command("build-from-csv", _build_from_csv, "Convert CSV files, then build.", source=archive, root=root)
+    with_target(added)
+    added.add_argument("--first", metavar="YYYY-MM", required=True)
+    added.add_argument("--last", metavar="YYYY-MM")
+
+    added = command("sql", _sql, "Query the stored models by name.", root="the warehouse", statement="a SQL query")
+    added.add_argument("--targets", nargs="+", default=["prod", "dev"])
+    added.add_argument("--rows", type=int, default=20, help="how many rows to print")
+
     added = command("update-fact", _update_fact, "Add the latest trips to the trip fact.", source=raw, root=root)
-    added.add_argument("--target", default="prod")
+    with_target(added)
     added.add_argument("--files-since", metavar="YYYY-MM", help="recompute the months that these files touch instead")
 
     command("freshness", _freshness, "Tell how stale the raw tables are.", source=raw).add_argument("--now", **now)
@@ -278,11 +338,13 @@ def build_parser() -> argparse.ArgumentParser:
             job.add_argument(argument, help=meaning)
         job.add_argument("--once", action="store_true", help="stop when everything that has arrived is processed")
         job.add_argument("--files-per-batch", type=int, help="take at most this many of a folder's files at a time")
+        job.add_argument("--state-partitions", type=int, help="split window state this many ways, from the first run")
         return job
 
     for name in SINGLE_TOPIC_JOBS:
         stream(name, topic=topic)
     with_database(stream("pass-through", topic=topic))
+    with_database(stream("windows-to-database", rides=topic, green_trips=topic), one_table=False)
     stream("dead-letters", rides=topic, green_trips=topic).add_argument("--strict", action="store_true")
     stream("borough-revenue", rides=topic, green_trips=topic, lookups="the folder of the zone lookup")
     stream("landing-to-report", landing="the landing table", lookups="the folder of the payment lookup")

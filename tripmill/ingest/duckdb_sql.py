@@ -64,6 +64,20 @@ FROM (
 )
 """
 
+# Common table expressions that stand in for the raw tables.
+CONVERTED_TABLES = ", ".join(
+    [
+        SPLIT_LINES,
+        *(
+            f"""{service.table} AS (
+                SELECT {_columns(service.columns)}, file_month
+                FROM {judged_lines(service)} WHERE intact AND year(file_month) IN (2019, 2020)
+            )"""
+            for service in (YELLOW, GREEN)
+        ),
+    ]
+)
+
 FHV_WELL_FORMED_ROWS = f"""
 WITH {SPLIT_LINES}
 SELECT {_columns({**FHV.columns, "base_name": "string"})}, file_month

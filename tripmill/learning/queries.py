@@ -11,8 +11,9 @@ from tripmill.functions.times import time_literal
 from tripmill.learning import demand_clusters, demand_forecast, fare_anomalies, flow_rank, trip_duration
 from tripmill.scratch import session_folder
 from tripmill.services import YELLOW
+from tripmill.sources.monthly import read_raw_trips
 from tripmill.sources.seeds import read_lookup
-from tripmill.sources.tables import read_raw_trips, read_table
+from tripmill.sources.tables import read_table
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

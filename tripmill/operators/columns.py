@@ -12,18 +12,25 @@ from tripmill.functions.expressions import all_of
 from tripmill.functions.text import PATTERNS, safe_cast
 
 
-def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Give those of the named columns that ``rows`` has the stated types.
+def lenient_cast(name: str, present: str, wanted: str) -> Column:
+    """A column in another type; null where that type can't hold the value, such as NaN or 1.5 in an integer."""
+    if present == "string" and wanted in PATTERNS:
+        return safe_cast(name, wanted)
+    converted = F.col(name).try_cast(wanted)
+    if present.startswith(("float", "double", "decimal")) and wanted.endswith("int"):
+        return F.when(converted == F.col(name), converted)
+    return converted
 
-    Text is read leniently, so unreadable text becomes null; other types use Spark's cast.
-    """
-    casts = {}
-    for name, present in rows.dtypes:
-        wanted = types.get(name, present)
-        if wanted != present:
-            from_text = present == "string" and wanted in PATTERNS
-            casts[name] = safe_cast(name, wanted) if from_text else F.col(name).cast(wanted)
-    return rows.withColumns(casts)
+
+def needed_casts(rows: DataFrame, types: Mapping[str, str]) -> dict[str, Column]:
+    """A :func:`lenient_cast` for each of the named columns that ``rows`` has in another type."""
+    drifted = ((name, present) for name, present in rows.dtypes if types.get(name, present) != present)
+    return {name: lenient_cast(name, present, types[name]) for name, present in drifted}
+
+
+def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give those of the named columns that ``rows`` has the stated types. No value fails the job."""
+    return rows.withColumns(needed_casts(rows, types))
 
 
 def pad_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

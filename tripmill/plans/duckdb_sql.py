@@ -1,4 +1,4 @@
-"""The data models as DuckDB common table expressions, for the jobs' check queries."""
+"""The data models as DuckDB common table expressions, from which the jobs' SQL is composed."""
 
 from __future__ import annotations
 

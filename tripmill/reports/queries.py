@@ -12,9 +12,10 @@ from tripmill.periods import TimeWindow
 from tripmill.plans.trips import one_per_trip, staged_records
 from tripmill.reports import estimates, questions, trip_reports
 from tripmill.services import FHV, GREEN, SERVICES, YELLOW
+from tripmill.sources.monthly import read_raw_trips
 from tripmill.sources.pages import page_records, scan_paged_json
 from tripmill.sources.seeds import read_lookup
-from tripmill.sources.tables import read_raw_trips, read_table
+from tripmill.sources.tables import read_table
 
 NOVEMBER_2025 = TimeWindow.of_month(date(2025, 11, 1))
 

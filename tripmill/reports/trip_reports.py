@@ -17,6 +17,7 @@ from tripmill.operators.lookups import join_lookup
 from tripmill.plans.staging import stg_fhv, stg_trips
 from tripmill.plans.trips import trip_duration_minutes, with_payment_description
 from tripmill.reports.questions import with_zone_name
+from tripmill.scratch import stored
 from tripmill.services import FHV, Service
 from tripmill.sources.tables import RawTrips
 
@@ -84,7 +85,8 @@ def payment_method_summary(records: DataFrame) -> DataFrame:
         F.min("pickup_datetime").alias("first_pickup"),
         F.max("pickup_datetime").alias("last_pickup"),
     )
-    return totals.withColumn("trip_share", F.col("trips") / F.sum("trips").over(Window.partitionBy()))
+    totals = stored(totals)
+    return totals.withColumn("trip_share", F.col("trips") / totals.agg(F.sum("trips")).scalar())
 
 
 def service_share_by_zone(raw: RawTrips, zone_lookup: DataFrame) -> DataFrame:

@@ -6,24 +6,36 @@ Paths are passed as full URIs, because the catalog would take a relative one to
 from __future__ import annotations
 
 from typing import Literal
+from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tripmill import files
 
 
-def external_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+def external_table(spark: SparkSession, name: str, path: str, schema: StructType | None = None) -> DataFrame:
     """Create or replace a table over Parquet files where they lie. The files are only ever read."""
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table; refusing to replace it.")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, path=files.qualified(spark, path), source="parquet")
+    spark.catalog.createTable(name, path=files.qualified(spark, path), source="parquet", schema=schema)
     if any(column.isPartition for column in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 
+def points_at(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether the catalog has a table of this name over the files at ``path``."""
+    if not spark.catalog.tableExists(name):
+        return False
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
+    locations = [files.qualified(spark, unquote(row.data_type)) for row in details if row.col_name == "Location"]
+    return files.qualified(spark, path) in locations
+
+
 def materialize(rows: DataFrame, name: str, kind: Literal["view", "table"], path: str | None = None) -> DataFrame:
     """Create or replace a view of the session, or a table that stores a copy of the rows.
 
@@ -38,3 +50,25 @@ def materialize(rows: DataFrame, name: str, kind: Literal["view", "table"], path
         location = {"path": files.qualified(spark, path)} if path else {}
         rows.write.saveAsTable(name, format="parquet", mode="overwrite", **location)
     return spark.table(name)
+
+
+def lasting_view(rows: DataFrame, name: str, path: str) -> None:
+    """Create or replace a view in the catalog for ``rows``: projections and filters of the Parquet table at ``path``.
+
+    Unlike a view of the session, it can lie in a schema and outlive the session. That takes SQL text,
+    which is taken from the DataFrame so that a model has only one definition.
+    """
+    spark = rows.sparkSession
+
+    def query(plan: JavaObject) -> str:
+        if plan.nodeName() == "LogicalRelation":
+            return f"SELECT * FROM parquet.`{files.qualified(spark, path)}`"
+        expressions = plan.expressions()
+        text = ", ".join(expressions.apply(index).sql() for index in range(expressions.size()))
+        if plan.nodeName() == "Project":
+            return f"SELECT {text} FROM ({query(plan.child())})"
+        if plan.nodeName() == "Filter":
+            return f"SELECT * FROM ({query(plan.child())}) WHERE {text}"
+        raise ValueError(f"{name} needs a {plan.nodeName()}, so it can only be published as a table.")
+
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query(rows._jdf.queryExecution().analyzed())}")

@@ -1,4 +1,4 @@
-"""Reading the CSV archive in DuckDB, for the jobs' check queries."""
+"""Reading the CSV archive in DuckDB, for the SQL of the loads."""
 
 from __future__ import annotations
 

@@ -1,20 +1,27 @@
-"""Monthly Parquet files, the unit in which trips arrive."""
+"""Raw trips, which arrive as monthly Parquet files.
+
+A folder of raw trips holds each service in one of three forms: a single ``<service>_tripdata.parquet``
+with the column ``file_month``, a table ``<service>_tripdata`` that one of the loads has written, or
+one ``<service>_tripdata_<yyyy-MM>.parquet`` per month.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill import files
-from tripmill.operators.columns import cast_columns, lower_case_names, pad_columns, union_ragged
+from tripmill.concurrency import together
+from tripmill.operators.columns import cast_columns, lower_case_names, needed_casts, pad_columns, union_ragged
 from tripmill.periods import MonthRange
-from tripmill.services import Service
-from tripmill.sources.tables import SCHEMAS, local_rows, read_table, scan_parquet, table_path
+from tripmill.services import METERED, Service
+from tripmill.sources.tables import SCHEMAS, RawTrips, local_rows, read_table, scan_parquet, table_path
 
 MONTHLY_NAME = re.compile(r"([a-z]+)_tripdata_([1-9][0-9]{3}-(?:0[1-9]|1[0-2]))\.")
 
@@ -31,36 +38,81 @@ def monthly_file_url(folder: str, service: Service) -> Column:
     return F.concat(F.lit(f"{folder}/{service.table}_"), month, F.lit(".parquet"))
 
 
-def scan_union_by_name(spark: SparkSession, paths: Iterable[str], types: Mapping[str, str]) -> DataFrame:
-    """Parquet files whose schemas drift, as one table with lower-case names and a ``source_file``.
+def monthly_files(spark: SparkSession, folder: str, service: Service, months: MonthRange | None = None) -> list[str]:
+    """The paths of a service's monthly files, optionally of some months only."""
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"No such folder of monthly files: {folder}")
+    found = files.find(spark, folder, f"{service.table}_????-??.parquet")
+    named = ((entry.path, service_and_month(entry.name)) for entry in found)
+    return [path for path, name in named if name and (months is None or name[1] in months)]
+
 
-    ``mergeSchema`` gives up when a column changes its type. Here the files of each schema form
-    one scan, which is cast to ``types`` before the union; columns that a file lacks are null.
-    """
+def scans_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """One scan for the files of each schema, with lower-case names and a ``source_file``."""
     alike = defaultdict(list)
-    for path in paths:
-        alike[scan_parquet(spark, [path]).schema].append(path)
-    scans = (
-        scan_parquet(spark, group, schema).withColumn("source_file", F.col("_metadata.file_path"))
+    for path, scan in zip(paths, together(spark, *(partial(scan_parquet, spark, [path]) for path in paths))):
+        alike[scan.schema].append(path)
+    return [
+        lower_case_names(scan_parquet(spark, group, schema).withColumn("source_file", F.col("_metadata.file_path")))
         for schema, group in alike.items()
-    )
-    return union_ragged(cast_columns(lower_case_names(scan), types) for scan in scans)
+    ]
 
 
-def scan_months(spark: SparkSession, folder: str, service: Service, months: MonthRange) -> DataFrame:
-    """A service's files of some months, with their ``file_month``. Missing months are skipped.
+def scan_union_by_name(scans: Iterable[DataFrame], types: Mapping[str, str]) -> DataFrame:
+    """Files whose schemas drift, as one table that has at least the columns in ``types``.
 
-    ``folder`` holds either one ``<service>_tripdata_<yyyy-MM>.parquet`` per month, or a single
-    table ``<service>_tripdata.parquet`` that has the column ``file_month``.
+    ``mergeSchema`` gives up when a column changes its type. Here each scan is cast before the
+    union. Columns that a file lacks, and values that their type can't hold, are null.
     """
-    if files.exists(spark, table_path(folder, service.table)):
-        return read_table(spark, folder, service.table).where(months.covers("file_month"))
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(f"No such folder of monthly files: {folder}")
-    wanted = {f"{service.table}_{month:%Y-%m}.parquet" for month in months}
-    paths = [entry.path for entry in files.find(spark, folder, f"{service.table}_*") if entry.name in wanted]
-    if not paths:
+    return pad_columns(union_ragged(cast_columns(scan, types) for scan in scans), types)
+
+
+def nulled_values(spark: SparkSession, scans: Iterable[DataFrame], types: Mapping[str, str]) -> DataFrame:
+    """How many values of each monthly file and column :func:`scan_union_by_name` turns to null, if any.
+
+    Only the columns whose type has drifted are read.
+    """
+    reports = [local_rows(spark, [], "file_month date, column_name string, nulled_values bigint")]
+    for scan in scans:
+        if casts := needed_casts(scan, types):
+            lost = (F.count_if(F.col(name).isNotNull() & cast.isNull()).alias(name) for name, cast in casts.items())
+            counts = scan.groupBy(_month_of_source().alias("file_month")).agg(*lost)
+            reports.append(counts.unpivot("file_month", list(casts), "column_name", "nulled_values"))
+    return union_ragged(reports).where(F.col("nulled_values") > 0)
+
+
+def united_months(spark: SparkSession, scans: Sequence[DataFrame], service: Service) -> DataFrame:
+    """The scans of a service's monthly files as its raw table."""
+    if not scans:
         return local_rows(spark, [], SCHEMAS[service.table])
-    month = F.regexp_extract("source_file", f".*/{MONTHLY_NAME.pattern}", 2).cast("date")
-    rows = scan_union_by_name(spark, paths, service.columns).withColumn("file_month", month).drop("source_file")
-    return pad_columns(rows, service.columns)
+    return scan_union_by_name(scans, service.columns).withColumn("file_month", _month_of_source()).drop("source_file")
+
+
+def raw_table_path(spark: SparkSession, folder: str, service: Service) -> str | None:
+    """Where the folder holds a service's trips as a single table, if it does."""
+    candidates = table_path(folder, service.table), f"{folder}/{service.table}"
+    return next((path for path in candidates if files.exists(spark, path)), None)
+
+
+def scan_months(spark: SparkSession, folder: str, service: Service, months: MonthRange | None = None) -> DataFrame:
+    """A service's raw trips with their ``file_month``, optionally of some months. Missing months are skipped."""
+    path = raw_table_path(spark, folder, service)
+    if path is None:
+        paths = monthly_files(spark, folder, service, months)
+        if not paths and months is None:
+            raise FileNotFoundError(f"{folder} holds no {service.table}")
+        return united_months(spark, scans_by_schema(spark, paths), service)
+    if path.endswith(".parquet"):
+        rows = read_table(spark, folder, service.table)
+    else:
+        rows = cast_columns(scan_parquet(spark, [path]), service.columns).select(*service.columns, "file_month")
+    return rows if months is None else rows.where(months.covers("file_month"))
+
+
+def read_raw_trips(spark: SparkSession, folder: str, services: Iterable[Service] = METERED) -> RawTrips:
+    """The raw trips of each service, yellow and green unless told otherwise."""
+    return {service: scan_months(spark, folder, service) for service in services}
+
+
+def _month_of_source() -> Column:
+    return F.regexp_extract("source_file", f".*/{MONTHLY_NAME.pattern}", 2).cast("date")

@@ -15,14 +15,25 @@ from tripmill.functions.times import truncate_date
 from tripmill.periods import TimeWindow
 from tripmill.plans import dimensions, revenue, staging, trips
 from tripmill.quality.checks import report_failures, run_suite
-from tripmill.services import METERED
-from tripmill.sinks.catalog import materialize
+from tripmill.services import FHV, METERED, SERVICES
+from tripmill.sinks.catalog import external_table, lasting_view, materialize, points_at
 from tripmill.sinks.merges import incremental_high_water
 from tripmill.sinks.table import Table, TimePartition
+from tripmill.sources.monthly import raw_table_path, read_raw_trips, scan_months
 from tripmill.sources.seeds import read_lookup
-from tripmill.sources.tables import RawTrips, read_raw_trips
+from tripmill.sources.tables import RawTrips
 from tripmill.warehouse.data_tests import declared_tests, key_tests
 
+# The stored models that analysts query, and what each is called in SQL.
+SQL_NAMES = {
+    "int_trips_unioned": "int_trips_unioned",
+    "int_trips": "int_trips",
+    "fct_trips": "fct_trips",
+    "dim_zones": "dim_zones",
+    "dim_vendors": "dim_vendors",
+    "monthly_zone_revenue": "fct_monthly_zone_revenue",
+}
+
 
 class BrokenLookup(ValueError):
     """A lookup's key is null or repeated, so joining to it would lose or multiply trips."""
@@ -37,11 +48,12 @@ class Sources:
     payment_types: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Sources:
+    def read(cls, spark: SparkSession, data_dir: str, lookups: str | None = None) -> Sources:
+        """The raw trips of a folder, in any of their forms, and the lookups of that folder or another."""
         return cls(
             read_raw_trips(spark, data_dir, METERED),
-            read_lookup(spark, data_dir, "taxi_zone_lookup"),
-            read_lookup(spark, data_dir, "payment_type_lookup"),
+            read_lookup(spark, lookups or data_dir, "taxi_zone_lookup"),
+            read_lookup(spark, lookups or data_dir, "payment_type_lookup"),
         )
 
     def fact(self) -> DataFrame:
@@ -58,6 +70,11 @@ class Warehouse:
     root: str
     target: str = "prod"
 
+    @property
+    def raw_folder(self) -> str:
+        """Where loads put the raw tables that all targets share."""
+        return f"{self.root}/raw"
+
     def table(self, model: str) -> Table:
         """A model's table. Only the fact is read by time, so only it pays for partitioning."""
         by_time = TimePartition("pickup_month", "pickup_datetime", "month") if model == "fct_trips" else None
@@ -94,8 +111,37 @@ class Warehouse:
             lambda: store("dim_vendors", dimensions.dim_vendors(fact)),
             lambda: store("monthly_zone_revenue", revenue.monthly_zone_revenue(fact)),
         )
+        self._republish(*SQL_NAMES)
         return models
 
+    def publish(self, raw_folder: str | None = None, sample: TimeWindow | None = None) -> list[str]:
+        """Create or replace ``<target>.<model>`` in the catalog for every stored model, and return the names.
+
+        Nothing is rebuilt. Given the folder and the sample that the target was built from, the staging
+        models of its raw tables are published too, as views.
+        """
+        self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:target)", args={"target": self.target})
+        names = [self._publish_table(model) for model in SQL_NAMES if self.table(model).exists()]
+        for service in SERVICES.values() if raw_folder else ():
+            if path := raw_table_path(self.spark, raw_folder, service):
+                raw = scan_months(self.spark, raw_folder, service)
+                staged = staging.stg_fhv(raw) if service == FHV else staging.stg_trips(raw, service, sample)
+                names.append(f"{self.target}.stg_{service.table}")
+                lasting_view(staged, names[-1], path)
+        return names
+
+    def _publish_table(self, model: str) -> str:
+        name, table = f"{self.target}.{SQL_NAMES[model]}", self.table(model)
+        external_table(self.spark, name, table.path, table.schema())
+        return name
+
+    def _republish(self, *models: str) -> None:
+        """Show the new files and partitions of changed models under the names that they already have."""
+        if self.spark.catalog.databaseExists(f"`{self.target}`"):
+            for model in models:
+                if points_at(self.spark, f"{self.target}.{SQL_NAMES[model]}", self.table(model).path):
+                    self._publish_table(model)
+
     def test(self, models: dict[str, DataFrame]) -> DataFrame:
         """Run every declared data test on built models, log those that fail and return all outcomes."""
         outcomes = report_failures(run_suite(models, declared_tests(models["dim_zones"])))
@@ -113,6 +159,7 @@ class Warehouse:
         """Create the fact, or merge in the trips picked up after the latest one that it holds."""
         fact = self.table("fct_trips")
         incremental_high_water(fact, sources.fact(), ["trip_id"])
+        self._republish("fct_trips")
         return fact.read().drop(fact.by_time.name)
 
     def refresh_fact(self, sources: Sources, arrived: RawTrips) -> DataFrame:
@@ -126,6 +173,7 @@ class Warehouse:
         months = {month for _, month in _touched_months(arrived)}
         affected = {service: _picked_up_in(rows, service.pickup, months) for service, rows in sources.raw.items()}
         fact.overwrite_partitions(replace(sources, raw=affected).fact())
+        self._republish("fct_trips")
         return fact.read().drop(fact.by_time.name)
 
 

@@ -1,6 +1,7 @@
 """What the warehouse jobs must return, as DuckDB SQL over the raw tables."""
 
 from tripmill.functions.duckdb_sql import month
+from tripmill.ingest.duckdb_sql import CONVERTED_TABLES
 from tripmill.plans.duckdb_sql import FACT, MONTHLY, RECORDS, fact_of
 
 STG_GREEN_TRIPS = f"""
@@ -47,6 +48,36 @@ FROM fact LEFT JOIN (
 
 MONTHLY_ZONE_REVENUE = f"WITH {MONTHLY} SELECT * FROM monthly"
 
+ARCHIVE_ZONE_REVENUE = f"WITH {CONVERTED_TABLES}, {MONTHLY} SELECT * FROM monthly"
+
+PUBLISHED_MODEL_TOTALS = f"""
+WITH {MONTHLY}, staged AS (FROM records WHERE vendor_id IS NOT NULL), model_rows (model, amount, in_dev) AS (
+    SELECT unnest(['stg_' || lower(service_type) || '_tripdata', 'int_trips_unioned']), total_amount,
+        {month("pickup_datetime")} = DATE '2019-01-01'
+    FROM staged
+    UNION ALL
+    SELECT unnest(['int_trips', 'fct_trips']), total_amount, {month("pickup_datetime")} = DATE '2019-01-01' FROM fact
+    UNION ALL
+    SELECT 'fct_monthly_zone_revenue', revenue_monthly_total_amount, revenue_month = DATE '2019-01-01' FROM monthly
+    UNION ALL
+    SELECT 'dim_vendors', NULL, bool_or({month("pickup_datetime")} = DATE '2019-01-01') FROM fact GROUP BY vendor_id
+    UNION ALL
+    SELECT 'dim_zones', NULL, true FROM taxi_zone_lookup
+    UNION ALL
+    SELECT 'stg_fhv_tripdata', NULL, true FROM ({STG_FHV_TRIPS})
+), models AS (
+    SELECT target, unnest([
+        'stg_green_tripdata', 'stg_yellow_tripdata', 'stg_fhv_tripdata', 'int_trips_unioned', 'int_trips', 'fct_trips',
+        'fct_monthly_zone_revenue', 'dim_zones', 'dim_vendors'
+    ]) AS model
+    FROM (VALUES ('prod'), ('dev')) AS targets (target)
+)
+SELECT target, models.model, if(models.model LIKE 'stg%', 'view', 'table') AS kind,
+    count(model_rows.model) AS row_count, CAST(sum(amount) AS DECIMAL(38, 3)) AS total_amount
+FROM models LEFT JOIN model_rows ON model_rows.model = models.model AND (target = 'prod' OR in_dev)
+GROUP BY ALL
+"""
+
 DEVELOPMENT_REVENUE = f"""
 WITH {MONTHLY}
 SELECT pickup_zone, revenue_month, service_type, total_monthly_trips, revenue_monthly_total_amount

@@ -1,13 +1,10 @@
-"""Physical layouts of the yellow trips, and what each costs a query."""
+"""Physical layouts of the yellow trips."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterator, Mapping
 from datetime import date
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.periods import TimeWindow
@@ -15,15 +12,9 @@ from tripmill.services import YELLOW
 from tripmill.session import shuffle_partitions
 from tripmill.sinks.catalog import external_table, materialize
 from tripmill.sinks.table import Table, TimePartition
-from tripmill.sources.tables import local_rows
 
 DROPOFF_DATE = TimePartition("dropoff_date", YELLOW.dropoff, "day")
 
-SCAN_COST_SCHEMA = (
-    "query_name string, table_kind string, columns_read int, files_read bigint, file_bytes bigint, "
-    "rows_scanned bigint, bytes_scanned bigint"
-)
-
 
 def write_repartitioned(raw: DataFrame, path: str, files_per_month: int = 4) -> DataFrame:
     """Overwrite one folder per year and month of ``file_month`` with evenly sized files.
@@ -47,69 +38,29 @@ def write_repartitioned(raw: DataFrame, path: str, files_per_month: int = 4) ->
     return table.read()
 
 
-def write_partitioned_clustered(raw: DataFrame, path: str) -> DataFrame:
+def write_partitioned_clustered(raw: DataFrame, path: str, row_group_rows: int = 100_000) -> DataFrame:
     """Replace a table of yellow trips that is partitioned by drop-off date and sorted by vendor.
 
     A date filter then skips folders and a vendor filter row groups. A busy day gets many files.
     """
-    return Table(raw.sparkSession, path, by_time=DROPOFF_DATE, sort_by=["vendorid"]).replace(raw)
+    options = {"parquet.block.row.count.limit": str(row_group_rows)}
+    return Table(raw.sparkSession, path, by_time=DROPOFF_DATE, sort_by=["vendorid"], options=options).replace(raw)
 
 
-def external_and_stored(spark: SparkSession, source: str, folder: str, name: str | None = None) -> dict[str, DataFrame]:
-    """Catalog tables ``<name>_external`` over the files in ``source`` and ``<name>_stored``, a copy in ``folder``."""
-    name = name or f"trips_{uuid.uuid4().hex}"
+def external_and_stored(spark: SparkSession, source: str, folder: str, name: str) -> dict[str, DataFrame]:
+    """Create or replace ``<name>_external`` over ``source`` and ``<name>_stored``, a copy in ``folder``."""
     external = external_table(spark, f"{name}_external", source)
     return {"external": external, "stored": materialize(external, f"{name}_stored", "table", f"{folder}/{name}_stored")}
 
 
-def vendors_in_dropoff_range(trips: DataFrame, first: date, last: date) -> DataFrame:
-    """The distinct vendors of drop-offs on the days from ``first`` to ``last``, both included.
-
-    On a table partitioned by drop-off date, only the folders of those days are read.
-    """
+def dropped_off_in(trips: DataFrame, days: TimeWindow) -> Column:
+    """Whether a trip ends on one of some whole days. On a table partitioned by them, that prunes folders."""
     if DROPOFF_DATE.name in trips.columns:
-        in_range = F.col(DROPOFF_DATE.name).between(first, last)
-    else:
-        in_range = TimeWindow.of_days(first, last).covers(DROPOFF_DATE.source)
-    return trips.where(in_range).select(F.col("vendorid").alias("vendor_id")).distinct()
+        return F.col(DROPOFF_DATE.name).between(days.first_day, days.last_day)
+    return days.covers(DROPOFF_DATE.source)
 
 
-def compare_scans(
-    spark: SparkSession, tables: Mapping[str, DataFrame], queries: Mapping[str, Callable[[DataFrame], DataFrame]]
-) -> DataFrame:
-    """Run every query on every table and report what its file scans touched.
-
-    ``files_read`` and ``file_bytes`` are what is left after partition pruning, ``rows_scanned`` after
-    row groups and pages are skipped too. ``bytes_scanned`` is those rows times the uncompressed
-    width of the columns read, the measure by which warehouses commonly bill.
-    """
-    costs = [
-        (query_name, table_kind, *_scan_cost(query(table)))
-        for query_name, query in queries.items()
-        for table_kind, table in tables.items()
-    ]
-    return local_rows(spark, costs, SCAN_COST_SCHEMA)
-
-
-def _scan_cost(result: DataFrame) -> tuple[int, ...]:
-    # A checksum of the result makes Spark compute all of it without bringing it back.
-    checksum = result.agg(F.bit_xor(F.xxhash64(*result.columns)))
-    checksum.collect()
-    costs = [(0, 0, 0, 0, 0)]
-    for scan in _file_scans(checksum._jdf.queryExecution().executedPlan()):
-        file_count, file_bytes, rows = (
-            scan.metrics().apply(metric).value() for metric in ("numFiles", "filesSize", "numOutputRows")
-        )
-        columns = scan.requiredSchema()
-        costs.append((columns.size(), file_count, file_bytes, rows, rows * columns.defaultSize()))
-    return tuple(map(sum, zip(*costs)))
-
-
-def _file_scans(plan: JavaObject) -> Iterator[JavaObject]:
-    leaves = plan.collectLeaves()
-    for leaf in map(leaves.apply, range(leaves.size())):
-        kind = leaf.getClass().getSimpleName()
-        if kind == "FileSourceScanExec":
-            yield leaf
-        elif kind == "AdaptiveSparkPlanExec":
-            yield from _file_scans(leaf.inputPlan())
+def vendors_in_dropoff_range(trips: DataFrame, first: date, last: date) -> DataFrame:
+    """The distinct vendors of drop-offs on the days from ``first`` to ``last``, both included."""
+    in_range = dropped_off_in(trips, TimeWindow.of_days(first, last))
+    return trips.where(in_range).select(F.col("vendorid").alias("vendor_id")).distinct()

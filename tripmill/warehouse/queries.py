@@ -7,22 +7,27 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.concurrency import together
+from tripmill.functions.money import TOTAL
 from tripmill.operators.columns import union_all
-from tripmill.operators.summaries import count_where
 from tripmill.periods import MonthRange, TimeWindow
 from tripmill.plans import dimensions, revenue, staging, trips
 from tripmill.scratch import session_folder
 from tripmill.services import FHV, GREEN, YELLOW
 from tripmill.sinks.catalog import materialize
+from tripmill.sources.csv_archive import open_archive
+from tripmill.sources.monthly import read_raw_trips
 from tripmill.sources.seeds import read_lookup
-from tripmill.sources.tables import filed_before, filed_since, read_raw_trips, read_table, table_path
+from tripmill.sources.tables import filed_before, filed_since, read_table, table_path
 from tripmill.warehouse import layout
 from tripmill.warehouse.build import MonthlyRevenue, Sources, Warehouse
+from tripmill.warehouse.from_archive import build_from_archive
+from tripmill.warehouse.scan_costs import Scan, compare_scans
 
 DEVELOPMENT_SAMPLE = TimeWindow.parse("2019-01-01", "2019-02-01")
 LATEST_FILES = date(2025, 11, 1)
@@ -68,6 +73,32 @@ def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.test(warehouse.build(Sources.read(spark, data_dir)))
 
 
+def csv_to_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the CSV files of 2019 and 2020, build and test the warehouse on them, and return its monthly revenue."""
+    archive, months = open_archive(spark, data_dir), MonthRange.parse("2019-01", "2020-12")
+    return build_from_archive(_new_warehouse(spark), archive, months, data_dir).models["monthly_zone_revenue"]
+
+
+def warehouse_sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and publish the targets prod and dev, and count and total every model through its SQL name."""
+    root, sources = session_folder(spark, "warehouse"), Sources.read(spark, data_dir)
+
+    def published(target: str, sample: TimeWindow | None) -> list[str]:
+        warehouse = Warehouse(spark, root, target)
+        warehouse.build(sources, sample)
+        return warehouse.publish(data_dir, sample)
+
+    def summary(name: str) -> DataFrame:
+        rows, (target, model) = spark.table(name), name.split(".")
+        kind = "view" if spark.catalog.getTable(name).tableType == "VIEW" else "table"
+        amount = next((column for column in rows.columns if column.endswith("total_amount")), F.lit(None))
+        totals = rows.agg(F.lit(target), F.lit(model), F.lit(kind), F.count("*"), F.sum(amount).cast(TOTAL))
+        return totals.toDF("target", "model", "kind", "row_count", "total_amount")
+
+    prod, dev = together(spark, partial(published, "prod", None), partial(published, "dev", DEVELOPMENT_SAMPLE))
+    return union_all(map(summary, prod + dev))
+
+
 def stg_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the green rows that have a vendor as a view, with standard names, integer ids and exact money."""
     return materialize(staging.stg_trips(read_table(spark, data_dir, GREEN.table), GREEN), "stg_green_trips", "view")
@@ -178,9 +209,10 @@ def yellow_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def external_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def external_table_counts(spark: SparkSession, data_dir: str, name: str = "yellow_tripdata") -> DataFrame:
     """Count all yellow trips and those without a fare, in the files as they lie and in a stored copy."""
-    tables = layout.external_and_stored(spark, table_path(data_dir, YELLOW.table), session_folder(spark, "layout"))
+    folder = session_folder(spark, "layout")
+    tables = layout.external_and_stored(spark, table_path(data_dir, YELLOW.table), folder, name)
     counts = (F.count("*").alias("row_count"), F.count_if(_is_zero_fare()).alias("zero_fare_trips"))
     return union_all(rows.agg(F.lit(kind).alias("table_kind"), *counts) for kind, rows in tables.items())
 
@@ -190,19 +222,21 @@ def vendors_in_dropoff_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.vendors_in_dropoff_range(read_table(spark, data_dir, YELLOW.table), *FIRST_HALF_OF_MARCH)
 
 
-def scan_bytes_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what five typical queries read from the external, the stored and the partitioned yellow table."""
+def scan_bytes_comparison(spark: SparkSession, data_dir: str, name: str = "yellow_compared") -> DataFrame:
+    """Measure what six typical queries read from the external, the stored and the partitioned yellow table."""
     folder = session_folder(spark, "layout")
     plain, partitioned = together(
         spark,
-        lambda: layout.external_and_stored(spark, table_path(data_dir, YELLOW.table), folder),
+        lambda: layout.external_and_stored(spark, table_path(data_dir, YELLOW.table), folder, name),
         lambda: layout.write_partitioned_clustered(read_table(spark, data_dir, YELLOW.table), f"{folder}/partitioned"),
     )
+    days = TimeWindow.of_days(*FIRST_HALF_OF_MARCH)
     typical = {
-        "count_all": lambda rows: rows.agg(F.count("*").alias("trips")),
-        "one_column": lambda rows: rows.select("pulocationid"),
-        "two_columns": lambda rows: rows.select("pulocationid", "dolocationid"),
-        "zero_fare_trips": lambda rows: count_where(rows, _is_zero_fare(), "trips"),
-        "vendors_in_dropoff_range": lambda rows: layout.vendors_in_dropoff_range(rows, *FIRST_HALF_OF_MARCH),
+        "count_all": Scan(),
+        "one_column": Scan(["pulocationid"]),
+        "two_columns": Scan(["pulocationid", "dolocationid"]),
+        "vendors_in_dropoff_range": Scan(["vendorid"], days),
+        "one_vendor": Scan(["total_amount"], vendor=4),
+        "one_vendor_in_dropoff_range": Scan(["total_amount"], days, vendor=4),
     }
-    return layout.compare_scans(spark, {**plain, "partitioned": partitioned}, typical)
+    return compare_scans({**plain, "partitioned": partitioned}, typical)
