@@ -61,7 +61,7 @@ def test_verbatim_items_are_found_at_every_offset_and_size(documents, frame):
     assert_rows(found, [(n, length, start, 1.0) for n, (length, start) in enumerate(cases)])
 
 
-@pytest.mark.parametrize("search", [Decontamination(), Decontamination(radius=10, threshold=0.1)])
+@pytest.mark.parametrize("search", [Decontamination(), Decontamination(radius=10, threshold=0.1, index_entries=15_000)])
 def test_every_window_within_the_radius_is_verified(documents, frame, search):
     questions = [prose("instruction", 8) + prose(n, 8 + 9 * n) for n in range(6)]
     rows = []

@@ -16,6 +16,7 @@ within the radius.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import chain, combinations
 
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.columns import indexes, let, row_key, sliding, token_hashes
+from tripmill.operators.columns import union_all
 from tripmill.operators.sizing import broadcast_if_small, splittable
 from tripmill.scratch import stored
 
@@ -42,11 +44,15 @@ class Decontamination:
     The benchmark has ``item_id`` and ``text``. Items of fewer words than a shingle, or than the
     smallest window of four, occur everywhere by chance and are not searched for. A shingle weighs
     less the more items share it, so that a common instruction does not outweigh the question.
+
+    The index is broadcast, about ``index_entries`` at a time. A larger benchmark takes one pass over
+    the corpus for each such part, which costs far less than shuffling several rows per word.
     """
 
     radius: int = 7
     threshold: float = 0.75
     shingle: int = 5
+    index_entries: int = 2_000_000
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The best stretch for each document and item that match; repeated rows are listed once.
@@ -112,7 +118,10 @@ class Decontamination:
         windows = _fingerprints(words.withColumn("step", F.explode(F.lit(steps).cast("array<int>"))))
         probes = windows.withColumn("slot", F.explode(_slots()))
         distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed")))
-        hits = probes.join(broadcast_if_small(stored(self._index(items))), "slot").where(distance <= self.radius)
+        index = stored(self._index(items))
+        count = math.ceil(index.count() / self.index_entries) or 1
+        parts = (index.where(F.pmod(F.xxhash64("item", "offset"), count) == part) for part in range(count))
+        hits = union_all(probes.join(F.broadcast(part), "slot").where(distance <= self.radius) for part in parts)
         return hits.select("key", "item", F.greatest(F.col("start") - F.col("offset"), F.lit(0)).alias("start"))
 
     def _index(self, items: DataFrame) -> DataFrame:
