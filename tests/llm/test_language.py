@@ -52,6 +52,12 @@ def test_without_training_every_text_is_undetermined(documents):
     assert documents([]).select(model.predict("text")).collect() == []
 
 
+def test_bytes_that_are_not_text_count_as_gaps(frame):
+    # The damaged text is made up for the test.
+    docs = frame("lang string, raw binary", ("only", b"ab\xff\xc3 cd")).selectExpr("lang", "string(raw) AS text")
+    assert tuple(docs.select(LanguageProfiles.fit(docs).predict("text")).first()[0]) == ("only", 1)
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir):
     found = queries.document_languages(spark, sample_dir).join(queries.read(spark, sample_dir, "documents"), "doc_id")
     right = (F.col("lang") == F.col("lang_pred")).cast("int")

@@ -17,6 +17,11 @@ def text_or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(as_column(text), F.lit(""))
 
 
+def valid_text(text: ColumnOrName) -> Column:
+    """The text with any bytes that are not UTF-8 replaced, since Arrow refuses to decode them."""
+    return F.make_valid_utf8(as_column(text))
+
+
 def word_count(text: ColumnOrName) -> Column:
     return F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long")
 

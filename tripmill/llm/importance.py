@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.expressions import ColumnOrName
 from tripmill.llm.arrays import Words, chunks, gram_hashes, ranges
+from tripmill.llm.columns import valid_text
 from tripmill.operators.running import with_preceding
 from tripmill.scratch import stored
 
@@ -55,7 +56,7 @@ class ImportanceModel:
                 weights.append(np.bincount(owners, self.log_ratios[features], len(chunk)))
             return pa.array(np.concatenate(weights))
 
-        return F.arrow_udf(weigh, "double")(text)
+        return F.arrow_udf(weigh, "double")(valid_text(text))
 
     def resample(self, docs: DataFrame, count: int, seed: int = 0) -> DataFrame:
         """Per document: ``doc_id``, ``log_weight``, its Gumbel ``key``, and whether it is ``selected``."""
@@ -99,6 +100,6 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": seen, "count": counts[seen]})
 
-    partial = docs.select("text").mapInArrow(count, "bucket long, count long")
+    partial = docs.select(valid_text("text").alias("text")).mapInArrow(count, "bucket long, count long")
     totals = partial.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["count"].to_numpy(), buckets)

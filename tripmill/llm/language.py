@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.expressions import ColumnOrName
 from tripmill.llm.arrays import changes, chunks, offsets_of
+from tripmill.llm.columns import valid_text
 
 UNDETERMINED = "und"
 
@@ -39,12 +40,12 @@ class LanguageProfiles:
     size: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, size: int = 400) -> LanguageProfiles:
+    def fit(cls, docs: DataFrame, size: int = 1_000) -> LanguageProfiles:
         """Count the n-grams of all of every ``text`` whose ``lang`` is not null, and keep ``size`` per language.
 
         Equally frequent n-grams are ranked by length and then by code point.
         """
-        labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
+        labelled = docs.where(F.col("lang").isNotNull()).select("lang", valid_text("text").alias("text"))
         counts = labelled.mapInArrow(_count_by_language, "lang string, gram long, count long")
         rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
         totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
@@ -67,7 +68,7 @@ class LanguageProfiles:
             verdicts = [self._nearest(letters) for chunk in chunks(texts) for letters in _letters_by_text(chunk)]
             return pa.array(verdicts, pa.struct({"lang": pa.string(), "score": pa.float64()}))
 
-        return F.arrow_udf(classify, "lang string, score double")(text)
+        return F.arrow_udf(classify, "lang string, score double")(valid_text(text))
 
     def _nearest(self, letters: np.ndarray) -> tuple[str, float]:
         grams, counts = _count_grams(letters)
