@@ -23,7 +23,7 @@ def copies_by_sorting(rows, target):
     return copies
 
 
-def test_weights_go_round_in_code_point_order_with_null_last(frame):
+def test_weights_take_turns_in_code_point_order_with_null_last(frame):
     sources = frame("source string", *[(name,) for name in (None, "é", "b", "a10", "a2", "Z")])
     assert_rows(cycling_weights(sources, (5, 2, 1)), zip(("Z", "a10", "a2", "b", "é", None), (5.0, 2.0, 1.0) * 2))
 

@@ -1,7 +1,6 @@
 """Winnowing against a sequential version that really rolls its hash."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import physical_plan
 from tests.llm.corpora import ODD_TEXTS, prose, text, words_of

@@ -6,6 +6,8 @@ below a threshold. Thresholds come from histograms: sizes are summed by source a
 bits of the ticket, and only the one bucket in which the budget runs out is looked at again, bit by
 bit, until it holds a single ticket. A larger budget only moves the threshold up, so mixes are
 nested: each contains all smaller ones.
+
+Only the table of sources, one row each, is ever ordered in a single task.
 """
 
 from __future__ import annotations

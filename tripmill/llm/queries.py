@@ -14,6 +14,7 @@ from tripmill.llm.mixing import Mixer, capped_targets, cycling_weights
 from tripmill.llm.secret_scan import BASE_RULES, SecretScan
 from tripmill.llm.suffix_dedup import SuffixDedup
 from tripmill.llm.toxicity import ToxicityModel
+from tripmill.llm.winnowing import Winnowing
 from tripmill.operators.sizing import broadcast_if_small
 from tripmill.scratch import session_folder
 from tripmill.sources.tables import scan_parquet, table_path
@@ -42,6 +43,11 @@ def standard_thresholds(mixer: Mixer) -> DataFrame:
     return mixer.thresholds(capped_targets(cycling_weights(mixer.sources(), SOURCE_WEIGHTS), [MIX_BUDGET], MAX_EPOCHS))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winnowing fingerprint of each document, which shares a mark with any text that shares twelve words."""
+    return read(spark, data_dir, "documents").select("doc_id", Winnowing().fingerprint("text").alias("fingerprint"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by profiles learned from the three quarters that are not held out."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold(2, 4)
