@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill import files
 
+# A finished plan becomes garbage in two steps, with a turn of the background cleaners in between.
+CLEANER_PAUSE_SECONDS = 0.6
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset."""
@@ -71,6 +75,8 @@ def release_shuffles(spark: SparkSession) -> None:
     """
     gc.collect()
     spark._jvm.System.gc()
+    time.sleep(CLEANER_PAUSE_SECONDS)
+    spark._jvm.System.gc()
 
 
 @contextmanager
