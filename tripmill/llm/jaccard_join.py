@@ -154,9 +154,10 @@ class JaccardJoin:
         release_shuffles(sets.sparkSession)
         grouped = _moved(nodes.withColumn("group", F.col("node")), stars)
         untried = stored(self._candidates(self._postings(grouped)).join(tried, ["node", "parent"], "left_anti"))
-        bridges = self._verified(untried, nodes).select(F.col("groups.node"), F.col("groups.parent")).distinct()
-        groups = _moved(grouped, connected_components(bridges, [])).select("digest", "group")
-        members = stored(sets.join(groups, "digest").select("doc_id", "text_hash", "size", "group"))
+        if not untried.isEmpty():
+            bridges = self._verified(untried, nodes).select("groups.*").distinct()
+            grouped = _moved(grouped, connected_components(bridges, []))
+        members = stored(sets.join(grouped.select("digest", "group"), "digest").drop("digest", "prefix", "tokens"))
         key = F.struct("doc_id", "text_hash")
         firsts = members.groupBy("group").agg(F.min_by(key, F.struct(F.isnull("doc_id"), key)).alias("first"))
         return members.join(splittable(firsts), "group")
