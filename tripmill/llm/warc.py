@@ -66,6 +66,7 @@ def write_archives(
 
     Each task attempt writes files of its own, and the folder's manifest lists those of the attempts
     that succeeded. A lost executor therefore leaves no partial or double records to a reader.
+    A folder that already has a manifest is refused.
     """
     spark = pages.sparkSession
     folder = files.qualified(spark, folder)
