@@ -54,7 +54,7 @@ def test_verbatim_items_are_found_at_every_offset_and_size(documents, frame):
     items = frame(BENCHMARK, *((length, text(("item", length), length)) for length in lengths))
     cases = [(length, start) for length in lengths for start in range(0, 33 if length > 99 else 13)]
     rows = [
-        (n, "\n ".join(prose(n, start) + prose(("item", length), length) + prose(-n, n % 3)).upper())
+        (n, ",\n'".join(prose(n, start) + prose(("item", length), length) + prose(-n, n % 3)).upper())
         for n, (length, start) in enumerate(cases)
     ]
     found = Decontamination().matches(documents(rows), items)
@@ -66,7 +66,7 @@ def test_every_window_within_the_radius_is_verified(documents, frame, search):
     questions = [prose("instruction", 8) + prose(n, 8 + 9 * n) for n in range(6)]
     rows = []
     for n in range(60):
-        edited = [f"{word}?" if place % (7 + n) == n % 7 else word for place, word in enumerate(questions[n % 6])]
+        edited = [f"{word}x" if place % (7 + n) == n % 7 else word for place, word in enumerate(questions[n % 6])]
         rows.append((n, " ".join(prose(-n, n % 11) + edited + prose("end", 3))))
     docs, items = documents(rows), frame(BENCHMARK, *enumerate(map(" ".join, questions)))
     hashed = [table.select(table.columns[0], token_hashes("text")).collect() for table in (docs, items)]

@@ -10,8 +10,8 @@
 3. Each hit names a stretch of the document that is exactly as long as the item. The weighted
    Jaccard similarity of their word shingles, computed exactly, decides.
 
-A verbatim item is always found, whatever its case or spacing. An edited one is found if it stays
-within the radius.
+A verbatim item is always found, whatever its case, spacing or punctuation. An edited one is found
+if it stays within the radius.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ from tripmill.operators.columns import union_all
 from tripmill.operators.sizing import broadcast_if_small, splittable
 from tripmill.scratch import stored
 
+# White space and ASCII punctuation, so that an item in quotes or in markup is still the same words.
+BETWEEN_WORDS = r"[\s\p{Punct}]+"
+
 BLOCKS, BLOCK_BITS = 4, 16
 
 # A window is this many steps long. An item uses the longest step at which it is sure to contain a window.
@@ -86,7 +89,7 @@ class Decontamination:
         texts = docs.select(row_key(docs).alias("key"), "text").join(broadcast_if_small(suspects), "key")
         # A stretch is cut out before the join with its item, so that no document is carried once per hit.
         verified = (
-            texts.withColumn("words", token_hashes("text"))
+            texts.withColumn("words", token_hashes("text", BETWEEN_WORDS))
             .select("key", "words", F.inline("places"))
             .withColumn("words", F.slice("words", F.col("start") + 1, F.col("item.length")))
             .join(broadcast_if_small(stored(self._weights(items))), "item")
@@ -105,7 +108,7 @@ class Decontamination:
         step = F.least(((length + 1) / (STEPS_PER_WINDOW + 1)).cast("int"), F.lit(LONGEST_STEP))
         item = F.struct(F.monotonically_increasing_id().alias("number"), length.alias("length"))
         return (
-            benchmark.select("item_id", token_hashes("text").alias("words"))
+            benchmark.select("item_id", token_hashes("text", BETWEEN_WORDS).alias("words"))
             .where(length >= max(self.shingle, STEPS_PER_WINDOW))
             .distinct()
             .select(item.alias("item"), "item_id", "words", step.alias("step"))
@@ -114,7 +117,7 @@ class Decontamination:
     def _near_windows(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """Each window within the radius of an item's, as the ``start`` at which that item would lie."""
         steps = [row.step for row in items.select("step").distinct().collect()]
-        words = docs.select(row_key(docs).alias("key"), token_hashes("text").alias("words"))
+        words = docs.select(row_key(docs).alias("key"), token_hashes("text", BETWEEN_WORDS).alias("words"))
         windows = _fingerprints(words.withColumn("step", F.explode(F.lit(steps).cast("array<int>"))))
         probes = windows.withColumn("slot", F.explode(_slots()))
         distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed")))
