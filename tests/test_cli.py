@@ -1,5 +1,7 @@
 """The command line, run in the test process."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import write_csv
@@ -54,3 +56,19 @@ def test_csv_files_become_a_warehouse_that_answers_sql(run, tmp_path, capsys):
     assert cli.main(["sql", f"{tmp_path}/warehouse", f"{total} UNION {staged}", "--targets", "from_csv"]) == 0
     assert {"30.500", "50.500"} <= set(capsys.readouterr().out.replace("|", " ").split())
     assert run("compact {out}/warehouse/from_csv/fct_trips") == 0
+
+
+def test_monthly_files_can_be_laid_out_as_they_are_or_once_loaded(spark, run, tmp_path):
+    pq.write_table(pa.table({"VendorID": [1.0, 2.0]}), tmp_path / "yellow_tripdata_2024-01.parquet")
+    pq.write_table(pa.table({"vendorid": [4]}), tmp_path / "yellow_tripdata_2024-02.parquet")
+    assert run("load-parquet {out} {out}/raw --services yellow") == 0
+    for source in ("{out}", "{out}/raw"):
+        assert run(f"repartition {source} {{out}}/laid") == run(f"cluster {source} {{out}}/laid") == 0
+        for table in ("by_month", "by_dropoff_date"):
+            assert spark.read.parquet(f"{tmp_path}/laid/{table}").count() == 3
+
+
+def test_window_results_reach_a_database(run, capsys):
+    topics = "{data}/ride_messages.parquet {data}/green_trip_messages.parquet"
+    assert run(f"stream windows-to-database {topics} {{out}}/job --once --state-partitions 2") == 0
+    assert "total_tip_amount" in capsys.readouterr().out

@@ -26,13 +26,14 @@ from tripmill.learning import queries as learning_queries
 from tripmill.operators.summaries import preview
 from tripmill.periods import MonthRange, TimeWindow
 from tripmill.reports import queries as report_queries
+from tripmill.scratch import stored
 from tripmill.services import METERED, SERVICES, YELLOW
 from tripmill.session import build_session, with_shuffle_partitions
 from tripmill.sinks.compaction import compact
 from tripmill.sinks.database import DatabaseTable, KeyedTable, database_url
 from tripmill.sinks.table import Table
 from tripmill.sources.csv_archive import open_archive
-from tripmill.sources.monthly import scan_months
+from tripmill.sources.monthly import raw_table_path, scan_months
 from tripmill.sources.pages import fetch_pages, url_fetch
 from tripmill.sources.seeds import read_lookup, scan_csv_inferred
 from tripmill.sources.tables import SCHEMAS, filed_since, scan_parquet
@@ -132,7 +133,10 @@ def _load_api(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _repartition(spark: SparkSession, args: Namespace) -> None:
-    layout.write_repartitioned(scan_months(spark, args.source, YELLOW), f"{args.root}/by_month", args.files)
+    trips = scan_months(spark, args.source, YELLOW)
+    # Rows are dealt out by their place in a file, which a union of drifting files no longer knows.
+    scan = trips if raw_table_path(spark, args.source, YELLOW) else stored(trips)
+    layout.write_repartitioned(scan, f"{args.root}/by_month", args.files)
 
 
 def _cluster(spark: SparkSession, args: Namespace) -> None:
