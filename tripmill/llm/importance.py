@@ -3,7 +3,8 @@
 After Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). Two bags of
 hashed unigrams and bigrams are fitted, one to target text and one to the raw corpus. A document's
 weight is the ratio of its probabilities under the two. Adding Gumbel noise to the log weights and
-keeping the top k draws k documents without replacement, in proportion to their weights.
+keeping the top k draws k documents without replacement, in proportion to their weights. Log weights
+add up over a text, so of two texts that resemble the target equally, the longer is drawn first.
 """
 
 from __future__ import annotations
