@@ -15,6 +15,12 @@ import xxhash
 CHUNK_BYTES = 2 << 20
 
 
+def release_memory() -> None:
+    """Hand the memory that Arrow and numpy have freed back to the operating system."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, by the finaliser of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -113,6 +119,9 @@ class Words:
         """A 64-bit hash of each word."""
         return word_hashes(self.vocabulary)[self.ids]
 
+    def hashes_by_text(self) -> list[np.ndarray]:
+        return np.split(self.hashes(), self.offsets[1:-1])
+
 
 def word_hashes(words: pa.LargeStringArray) -> np.ndarray:
     spelled = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

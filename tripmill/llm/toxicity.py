@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -34,6 +35,7 @@ from tripmill.llm.arrays import (
     plain,
     portions,
     ranges,
+    release_memory,
     word_hashes,
 )
 from tripmill.llm.columns import text_or_empty
@@ -110,7 +112,7 @@ class Spelling:
     def rows_in(self, known: pd.Index) -> Spelling:
         """The same with each hash replaced by its row of the embeddings; -1, the row of zeros, if it has none."""
         grams = known.get_indexer(self.grams.ravel()).reshape(self.grams.shape)
-        return Spelling(known.get_indexer(self.whole), grams, self.offsets)
+        return Spelling(known.get_indexer(self.whole).astype(np.int32), grams.astype(np.int32), self.offsets)
 
     def features(self) -> np.ndarray:
         return distinct(np.concatenate([self.whole, self.grams.ravel()]))
@@ -139,6 +141,10 @@ class Windows:
         present = steps < self.length[which]
         return words.ids[self.start[which] + steps * present], present
 
+    def batches(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start in range(0, len(self.owner), WINDOWS_AT_ONCE):
+            yield self.tokens(words, slice(start, start + WINDOWS_AT_ONCE))
+
     def worst(self, values: np.ndarray) -> np.ndarray:
         """The window with the highest value of each text that has words."""
         order = np.lexsort((-values, self.owner))
@@ -160,21 +166,22 @@ class ToxicityModel:
         Other labels and texts without words are left out. Unless both labels remain there is nothing
         to tell apart, and the model scores every text near 0.
         """
-        sample = _sample(docs, labels, training)
-        return cls._fitted(plain(sample["text"]), sample["toxic"].to_numpy().astype(bool), training)
+        model = cls._fitted(*_sample(docs, labels, training), training)
+        release_memory()
+        return model
 
     @classmethod
     def _fitted(cls, texts: pa.LargeStringArray, toxic: np.ndarray, training: Training) -> ToxicityModel:
-        wanted = _without_near_copies(Words.of(texts), toxic)
+        wanted = _without_near_copies(texts, toxic)
         words, toxic = Words.of(texts.take(wanted)), toxic[wanted]
+        release_memory()
         random = np.random.default_rng(training.seed)
         weights = initial_weights(2 * EMBEDDING, HIDDEN, random)
         if toxic.all() or not toxic.any():
             weights["output"][:], weights["output_bias"][:] = 0, -20
             return cls(pd.Index([], np.uint64), np.zeros((1, EMBEDDING), np.float32), weights)
-        spelling = Spelling.of(words.vocabulary)
-        model = cls(*_initial_embeddings(words, spelling, toxic, random), weights)
-        model._train(words, spelling.rows_in(model.known), toxic, training, random)
+        model = cls(*_initial_embeddings(words, toxic, random), weights)
+        model._train(words, _spelled_rows(words.vocabulary, model.known), toxic, training, random)
         return model
 
     def score(self, text: ColumnOrName) -> Column:
@@ -191,18 +198,14 @@ class ToxicityModel:
         return scores
 
     def _logits(self, words: Words, windows: Windows) -> np.ndarray:
-        vectors, logits = self._word_vectors(words.vocabulary), np.empty(len(windows.owner), np.float32)
-        for start in range(0, len(logits), WINDOWS_AT_ONCE):
-            part = slice(start, start + WINDOWS_AT_ONCE)
-            ids, present = windows.tokens(words, part)
-            logits[part] = Pass(self.weights, _inputs(vectors, ids, present), present).logits
-        return logits
+        vectors, logits = self._word_vectors(words.vocabulary), [np.zeros(0, np.float32)]
+        for ids, present in windows.batches(words):
+            logits.append(Pass(self.weights, _inputs(vectors, ids, present), present).logits)
+        return np.concatenate(logits)
 
     def _word_vectors(self, vocabulary: pa.LargeStringArray) -> np.ndarray:
-        vectors = np.empty((len(vocabulary), 2 * EMBEDDING), np.float32)
-        for part in portions(pc.binary_length(vocabulary).to_numpy() + 1, CHARACTERS_AT_ONCE):
-            vectors[part] = self._embed(Spelling.of(vocabulary[part]).rows_in(self.known))
-        return vectors
+        vectors = [self._embed(spelling.rows_in(self.known)) for spelling in _spellings(vocabulary)]
+        return np.concatenate([np.zeros((0, 2 * EMBEDDING), np.float32), *vectors])
 
     def _embed(self, rows: Spelling) -> np.ndarray:
         characters = np.maximum.reduceat(self.embeddings.take(rows.grams, axis=0).max(axis=0), rows.offsets[:-1])
@@ -214,7 +217,7 @@ class ToxicityModel:
         windows, optimiser = Windows.over(words), Adam(self.weights)
         # The untrained network knows nothing, so the first choice follows the starting vectors alone.
         evidence = self._word_vectors(words.vocabulary)[:, [0, EMBEDDING]].sum(axis=1)
-        suspicion = evidence[windows.tokens(words, slice(None))[0]].max(axis=0)
+        suspicion = np.concatenate([evidence[ids].max(axis=0) for ids, _ in windows.batches(words)])
         labels = np.arange(training.batch) % 2
         for epoch in range(training.epochs):
             worst = windows.worst(self._logits(words, windows) if epoch else suspicion)
@@ -255,6 +258,17 @@ class ToxicityModel:
         return gradients
 
 
+def _spellings(vocabulary: pa.LargeStringArray) -> Iterator[Spelling]:
+    for part in portions(pc.binary_length(vocabulary).to_numpy() + 1, CHARACTERS_AT_ONCE):
+        yield Spelling.of(vocabulary[part])
+
+
+def _spelled_rows(vocabulary: pa.LargeStringArray, known: pd.Index) -> Spelling:
+    parts = [spelling.rows_in(known) for spelling in _spellings(vocabulary)]
+    offsets = offsets_of(np.concatenate([np.diff(part.offsets) for part in parts]))
+    return Spelling(np.hstack([part.whole for part in parts]), np.hstack([part.grams for part in parts]), offsets)
+
+
 def _loss_gradient(logits: np.ndarray, labels: np.ndarray, label_noise: float) -> np.ndarray:
     """Of the mean log loss when any label may be wrong. A label that defies all evidence then pulls little."""
     toxic = sigmoid(logits)
@@ -269,8 +283,8 @@ def _inputs(vectors: np.ndarray, ids: np.ndarray, present: np.ndarray) -> np.nda
     return gathered.swapaxes(1, 2)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    """The training texts, in an order that depends on no partitioning."""
+def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The training texts and their labels, in an order that depends on no partitioning."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.join(docs.select("doc_id").distinct(), "doc_id")
@@ -284,27 +298,26 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
         F.row_number().over(in_turn) <= training.documents
     )
     sample = texts.withColumn("fits", fits).where("fits").select("toxic", "turn", "text").toArrow()
-    return sample.sort_by([(name, "ascending") for name in sample.column_names])
+    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
+    return plain(sample["text"]), sample["toxic"].to_numpy().astype(bool)
 
 
-def _without_near_copies(words: Words, toxic: np.ndarray) -> np.ndarray:
+def _without_near_copies(texts: pa.LargeStringArray, toxic: np.ndarray) -> np.ndarray:
     """The texts with words, one per label and least hash of three words.
 
     Copies of a toxic text would make its harmless rare words look toxic too.
     """
-    hashes, firsts = words.hashes(), {}
-    for number, (start, stop) in enumerate(pairwise(words.offsets.tolist())):
-        if stop > start:
-            firsts.setdefault((toxic[number], gram_hashes(hashes[start:stop], min(3, stop - start)).min()), number)
+    firsts = {}
+    for number, hashes in enumerate(one for chunk in chunks(texts) for one in Words.of(chunk).hashes_by_text()):
+        if len(hashes):
+            firsts.setdefault((toxic[number], gram_hashes(hashes, min(3, len(hashes))).min()), number)
     return np.array(list(firsts.values()), np.int64)
 
 
-def _initial_embeddings(
-    words: Words, spelling: Spelling, toxic: np.ndarray, random: np.random.Generator
-) -> tuple[pd.Index, np.ndarray]:
+def _initial_embeddings(words: Words, toxic: np.ndarray, random: np.random.Generator) -> tuple[pd.Index, np.ndarray]:
     """The features worth learning, and small random vectors whose first value is the feature's log count ratio."""
-    features = pd.Index(spelling.features())
-    rows, counts = spelling.rows_in(features), np.zeros((2, len(features)), np.int32)
+    features = pd.Index(distinct(np.concatenate([spelling.features() for spelling in _spellings(words.vocabulary)])))
+    rows, counts = _spelled_rows(words.vocabulary, features), np.zeros((2, len(features)), np.int32)
     for label, (start, stop) in zip(toxic.astype(int), pairwise(words.offsets.tolist())):
         counts[label, rows[distinct(words.ids[start:stop])].features()] += 1
     frequent = np.argsort(-counts.sum(axis=0), kind="stable")[:MAX_FEATURES]
