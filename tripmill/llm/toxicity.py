@@ -61,10 +61,10 @@ CHANCE_RATIO = 0.5
 class Training:
     """The network learns from at most ``documents`` texts and ``text_bytes`` bytes for each of the two labels.
 
-    They are drawn by a hash, whole. The worst windows are found anew in each of ``epochs``, and
-    then ``steps`` batches of them are learned from. Inputs are blurred by ``noise``, and the share
-    ``word_dropout`` of words is shown by its spelling alone, as an unknown word will be. The share
-    ``label_noise`` of labels is expected to be wrong.
+    Texts are drawn by a hash and used whole; one that would fill an eighth of those bytes is not drawn.
+    The worst windows are found anew in each of ``epochs``, and then ``steps`` batches of them are
+    learned from. Inputs are blurred by ``noise``, and the share ``word_dropout`` of words is shown by
+    its spelling alone, as an unknown word will be. The share ``label_noise`` of labels may be wrong.
     """
 
     documents: int = 2_000
@@ -288,15 +288,14 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.join(docs.select("doc_id").distinct(), "doc_id")
-    draw = F.xxhash64(F.lit(training.seed), "doc_id")
-    drawn = known.withColumn("turn", F.row_number().over(Window.partitionBy("toxic").orderBy(draw, "doc_id")))
+    known = known.withColumn("turn", F.xxhash64(F.lit(training.seed), "doc_id"))
+    clean, toxic = (known.where(F.col("toxic") == label).orderBy("turn").limit(training.documents) for label in (0, 1))
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     texts = texts.where(F.octet_length("text") <= training.text_bytes // 8)
-    texts = texts.join(F.broadcast(drawn.where(F.col("turn") <= training.documents)), "doc_id").distinct()
+    texts = texts.join(F.broadcast(clean.union(toxic)), "doc_id").distinct()
     in_turn = Window.partitionBy("toxic").orderBy("turn", "text")
-    fits = (F.sum(F.octet_length("text")).over(in_turn) <= training.text_bytes) & (
-        F.row_number().over(in_turn) <= training.documents
-    )
+    bytes_so_far, texts_so_far = F.sum(F.octet_length("text")).over(in_turn), F.row_number().over(in_turn)
+    fits = (bytes_so_far <= training.text_bytes) & (texts_so_far <= training.documents)
     sample = texts.withColumn("fits", fits).where("fits").select("toxic", "turn", "text").toArrow()
     sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
     return plain(sample["text"]), sample["toxic"].to_numpy().astype(bool)
