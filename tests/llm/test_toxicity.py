@@ -57,6 +57,11 @@ def test_one_insult_is_found_anywhere_in_a_long_text(documents, model):
     assert [row[0] for row in scores] == [False, True, True, True]
 
 
+def test_an_endless_word_is_read_in_pieces(documents, model):
+    docs = documents([(1, "é" * 3_000_000), (2, "é" * 3_000_000 + " quaxx")])
+    assert docs.select(model.score("text") >= 0.7).collect() == [(False,), (True,)]
+
+
 def test_a_score_depends_on_its_text_alone(documents, model):
     docs = documents(ODD_TEXTS)
     together, apart = (dict(rows.select("text", model.score("text")).collect()) for rows in (docs.coalesce(1), docs))

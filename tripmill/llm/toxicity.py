@@ -1,6 +1,6 @@
 """Scoring toxicity with a bidirectional gated recurrent network.
 
-A word enters the network as two learned vectors: its own, and the maximum over the vectors of its
+A word enters the network as two learned vectors: its own, and the sum of the vectors of its
 character n-grams, which carries over to unseen spellings. The network reads overlapping windows of
 words and pools each by attention. A document is as toxic as its worst window, so an insult on the
 last page counts like one on the first.
@@ -38,13 +38,16 @@ from tripmill.llm.arrays import (
     release_memory,
     word_hashes,
 )
-from tripmill.llm.columns import text_or_empty
+from tripmill.llm.columns import text_or_empty, valid_text
 from tripmill.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 
 WINDOW, STRIDE = 32, 24
-GRAM_LENGTHS = (4, 6)
+GRAM_LENGTHS, LONGEST_WORD = (4, 6), 200
 EMBEDDING, HIDDEN = 8, 8
 
+# One n-gram counts this much of a whole word, so a harmless word that shares one with an insult stays harmless.
+GRAM_WEIGHT = 0.3
+
 # How much is in memory at once.
 WINDOWS_AT_ONCE, CHARACTERS_AT_ONCE = 512, 1 << 15
 
@@ -173,7 +176,7 @@ class ToxicityModel:
     @classmethod
     def _fitted(cls, texts: pa.LargeStringArray, toxic: np.ndarray, training: Training) -> ToxicityModel:
         wanted = _without_near_copies(texts, toxic)
-        words, toxic = Words.of(texts.take(wanted)), toxic[wanted]
+        words, toxic = _words(texts.take(wanted)), toxic[wanted]
         release_memory()
         random = np.random.default_rng(training.seed)
         weights = initial_weights(2 * EMBEDDING, HIDDEN, random)
@@ -188,9 +191,9 @@ class ToxicityModel:
         """From 0 to 1, higher where a toxic label is likelier; 0 for a null or blank text."""
 
         def score_batch(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([np.zeros(0), *(self._scores(Words.of(chunk)) for chunk in chunks(texts))]))
+            return pa.array(np.concatenate([np.zeros(0), *(self._scores(_words(chunk)) for chunk in chunks(texts))]))
 
-        return F.arrow_udf(score_batch, "double")(text)
+        return F.arrow_udf(score_batch, "double")(valid_text(text))
 
     def _scores(self, words: Words) -> np.ndarray:
         windows, scores = Windows.over(words), np.zeros(len(words.lengths))
@@ -208,8 +211,8 @@ class ToxicityModel:
         return np.concatenate([np.zeros((0, 2 * EMBEDDING), np.float32), *vectors])
 
     def _embed(self, rows: Spelling) -> np.ndarray:
-        characters = np.maximum.reduceat(self.embeddings.take(rows.grams, axis=0).max(axis=0), rows.offsets[:-1])
-        return np.hstack([self.embeddings[rows.whole], characters])
+        characters = np.add.reduceat(self.embeddings.take(rows.grams, axis=0).sum(axis=0), rows.offsets[:-1])
+        return np.hstack([self.embeddings[rows.whole], GRAM_WEIGHT * characters])
 
     def _train(
         self, words: Words, rows: Spelling, toxic: np.ndarray, training: Training, random: np.random.Generator
@@ -248,16 +251,21 @@ class ToxicityModel:
         gradients, by_inputs = run.gradients(_loss_gradient(run.logits, labels, training.label_noise))
         by_vector = np.zeros_like(vectors)
         np.add.at(by_vector, places[present], by_inputs.swapaxes(1, 2)[present])
-        owner = np.repeat(np.arange(len(used)), np.diff(rows.offsets))
-        # Only the n-gram that supplied a maximum is answerable for it.
-        length, gram, column = np.nonzero(self.embeddings[rows.grams] == vectors[owner, EMBEDDING:])
-        by_gram = by_vector[owner[gram], EMBEDDING + column]
-        np.subtract.at(self.embeddings, (rows.grams[length, gram], column), rate * by_gram)
+        by_gram = GRAM_WEIGHT * np.repeat(by_vector[:, EMBEDDING:], np.diff(rows.offsets), axis=0)
+        np.subtract.at(self.embeddings, rows.grams, rate * by_gram)
         np.subtract.at(self.embeddings, rows.whole, rate * by_vector[:, :EMBEDDING])
         self.embeddings[-1] = 0
         return gradients
 
 
+def _words(texts: pa.LargeStringArray) -> Words:
+    """A very long run without spaces is read as several words, so that no single word can exhaust memory."""
+    words = Words.of(texts)
+    if pc.binary_length(words.vocabulary).to_numpy().max(initial=0) <= LONGEST_WORD:
+        return words
+    return Words.of(pc.replace_substring_regex(texts, rf"[^\x20\x09-\x0D]{{{LONGEST_WORD}}}", r"\0 "))
+
+
 def _spellings(vocabulary: pa.LargeStringArray) -> Iterator[Spelling]:
     for part in portions(pc.binary_length(vocabulary).to_numpy() + 1, CHARACTERS_AT_ONCE):
         yield Spelling.of(vocabulary[part])
@@ -290,7 +298,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.
     known = known.join(docs.select("doc_id").distinct(), "doc_id")
     known = known.withColumn("turn", F.xxhash64(F.lit(training.seed), "doc_id"))
     clean, toxic = (known.where(F.col("toxic") == label).orderBy("turn").limit(training.documents) for label in (0, 1))
-    texts = docs.select("doc_id", text_or_empty("text").alias("text"))
+    texts = docs.select("doc_id", valid_text(text_or_empty("text")).alias("text"))
     texts = texts.where(F.octet_length("text") <= training.text_bytes // 8)
     texts = texts.join(F.broadcast(clean.union(toxic)), "doc_id").distinct()
     in_turn = Window.partitionBy("toxic").orderBy("turn", "text")
@@ -307,7 +315,7 @@ def _without_near_copies(texts: pa.LargeStringArray, toxic: np.ndarray) -> np.nd
     Copies of a toxic text would make its harmless rare words look toxic too.
     """
     firsts = {}
-    for number, hashes in enumerate(one for chunk in chunks(texts) for one in Words.of(chunk).hashes_by_text()):
+    for number, hashes in enumerate(one for chunk in chunks(texts) for one in _words(chunk).hashes_by_text()):
         if len(hashes):
             firsts.setdefault((toxic[number], gram_hashes(hashes, min(3, len(hashes))).min()), number)
     return np.array(list(firsts.values()), np.int64)
