@@ -59,7 +59,9 @@ def test_the_suffix_filter_never_rejects_a_pair_that_overlaps_enough(one, other,
     assert overlaps_enough(left, right, boundary, required) == (len(one & other) >= required)
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(2, 90, block_bytes=30_000)])
+@pytest.mark.parametrize(
+    "join", [JaccardJoin(), JaccardJoin(2, 90, block_bytes=30_000), JaccardJoin(block_bytes=30_000, fan_in=3)]
+)
 def test_components_are_exact(documents, join):
     rows = [*ODD_TEXTS, *descendants(300), (20, "É b"), (21, "é b"), (22, "é\tB")]
     rows += [(30, text("edge", 7)), (31, text("edge", 8)), (32, text("under", 78)), (33, text("under", 103))]

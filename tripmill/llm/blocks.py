@@ -2,6 +2,10 @@
 
 Counting with one row per n-gram would shuffle many times the corpus. Here a block sends each of
 its distinct keys once, as four bytes in a packed row, and gets the totals back in the same order.
+
+No task hears from more than ``fan_in`` others. Blocks first add up their counts in *circles* of at
+most that many, the circles do the same in wider circles, and so on until all have met. So the packed
+rows stay full however large the corpus is, and a key that every block holds burdens no task.
 """
 
 from __future__ import annotations
@@ -22,27 +26,38 @@ from tripmill.session import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 
+# With blocks of that size, one level spans 32 GiB of text and two span 256 TiB.
+FAN_IN = 8192
+
 # What a row costs besides its text, so that a block of empty texts stays bounded too.
 ROW_BYTES = 64
 
 LARGEST_COUNT = 2**32 - 1
 
+# ``block`` asks and ``bucket`` answers. At the next level, that bucket asks in its turn.
+QUESTIONS = "bucket long, block long, tags binary, counts binary"
+ANSWERS = "block long, bucket long, totals binary"
+
 
 @dataclass(frozen=True)
 class Blocks:
-    """``rows`` has ``block``, ``doc_id``, ``text_hash`` and ``text``, shuffled once for all steps of a query."""
+    """``rows`` has ``block``, ``doc_id``, ``text_hash`` and ``text``, shuffled once for all steps of a query.
+
+    ``circles`` says how many blocks have met after each level; the last holds all ``count`` of them.
+    """
 
     rows: DataFrame
     count: int
+    circles: list[int]
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
+    def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES, fan_in: int = FAN_IN) -> Blocks:
         """Deal the documents by a hash of id and text, which spreads groups of copies like any others."""
         size = docs.agg(F.sum(F.octet_length(text_or_empty("text")) + ROW_BYTES)).first()[0] or 0
         count = max(math.ceil(size / block_bytes), shuffle_partitions(docs.sparkSession))
         rows = docs.select(row_key(docs).alias("key"), text_or_empty("text").alias("text"))
         block = F.pmod(F.xxhash64("key"), count).alias("block")
-        return cls(rows.select(block, "key.*", "text").repartition("block"), count)
+        return cls(rows.select(block, "key.*", "text").repartition("block"), count, circle_sizes(count, fan_in))
 
     def key_counts(self, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count the 64-bit keys that ``keys_of`` finds in each block. :func:`counts_for` reads the answers.
@@ -50,30 +65,12 @@ class Blocks:
         Keys are told apart by their bucket and their low 32 bits. A count is thus never too low, too
         high for about one key in ten thousand, and always the same for equal keys.
         """
-        buckets = self.count
+        circles = self.circles
 
         def ask(block: pa.Table) -> pa.Table:
-            keys, counts = np.unique(keys_of(block), return_counts=True)
-            homes = bucket_of(keys, buckets)
-            offsets = np.append(np.flatnonzero(changes(homes)), len(keys))
-            return pa.table(
-                {
-                    "bucket": homes[offsets[:-1]],
-                    "block": pa.repeat(block["block"][0], len(offsets) - 1),
-                    "tags": pack(keys.astype(np.uint32), offsets),
-                    "counts": pack(counts.astype(np.uint32), offsets),
-                }
-            )
-
-        def answer(asked: pa.Table) -> pa.Table:
-            tags, offsets = unpack(asked["tags"], np.uint32)
-            places = np.unique(tags, return_inverse=True)[1]
-            totals = np.minimum(np.bincount(places, unpack(asked["counts"], np.uint32)[0]), LARGEST_COUNT)
-            answers = pack(totals.astype(np.uint32)[places], offsets)
-            return pa.table({"block": asked["block"], "bucket": asked["bucket"], "totals": answers})
-
-        asked = self.rows.groupBy("block").applyInArrow(ask, "bucket long, block long, tags binary, counts binary")
-        return asked.groupBy("bucket").applyInArrow(answer, "block long, bucket long, totals binary")
+            return _questions(block["block"][0], *np.unique(keys_of(block), return_counts=True), circles)
+
+        return _answered(self.rows.groupBy("block").applyInArrow(ask, QUESTIONS), circles[1:])
 
     def receive(
         self, messages: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: pa.Schema
@@ -91,6 +88,17 @@ class Blocks:
         return together.applyInArrow(ordered, from_arrow_schema(schema))
 
 
+def circle_sizes(count: int, fan_in: int) -> list[int]:
+    """The fewest circles that grow by one factor, of at most ``fan_in``, until they hold ``count`` blocks."""
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
+    levels = 1
+    while fan_in**levels < count:
+        levels += 1
+    factor = next(factor for factor in range(1, fan_in + 1) if factor**levels >= count)
+    return [factor**level for level in range(1, levels + 1)]
+
+
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each key, from its high bits; ascending keys have ascending buckets."""
     return (((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
@@ -100,3 +108,49 @@ def counts_for(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     """The corpus-wide count of each of a block's keys, given the same keys that it asked about."""
     totals = unpack(answers.sort_by("bucket")["totals"], np.uint32)[0]
     return totals[np.unique(keys, return_inverse=True)[1]]
+
+
+def _questions(asker: pa.Scalar, keys: np.ndarray, counts: np.ndarray, circles: list[int]) -> pa.Table:
+    """Deal ascending keys to the buckets of the asker's next circle. Those that will travel on are sent whole."""
+    circle, *wider = circles
+    homes = asker.as_py() // circle * circle + bucket_of(keys, circle)
+    offsets = np.append(np.flatnonzero(changes(homes)), len(keys))
+    return pa.table(
+        {
+            "bucket": homes[offsets[:-1]],
+            "block": pa.repeat(asker, len(offsets) - 1),
+            "tags": pack(keys.astype(np.uint64 if wider else np.uint32, copy=False), offsets),
+            "counts": pack(counts.astype(np.uint32), offsets),
+        }
+    )
+
+
+def _answered(questions: DataFrame, wider: list[int]) -> DataFrame:
+    """The totals for all questions. Each bucket adds up its own, and asks the ``wider`` circles for the rest."""
+
+    def settle(asked: pa.Table) -> pa.Table:
+        tags, offsets = unpack(asked["tags"], np.uint32)
+        places = np.unique(tags, return_inverse=True)[1]
+        return _replies(asked, _sums(asked, places)[places], offsets)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        keys, places = np.unique(unpack(asked["tags"], np.uint64)[0], return_inverse=True)
+        return _questions(asked["bucket"][0], keys, _sums(asked, places), wider)
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, offsets = unpack(asked["tags"], np.uint64)
+        return _replies(asked, counts_for(keys, answers), offsets)
+
+    if not wider:
+        return questions.groupBy("bucket").applyInArrow(settle, ANSWERS)
+    buckets = questions.repartition("bucket").groupBy("bucket")
+    totals = _answered(buckets.applyInArrow(pass_on, QUESTIONS), wider[1:])
+    return buckets.cogroup(totals.groupBy("block")).applyInArrow(pass_back, ANSWERS)
+
+
+def _sums(asked: pa.Table, places: np.ndarray) -> np.ndarray:
+    return np.minimum(np.bincount(places, unpack(asked["counts"], np.uint32)[0]), LARGEST_COUNT).astype(np.uint32)
+
+
+def _replies(asked: pa.Table, totals: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    return pa.table({"block": asked["block"], "bucket": asked["bucket"], "totals": pack(totals, offsets)})

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import Words, distinct, gram_hashes, offsets_of, plain, unpack
-from tripmill.llm.blocks import BLOCK_BYTES, Blocks, counts_for
+from tripmill.llm.blocks import BLOCK_BYTES, FAN_IN, Blocks, counts_for
 from tripmill.llm.columns import row_key
 from tripmill.llm.set_filters import overlaps_enough, prefix_length, required_overlap
 from tripmill.operators.components import connected_components
@@ -61,12 +61,13 @@ class JaccardJoin:
 
     Words lie between ASCII white space, with A to Z lower-cased. A text of fewer words is one shingle.
     A text without words has an empty set and is linked with nothing. Shingles are compared by
-    hashes of 55 bits.
+    hashes of 55 bits. ``block_bytes`` and ``fan_in`` shape the counting, never the result.
     """
 
     shingle: int = 5
     percent: int = 75
     block_bytes: int = BLOCK_BYTES
+    fan_in: int = FAN_IN
 
     def __post_init__(self) -> None:
         if self.shingle < 1 or not 0 < self.percent <= 100:
@@ -112,7 +113,7 @@ class JaccardJoin:
 
     def _ordered_sets(self, docs: DataFrame) -> DataFrame:
         """A row of :data:`SETS` per document. Those that can have no partner have no ``digest`` and no tokens."""
-        blocks = Blocks.of(docs, self.block_bytes)
+        blocks = Blocks.of(docs, self.block_bytes, self.fan_in)
         counts = blocks.key_counts(lambda block: np.concatenate(self._shingle_sets(block)))
         sets = stored(blocks.receive(counts, self._order_block, SETS))
         release_shuffles(docs.sparkSession)
