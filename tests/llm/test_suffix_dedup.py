@@ -15,6 +15,7 @@ from tests.helpers import physical_plan
 from tests.llm.corpora import ODD_TEXTS, text
 from tripmill.llm import queries
 from tripmill.llm.arrays import offsets_of
+from tripmill.llm.blocks import Blocks
 from tripmill.llm.suffix_dedup import NULL_ID, SuffixDedup
 from tripmill.llm.suffix_runs import front_code, merge_runs
 
@@ -57,8 +58,14 @@ def test_the_loser_tree_sorts_and_knows_every_common_prefix(runs):
 
 @pytest.mark.parametrize(
     "dedup",
-    [SuffixDedup(), SuffixDedup(hot_count=20, run_size=300, block_bytes=20_000), SuffixDedup(1), SuffixDedup(23)],
-    ids=["standard", "hot anchors and short runs", "single bytes", "odd length"],
+    [
+        SuffixDedup(),
+        SuffixDedup(hot_count=20, run_size=300, block_bytes=20_000),
+        SuffixDedup(hot_count=20, run_size=300, block_bytes=20_000, fan_in=3),
+        SuffixDedup(1),
+        SuffixDedup(23),
+    ],
+    ids=["standard", "hot anchors and short runs", "three levels", "single bytes", "odd length"],
 )
 def test_removal_is_exact(documents, dedup):
     rows = [*ODD_TEXTS, *patchwork(150), (0, "z" * 50), (12, "a b " * 30 + "|" + "a b " * 30)]
@@ -67,6 +74,24 @@ def test_removal_is_exact(documents, dedup):
     assert_rows(found, remove_by_brute_force(rows, dedup.length))
 
 
+def test_a_passage_in_every_block_reaches_the_last_merge_once_per_circle(documents, monkeypatch):
+    senders, receive = [], Blocks.receive
+
+    def recording(*arguments):
+        sent = receive(*arguments)
+        if "suffixes" in sent.columns:
+            senders.append(sent.where("suffixes IS NOT NULL").select("block").distinct().count())
+        return sent
+
+    monkeypatch.setattr(Blocks, "receive", recording)
+    # Each text repeats the passage over several runs, so a verdict must reach the twins of twins.
+    rows = [(n, "z" * 70) for n in range(200)]
+    found = SuffixDedup(block_bytes=1_100, hot_count=20, run_size=7, fan_in=5).remove_repeats(documents(rows))
+    assert_rows(found.selectExpr("doc_id", "length(kept)"), [(n, 0 if n else 70) for n in range(200)])
+    first, last = senders
+    assert first > 20 and last <= 5
+
+
 def test_fifty_bytes_go_and_forty_nine_stay(documents):
     passage = text("passage", 20)[:50]
     docs = documents([(1, passage + passage), (2, f"<{passage}>"), (3, f"[{passage[:49]}"), (4, passage[49:] + "]")])

@@ -12,11 +12,15 @@ with a smaller id. The result is exact: hashes only route suffixes, and bytes de
    frequent anchor are sent as suffixes of their own, which spreads them over all buckets.
 3. **Merge.** A loser tree merges a bucket's runs into a stretch of the suffix array and its array of
    common prefixes, from which equal windows are read off. The spans to remove go back to their blocks.
+4. **Wider circles.** Very frequent windows meet only within a circle of blocks at first. Those that
+   found no earlier holder there meet again in a wider circle, until one spans the corpus. A bucket
+   thus gets a passage from a bounded number of blocks, even if every document has it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripmill.llm.arrays import changes, mix, offsets_of, pack, portions, ranges, unpack
-from tripmill.llm.blocks import BLOCK_BYTES, Blocks, bucket_of, counts_for
+from tripmill.llm.blocks import BLOCK_BYTES, FAN_IN, Blocks, bucket_of, counts_for
 from tripmill.llm.suffix_runs import common_prefixes, front_code, merge_runs, sort_order, tail_offsets
 
 # A suffix is known in its block by ``first``, the position of its first window.
@@ -36,7 +40,8 @@ SPAN = np.dtype([("first", "i4"), ("start", "i4"), ("end", "i4")])
 # A suffix that was not sent because it equals ``first`` of the same document, ``shift`` bytes away.
 TWIN = np.dtype([("first", "i4"), ("shift", "i4")])
 
-VERDICTS = pa.schema({"block": pa.int64(), "spans": pa.binary(), "twins": pa.binary()})
+# ``pending`` lists the very frequent windows that were sent to a circle which does not span the corpus.
+VERDICTS = pa.schema({"block": pa.int64(), "spans": pa.binary(), "twins": pa.binary(), "pending": pa.binary()})
 RUNS = pa.schema([*VERDICTS, ("bucket", pa.int64()), *((name, pa.binary()) for name in ("suffixes", "tails", "leads"))])
 RESULT = pa.schema(
     {
@@ -69,12 +74,14 @@ class SuffixDedup:
     """Removes repeats of ``length`` bytes, from 1 to 255. The other settings shape the work, never the result.
 
     An anchor is very frequent from ``hot_count`` occurrences on, and a block sorts ``run_size`` suffixes at a time.
+    Each circle is at most ``fan_in`` times as wide as the one before it.
     """
 
     length: int = 50
     block_bytes: int = BLOCK_BYTES
     hot_count: int = 50_000
     run_size: int = 100_000
+    fan_in: int = FAN_IN
 
     def __post_init__(self) -> None:
         if not 1 <= self.length <= 255:
@@ -86,12 +93,13 @@ class SuffixDedup:
         Repeats within a document, or between rows with the same id, stay. A null id counts as the
         largest. A cut may fall inside a character, so ``kept`` is binary.
         """
-        blocks = Blocks.of(docs, self.block_bytes)
-        buckets = blocks.count
-        counts = blocks.key_counts(lambda block: self._sparse_suffixes(*self._content(block)).key)
-        runs = blocks.receive(counts, lambda block, answers: self._sorted_runs(block, answers, buckets), RUNS)
-        verdicts = runs.groupBy("bucket").applyInArrow(lambda bucket: self._merge(bucket), from_arrow_schema(VERDICTS))
-        return blocks.receive(verdicts, self._cut, RESULT)
+        blocks = Blocks.of(docs, self.block_bytes, self.fan_in)
+        replies = blocks.key_counts(lambda block: self._sparse_suffixes(*self._content(block)).key)
+        for level, circle in enumerate(blocks.circles):
+            send = partial(self._pending_runs if level else self._sorted_runs, circle=circle, buckets=blocks.count)
+            runs = blocks.receive(replies, send, RUNS).groupBy("bucket")
+            replies = runs.applyInArrow(lambda bucket: self._merge(bucket), from_arrow_schema(VERDICTS))
+        return blocks.receive(replies, self._cut, RESULT)
 
     @property
     def _anchor_length(self) -> int:
@@ -128,29 +136,52 @@ class SuffixDedup:
         first, windows, anchor = np.concatenate(parts, axis=1)
         return Suffixes(first, windows, anchor, mix(_hash_bytes(data, anchor, self._anchor_length)))
 
-    def _sorted_runs(self, block: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
+    def _sorted_runs(self, block: pa.Table, answers: pa.Table, circle: int, buckets: int) -> pa.Table:
         data, offsets = self._content(block)
         suffixes = self._sparse_suffixes(data, offsets)
         counts = counts_for(suffixes.key, answers)
         suffixes, hot = suffixes[counts > 1], counts[counts > 1] >= self.hot_count
         runs = [
-            self._runs_of(block, data, offsets, self._spread(data, suffixes[part], hot[part]), buckets)
+            self._runs_of(block, data, offsets, suffixes[part], hot[part], circle, buckets)
             for part in portions(np.where(hot, suffixes.windows, 1), self.run_size)
         ]
         return pa.concat_tables([RUNS.empty_table(), *runs], promote_options="default")
 
-    def _spread(self, data: np.ndarray, suffixes: Suffixes, hot: np.ndarray) -> Suffixes:
-        """Replace each hot suffix by one per window, routed by all of the window's bytes."""
+    def _pending_runs(self, block: pa.Table, verdicts: pa.Table, circle: int, buckets: int) -> pa.Table:
+        """Runs of the very frequent windows that are still unbeaten, and a row that carries the verdicts so far."""
+        data, offsets = self._content(block)
+        spans, twins = unpack(verdicts["spans"], SPAN)[0], unpack(verdicts["twins"], TWIN)[0]
+        first = np.setdiff1d(unpack(verdicts["pending"], np.int32)[0], spans["first"])
+        windows = Suffixes(first, np.ones_like(first), first, np.zeros(len(first), np.uint64))
+        hot = np.ones(len(first), bool)
+        runs = [
+            self._runs_of(block, data, offsets, windows[part], hot[part], circle, buckets)
+            for part in portions(windows.windows, self.run_size)
+        ]
+        carried = _to_itself(block, spans=spans, twins=twins)
+        return pa.concat_tables([RUNS.empty_table(), carried, *runs], promote_options="default")
+
+    def _spread(self, data: np.ndarray, suffixes: Suffixes, hot: np.ndarray, salt: int) -> tuple[Suffixes, np.ndarray]:
+        """Replace each hot suffix by one per window, routed by the salt and all its bytes, and say which those are."""
         copies = np.where(hot, suffixes.windows, 1)
         first, hot = ranges(suffixes.first, copies), np.repeat(hot, copies)
         suffixes = suffixes[np.repeat(np.arange(len(copies)), copies)]
-        suffixes.key[hot] = mix(_hash_bytes(data, first[hot], self.length))
-        return Suffixes(first, np.where(hot, 1, suffixes.windows), np.where(hot, first, suffixes.anchor), suffixes.key)
+        suffixes.key[hot] = mix(_hash_bytes(data, first[hot], self.length) + np.uint64(salt))
+        windows, anchor = np.where(hot, 1, suffixes.windows), np.where(hot, first, suffixes.anchor)
+        return Suffixes(first, windows, anchor, suffixes.key), hot
 
     def _runs_of(
-        self, block: pa.Table, data: np.ndarray, offsets: np.ndarray, found: Suffixes, buckets: int
+        self,
+        block: pa.Table,
+        data: np.ndarray,
+        offsets: np.ndarray,
+        suffixes: Suffixes,
+        hot: np.ndarray,
+        circle: int,
+        buckets: int,
     ) -> pa.Table:
         """A front-coded run for each bucket, and a row with what identical suffixes settle among themselves."""
+        found, hot = self._spread(data, suffixes, hot, salt=block["block"][0].as_py() // circle)
         lead, bucket = found.anchor - found.first, bucket_of(found.key, buckets)
         length = found.windows - 1 + self.length - lead
         # Sorted by bucket, suffix and lead. The sort is stable, so of equal rows the least document comes first.
@@ -168,7 +199,7 @@ class SuffixDedup:
         sent, repeats = order[is_new], order[~is_new]
         doc_ids = pc.fill_null(block["doc_id"], NULL_ID).to_numpy()[np.searchsorted(offsets, found.first, "right") - 1]
         originals = sent[np.cumsum(is_new)[~is_new] - 1]
-        settled = self._settle(found[repeats], found.first[originals], doc_ids[repeats] > doc_ids[originals])
+        spans, twins = self._settle(found[repeats], found.first[originals], doc_ids[repeats] > doc_ids[originals])
 
         rows, bucket, length, lead = rows[sent], bucket[sent], length[sent], lead[sent]
         run_offsets = np.append(np.flatnonzero(changes(bucket)), len(sent))
@@ -181,17 +212,18 @@ class SuffixDedup:
             "tails": pack(tails, tail_offsets(shared, length)[run_offsets]),
             "leads": pack(leads, offsets_of(lead)[run_offsets]),
         }
-        home = {"block": block["block"][:1], "bucket": block["block"][:1], **settled}
-        return pa.concat_tables([pa.table(runs), pa.table(home)], promote_options="default")
+        pending = found.first[sent[hot[sent] & (circle < buckets)]].astype(np.int32)
+        home = _to_itself(block, spans=spans, twins=twins, pending=pending)
+        return pa.concat_tables([pa.table(runs), home], promote_options="default")
 
-    def _settle(self, repeats: Suffixes, original: np.ndarray, later: np.ndarray) -> dict[str, list[bytes]]:
+    def _settle(self, repeats: Suffixes, original: np.ndarray, later: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A repeat in a later document goes whole. One in the original's own document will share its fate."""
         gone, twins = repeats[later], repeats[~later]
         start, end = _united(gone.first, gone.first + gone.windows - 1 + self.length)
-        return {
-            "spans": [_records(SPAN, np.full(len(start), -1), start, end).tobytes()],
-            "twins": [_records(TWIN, original[~later], twins.first - original[~later]).tobytes()],
-        }
+        return (
+            _records(SPAN, np.full(len(start), -1), start, end),
+            _records(TWIN, original[~later], twins.first - original[~later]),
+        )
 
     def _merge(self, bucket: pa.Table) -> pa.Table:
         """Merge a bucket's runs and address the spans to remove to their blocks."""
@@ -246,11 +278,8 @@ class SuffixDedup:
 
     def _cut(self, block: pa.Table, verdicts: pa.Table) -> pa.Table:
         data, offsets = unpack(block["text"], np.uint8)
-        spans, twins = unpack(verdicts["spans"], SPAN)[0], unpack(verdicts["twins"], TWIN)[0]
-        spans = spans[np.argsort(spans["first"])]
-        twins = twins[np.isin(twins["first"], spans["first"])]
-        echoed = spans[np.searchsorted(spans["first"], twins["first"])]
-        start, end = (np.concatenate([spans[side], echoed[side] + twins["shift"]]) for side in ("start", "end"))
+        spans = _with_echoes(unpack(verdicts["spans"], SPAN)[0], unpack(verdicts["twins"], TWIN)[0])
+        start, end = spans["start"], spans["end"]
 
         # Moving each document one byte further along keeps spans from joining across documents.
         owner = np.searchsorted(offsets, start, "right") - 1
@@ -272,6 +301,24 @@ class SuffixDedup:
         )
 
 
+def _to_itself(block: pa.Table, **fields: np.ndarray) -> pa.Table:
+    """A row that passes through the merge unchanged and comes back to its block."""
+    number = block["block"][:1]
+    return pa.table({"block": number, "bucket": number, **{name: [field.tobytes()] for name, field in fields.items()}})
+
+
+def _with_echoes(spans: np.ndarray, twins: np.ndarray) -> np.ndarray:
+    """Add the spans that twins share with their originals. A twin of a wider circle may have twins of its own."""
+    found = [spans]
+    while len(spans):
+        spans = spans[np.argsort(spans["first"])]
+        affected = twins[np.isin(twins["first"], spans["first"])]
+        echoed = spans[np.searchsorted(spans["first"], affected["first"])]
+        spans = _records(SPAN, *(echoed[name] + affected["shift"] for name in SPAN.names))
+        found.append(spans)
+    return np.concatenate(found)
+
+
 def _hash_bytes(data: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
     """A hash, good in its high bits, of the ``length`` bytes at each start. They are read eight at a time."""
     hashes = np.uint64(0)
