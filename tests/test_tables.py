@@ -1,6 +1,7 @@
 """Parquet tables and the ways to merge into them."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from tests.helpers import at, data_files, stopped_in
 from tripmill import files
 from tripmill.periods import TimeWindow
 from tripmill.sinks import merges
-from tripmill.sinks.catalog import external_table, materialize
+from tripmill.sinks.catalog import external_table, materialize, points_at
 from tripmill.sinks.compaction import compact
 from tripmill.sinks.table import SchemaConflict, Table, TimePartition
 
@@ -265,3 +266,19 @@ def test_a_table_that_owns_its_files_is_not_dropped_for_an_external_one(spark, f
     with pytest.raises(ValueError, match="not an external table"):
         external_table(spark, "owned", str(tmp_path))
     assert_rows(spark.sql("SELECT * FROM owned"), [(1,)])
+
+
+def test_another_thread_never_finds_an_external_table_half_replaced(spark, frame, table, monkeypatch):
+    table.replace(frame(SCHEMA, (1, JAN, "a")))
+    external_table(spark, "contested", table.path)
+    create, lookups = spark.catalog.createTable, []
+
+    def create_after_a_lookup(*args, **options):
+        lookups.append(pool.submit(points_at, spark, "contested", table.path))
+        wait(lookups, timeout=2)
+        return create(*args, **options)
+
+    monkeypatch.setattr(spark.catalog, "createTable", create_after_a_lookup)
+    with ThreadPoolExecutor() as pool:
+        external_table(spark, "contested", table.path)
+    assert [lookup.result() for lookup in lookups] == [True]

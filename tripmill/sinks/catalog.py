@@ -5,6 +5,7 @@ Paths are passed as full URIs, because the catalog would take a relative one to
 
 from __future__ import annotations
 
+import threading
 from typing import Literal
 from urllib.parse import unquote
 
@@ -14,24 +15,29 @@ from pyspark.sql.types import StructType
 
 from tripmill import files
 
+# Replacing a table drops its name for a moment, in which no other thread may look it up.
+_REPLACING_TABLE = threading.Lock()
+
 
 def external_table(spark: SparkSession, name: str, path: str, schema: StructType | None = None) -> DataFrame:
     """Create or replace a table over Parquet files where they lie. The files are only ever read."""
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table; refusing to replace it.")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, path=files.qualified(spark, path), source="parquet", schema=schema)
-    if any(column.isPartition for column in spark.catalog.listColumns(name)):
-        spark.catalog.recoverPartitions(name)
-    return spark.table(name)
+    with _REPLACING_TABLE:
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and is not an external table; refusing to replace it.")
+            spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+        spark.catalog.createTable(name, path=files.qualified(spark, path), source="parquet", schema=schema)
+        if any(column.isPartition for column in spark.catalog.listColumns(name)):
+            spark.catalog.recoverPartitions(name)
+        return spark.table(name)
 
 
 def points_at(spark: SparkSession, name: str, path: str) -> bool:
     """Whether the catalog has a table of this name over the files at ``path``."""
-    if not spark.catalog.tableExists(name):
-        return False
-    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
+    with _REPLACING_TABLE:
+        if not spark.catalog.tableExists(name):
+            return False
+        details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
     locations = [files.qualified(spark, unquote(row.data_type)) for row in details if row.col_name == "Location"]
     return files.qualified(spark, path) in locations
 
